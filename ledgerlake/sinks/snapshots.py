@@ -1,0 +1,104 @@
+"""Keyed current-state tables stored as numbered, immutable Parquet snapshots.
+
+Each applied batch produces a new snapshot folder ``v=<batch id>.<attempt>``
+holding the whole merged state; the folder counts only once its ``_SUCCESS``
+marker exists, so a job stopped mid-write leaves the previous state intact (the
+unfinished attempt is ignored, never overwritten).  The
+greatest committed batch id doubles as the progress record: a restarted job
+skips every batch up to it and applies the rest, so no batch is skipped or
+applied twice.  Reading the state reads one snapshot (no merge on read).
+
+Old snapshots are kept; removing them is left to the table's retention policy.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+VERSION_PREFIX = "v="
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    # -- storage -------------------------------------------------------------
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def committed(self) -> dict[int, str]:
+        """Committed snapshots: batch id -> folder (the first committed attempt of each id)."""
+        fs, root = self._fs()
+        if not fs.exists(root):
+            return {}
+        jvm = self.spark.sparkContext._jvm
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(VERSION_PREFIX):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    version = int(name[len(VERSION_PREFIX):].split(".")[0])
+                    found.setdefault(version, status.getPath().toString())
+        return found
+
+    def committed_versions(self) -> list[int]:
+        return sorted(self.committed())
+
+    def last_version(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def read(self) -> DataFrame:
+        """The current state (empty with the declared schema before the first batch)."""
+        committed = self.committed()
+        if not committed:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(committed[max(committed)])
+
+    # -- updates -------------------------------------------------------------
+
+    def apply(self, batch_id: int, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge one batch into the state as snapshot ``batch_id``.
+
+        ``merge`` receives the union of the current state and the batch and
+        returns the new state.  Batch ids must increase; a batch at or below
+        the last committed id was already applied and is skipped (returns False).
+        """
+        last = self.last_version()
+        if last is not None and batch_id <= last:
+            return False
+        cols = [c.name for c in self.schema.fields]
+        merged = merge(self.read().unionByName(batch.select(*cols)))
+        attempt = f"{self.root}/{VERSION_PREFIX}{batch_id:015d}.{uuid.uuid4().hex[:8]}"
+        merged.select(*cols).write.mode("errorifexists").parquet(attempt)
+        return True
+
+    def replace(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> bool:
+        """Replace every row whose key is in ``keys`` by ``rows`` (keys absent from ``rows`` vanish).
+
+        ``keys`` holds the key columns only; the new state is the current one
+        minus those keys (a left-anti join) plus ``rows``.
+        """
+        last = self.last_version()
+        if last is not None and batch_id <= last:
+            return False
+        cols = [c.name for c in self.schema.fields]
+        kept = self.read().join(keys.distinct(), keys.columns, "left_anti")
+        merged = kept.select(*cols).unionByName(rows.select(*cols))
+        attempt = f"{self.root}/{VERSION_PREFIX}{batch_id:015d}.{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(attempt)
+        return True
+
+    def next_version(self) -> int:
+        last = self.last_version()
+        return 1 if last is None else last + 1
+
