@@ -53,9 +53,10 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> Streamin
 class CurrentErp:
     """Current headers and distinct lines, each a snapshot table fed by a stream."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_trigger: int | None = None):
         self.spark = spark
         self.root = root
+        self.files_per_trigger = files_per_trigger
         self.headers = SnapshotTable(spark, f"{root}/headers", SCHEMAS["erp_transactions"])
         self.lines = SnapshotTable(spark, f"{root}/lines", SCHEMAS["erp_lines"])
 
@@ -74,9 +75,10 @@ class CurrentErp:
 
     def follow(self, tables_dir: str, on_change=None) -> None:
         """Run both streams until caught up (headers first, then lines)."""
-        run_until_caught_up(table_stream(self.spark, tables_dir, "erp_transactions"),
+        n = self.files_per_trigger
+        run_until_caught_up(table_stream(self.spark, tables_dir, "erp_transactions", n),
                             self.header_handler(on_change), f"{self.root}/_checkpoints/headers")
-        run_until_caught_up(table_stream(self.spark, tables_dir, "erp_lines"),
+        run_until_caught_up(table_stream(self.spark, tables_dir, "erp_lines", n),
                             self.line_handler(on_change), f"{self.root}/_checkpoints/lines")
 
 
@@ -96,7 +98,8 @@ def _changed_header_days(batch: DataFrame, before: DataFrame) -> DataFrame:
     return old.unionByName(new).distinct()
 
 
-def run_discount_history_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def run_discount_history_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                files_per_trigger: int | None = None) -> DataFrame:
     """Daily discount reports maintained from header and line streams.
 
     After each micro-batch the affected days are recomputed from the current
@@ -104,7 +107,7 @@ def run_discount_history_stream(spark: SparkSession, tables_dir: str, root: str
     rewritten (dynamic partition overwrite); other days are untouched.
     """
     root = root or new_output_dir(spark, "discount_history_stream")
-    current = CurrentErp(spark, root)
+    current = CurrentErp(spark, root, files_per_trigger)
     t = Tables(spark, tables_dir)
     result = SnapshotTable(spark, f"{root}/history", HISTORY_SCHEMA)
 
@@ -130,14 +133,14 @@ def run_discount_history_stream(spark: SparkSession, tables_dir: str, root: str
 
 
 def run_last_fulfilment_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
-                               as_of: str = inventory.AS_OF) -> DataFrame:
+                               as_of: str = inventory.AS_OF, files_per_trigger: int | None = None) -> DataFrame:
     """Each item's latest shipment date, maintained from header and line streams.
 
     A micro-batch affects the items of its own lines, or of the lines of the
     transactions whose headers it changes; only those items are recomputed.
     """
     root = root or new_output_dir(spark, "last_fulfilment_stream")
-    current = CurrentErp(spark, root)
+    current = CurrentErp(spark, root, files_per_trigger)
     t = Tables(spark, tables_dir)
     result = SnapshotTable(spark, f"{root}/last_fulfilment", LAST_FULFILMENT_SCHEMA)
 
