@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import erp
 from ledgerlake.session import new_output_dir
-from ledgerlake.sinks.reports import read_report, read_reports, write_report, write_reports
+from ledgerlake.sinks.reports import read_report, write_report, write_reports
 from ledgerlake.sources.tables import Tables
 
 # Invoice statuses that count as invoiced.
@@ -230,12 +230,14 @@ def run_discount_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def run_discount_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily reports for every day of the data, each stored as its own dated report."""
-    history = discount_history(classified_lines_from(Tables(spark, tables_dir), None, None))
-    root = out_dir or new_output_dir(spark, "discount_history")
-    write_reports(history, root)
-    return read_reports(spark, root, REPORT_SCHEMA).select(
-        "report_date", "account", "event_promotion", "close_out_discount")
+    """Daily reports for every day of the data, each stored as its own dated report.
+
+    The totals are checkpointed once to the shared checkpoint folder; the
+    reports are written from that copy and the same rows are returned.
+    """
+    history = discount_history(classified_lines_from(Tables(spark, tables_dir), None, None)).checkpoint()
+    write_reports(history, out_dir or new_output_dir(spark, "discount_history"))
+    return history
 
 
 def run_stored_report_lookup(spark: SparkSession, tables_dir: str, day: str = "2020-06-15",
