@@ -40,6 +40,8 @@ TRACKED_COLUMNS = {"CA-F": "ca_f", "IL-S": "il_s", "CG-ER": "cg_er", "CG-CAN": "
 COST_LIST_ID = 102
 SHIPPING_ACCOUNT_ID = 123
 AS_OF = "2020-07-01"
+# Days without a shipment after which stock counts as slow-moving.
+SLOW_MOVER_DAYS = 90
 
 # Declared schema of the published snapshot table.
 AGING_TABLE_SCHEMA = ("Itemnumber string, Status string, CA_Inv double, IL_Inv double, "
@@ -187,6 +189,22 @@ def inventory_value(summary: DataFrame) -> DataFrame:
                           (F.col("inventory") * F.col("cost")).alias("value"))
 
 
+def slow_moving_stock(summary: DataFrame, last: DataFrame, as_of: str = AS_OF,
+                      min_days: int = SLOW_MOVER_DAYS) -> DataFrame:
+    """Items holding stock in the main warehouses that have not shipped for ``min_days``.
+
+    An item that never shipped before ``as_of`` counts as slow (``days_since``
+    NULL).  ``value`` is the tied-up stock value, units times unit cost.
+    """
+    days = F.datediff(F.lit(as_of).cast("date"), F.col("last_date"))
+    return (summary.filter(F.col("inventory") > 0)
+            .join(last.select("item_id", "last_date"), "item_id", "left")
+            .withColumn("days_since", days)
+            .filter(F.col("days_since").isNull() | (F.col("days_since") >= min_days))
+            .select("item_id", "item_name", "status", "inventory", "cost",
+                    (F.col("inventory") * F.col("cost")).alias("value"), "last_date", "days_since"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -246,3 +264,9 @@ def run_inventory_aging(spark: SparkSession, tables_dir: str, out_dir: str | Non
     load_table(snapshot, table)
     write_csv(snapshot, f"{root}/csv")
     return snapshot
+
+
+def run_slow_moving_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return slow_moving_stock(_summary(t), _last(t))
+

@@ -196,6 +196,35 @@ def expanded_kit_lines(lines_df: DataFrame, bom: DataFrame) -> DataFrame:
         (F.col("quantity") * F.col("num")).alias("member_quantity"))
 
 
+def component_demand(transactions: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month and member item: units sold loose and units sold inside kit lines.
+
+    Loose units are outbound sales-order lines of the item itself; kit units
+    are kit lines times the member's quantity in the kit.  Both sides are
+    aggregated per (month, item) before they meet in one full outer join.
+    """
+    headers = (erp.current_headers(transactions, ["transaction_type", "trandate"])
+               .filter(F.col("transaction_type") == "Sales Order")
+               .select("transaction_id", F.trunc(F.to_date("trandate"), "month").alias("month")))
+    out = lines.filter(F.col("item_count") < 0).select(
+        *erp.LINE_KEYS, "item_id", (-F.col("item_count")).alias("quantity"))
+    sold = erp.header_lines(headers, out)
+    inventory = items.filter(F.col("type_name") == INVENTORY_TYPE).select("item_id")
+    loose = (sold.join(inventory, "item_id", "left_semi")
+             .groupBy("month", "item_id").agg(F.sum("quantity").alias("loose_units")))
+    entries = kit_bom(items).filter(F.col("member").isNotNull()).select(
+        F.col("kit_id").alias("item_id"), "member_id", "num")
+    in_kits = (sold.join(entries, "item_id")
+               .groupBy("month", F.col("member_id").alias("item_id"))
+               .agg(F.sum(F.col("quantity") * F.col("num")).alias("kit_units")))
+    names = items.select("item_id", F.col("name").alias("item_name"))
+    return (loose.join(in_kits, ["month", "item_id"], "full")
+            .join(names, "item_id", "left")
+            .select("month", "item_id", "item_name",
+                    F.coalesce("loose_units", F.lit(0.0)).alias("loose_units"),
+                    F.coalesce("kit_units", F.lit(0.0)).alias("kit_units")))
+
+
 def shipped_lines(transactions: DataFrame, lines: DataFrame, items: DataFrame, lists: DataFrame,
                   start: str = SHIP_START, end: str = SHIP_END) -> DataFrame:
     """Shipped fulfilment lines of active, current items in ``(start, end)``; units positive."""
@@ -318,3 +347,9 @@ def run_daily_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_first_daily_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_groups(run_daily_item_sales(spark, tables_dir), ["item_name", "day"], 50)
+
+
+def run_kit_component_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return component_demand(t.erp_transactions, t.erp_lines, t.erp_items)
+

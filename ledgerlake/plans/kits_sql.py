@@ -167,3 +167,28 @@ FIRST_DAILY_ITEM_SALES_SQL = _SHIPPED + """
 SELECT item_name, day, sum(units) AS units FROM shipped GROUP BY item_name, day
 ORDER BY item_name, day LIMIT 50
 """
+
+KIT_COMPONENT_DEMAND_SQL = _BOM + """
+, hdr AS (
+  SELECT transaction_id, transaction_type, trandate FROM erp_transactions
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY last_modified DESC) = 1
+), sold AS (
+  SELECT DISTINCT l.transaction_id, l.transaction_line_id, l.item_id, -l.item_count AS quantity,
+         CAST(date_trunc('month', h.trandate) AS DATE) AS month
+  FROM erp_lines l JOIN hdr h ON h.transaction_id = l.transaction_id
+  WHERE h.transaction_type = 'Sales Order' AND l.item_count < 0
+), loose AS (
+  SELECT month, item_id, sum(quantity) AS loose_units FROM sold
+  WHERE item_id IN (SELECT item_id FROM erp_items WHERE type_name = 'Inventory Item')
+  GROUP BY month, item_id
+), in_kits AS (
+  SELECT s.month, b.member_id AS item_id, sum(s.quantity * b.num) AS kit_units
+  FROM sold s JOIN bom b ON b.kit_id = s.item_id WHERE b.member IS NOT NULL
+  GROUP BY s.month, b.member_id
+)
+SELECT coalesce(a.month, k.month) AS month, coalesce(a.item_id, k.item_id) AS item_id, i.name AS item_name,
+       coalesce(a.loose_units, 0.0) AS loose_units, coalesce(k.kit_units, 0.0) AS kit_units
+FROM loose a FULL OUTER JOIN in_kits k ON a.month = k.month AND a.item_id = k.item_id
+LEFT JOIN erp_items i ON i.item_id = coalesce(a.item_id, k.item_id)
+"""
+
