@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.operators.pivot import pivot_mean
+from ledgerlake.operators.pivot import pivot_mean, pivot_unique
 from ledgerlake.plans import erp
 from ledgerlake.session import new_output_dir
 from ledgerlake.sinks.csv import write_csv
@@ -156,12 +156,15 @@ def last_fulfilment(transactions: DataFrame, lines: DataFrame, items: DataFrame,
 
 def last_ship_by_location_wide(transactions: DataFrame, lines: DataFrame, items: DataFrame,
                                lists: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Latest shipment date per item and tracked warehouse, plus the latest of them."""
+    """Latest shipment date per item and tracked warehouse, plus the latest of them.
+
+    The dates are reduced to one per (item, warehouse) first; the pivot then
+    checks that every cell holds exactly one value.
+    """
     shipped = shipment_lines(transactions, lines, items, lists, as_of).filter(
         F.col("location").isin(*TRACKED_WAREHOUSES))
-    wide = shipped.groupBy("item_id").agg(*[
-        F.max(F.when(F.col("location") == loc, F.col("day"))).alias(name)
-        for loc, name in TRACKED_COLUMNS.items()])
+    latest = shipped.groupBy("item_id", "location").agg(F.max("day").alias("day"))
+    wide = pivot_unique(latest, ["item_id"], "location", "day", TRACKED_COLUMNS)
     return wide.withColumn("last_any", F.greatest(*[F.col(c) for c in TRACKED_COLUMNS.values()]))
 
 

@@ -172,6 +172,12 @@ def kit_catalog(bom: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.when(known, F.struct("member", "qty")))).alias("member_qty"))
 
 
+def kit_members(bom: DataFrame, kit_names: DataFrame) -> DataFrame:
+    """Entries of the kits named in ``kit_names`` (a one-column table of names), by semi join."""
+    names = kit_names.select(F.col(kit_names.columns[0]).alias("kit"))
+    return bom.join(names, "kit", "left_semi")
+
+
 def kits_containing_member(bom: DataFrame) -> DataFrame:
     return (bom.filter(F.col("member").isNotNull())
             .groupBy("member_id", "member")

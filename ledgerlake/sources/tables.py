@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -66,6 +67,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(tables_dir, name))
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """CSV files with a header row, typed by the declared schema (no inference).
+
+    Values are kept verbatim (no trimming); empty fields are NULL.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return (spark.read.schema(schema)
+            .option("header", "true")
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("mode", "FAILFAST")
+            .csv(path))
+
+
+def read_page_files(spark: SparkSession, path: str, pattern: str = "*.html") -> DataFrame:
+    """Stored pages kept as files: one row per file with ``url`` (its path) and ``html``.
+
+    Each file is read whole (``wholetext``), so a page is never split across
+    rows; files are spread over tasks.
+    """
+    pages = (spark.read.option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true")
+             .text(path, wholetext=True))
+    return pages.select(F.input_file_name().alias("url"), F.col("value").alias("html"))
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, dir).erp_lines``."""
 

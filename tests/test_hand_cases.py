@@ -182,3 +182,32 @@ def test_registry_scope(spark):
     assert temp == ["00000011"] and anyf == []
     linked = registry.penalised_temporary_factories(penalties, factories).collect()
     assert [(r.DOCUMENT_NO, r.factory_reg_no) for r in linked] == [("D2", "T7654321")]
+
+
+def test_pivot_unique_rejects_repeated_cells(spark):
+    from ledgerlake.operators.pivot import pivot_unique
+    df = spark.createDataFrame([(1, "A", 5), (1, "B", 6), (2, "A", 7), (2, "A", 8)], "k int, c string, v int")
+    ok = pivot_unique(df.filter("k = 1"), ["k"], "c", "v", {"A": "a", "B": "b"}).collect()
+    assert [(r.k, r.a, r.b) for r in ok] == [(1, 5, 6)]
+    with pytest.raises(Exception, match="holds several values"):
+        pivot_unique(df, ["k"], "c", "v", {"A": "a", "B": "b"}).collect()
+
+
+def test_kit_members_lookup(spark):
+    items, _, _ = _kit_tables(spark)
+    names = spark.createDataFrame([("BED",), ("NOPE",)], "name string")
+    got = sorted((r.kit, r.member) for r in kits.kit_members(kits.kit_bom(items), names).collect())
+    assert got == [("BED", "HEAD"), ("BED", "RAIL")]
+
+
+def test_csv_and_page_file_readers(spark, tmp_path):
+    from ledgerlake.sources.tables import read_csv, read_page_files
+    # invented rows: quoted comma, trailing blank, empty field
+    (tmp_path / "h.csv").write_text('datetime,count\n"2021-01-01 00:00:00",5\n"a, b ",\n')
+    rows = read_csv(spark, str(tmp_path / "h.csv"), "datetime string, count bigint").collect()
+    assert [(r.datetime, r["count"]) for r in rows] == [("2021-01-01 00:00:00", 5), ("a, b ", None)]
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    (pages / "index1.html").write_text("<html>\n<div class='r-ent'>x</div>\n</html>")
+    got = read_page_files(spark, str(pages)).collect()
+    assert len(got) == 1 and got[0].url.endswith("index1.html") and got[0].html.count("\n") == 2
