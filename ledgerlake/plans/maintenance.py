@@ -103,13 +103,22 @@ def store_validated(checked: DataFrame, clean_dir: str, quarantine_dir: str) ->
 
 
 def distinct_counts_approx(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per column: approximate distinct non-null values (HyperLogLog++) and the row count, one pass."""
-    agg = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.approx_count_distinct(F.col(f"`{c}`"), relative_error).alias(c) for c in df.columns])
-    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("approx_distinct"))
-                                for c in df.columns]))
-    return agg.select(stack.alias("s"), F.col("__rows").alias("rows")).select(
-        "s.column", "s.approx_distinct", "rows")
+    """Per column: approximate distinct non-null values (HyperLogLog++) and the row count.
+
+    Every row is turned into one (column, 64-bit hash of the value) pair per
+    column, and one sketch per column is built by a grouped aggregate.  The
+    sketches then live in separate fixed-size buffers instead of one very wide
+    buffer holding all of them, which keeps the aggregate on its fast path.
+    A 64-bit hash maps distinct values to distinct hashes except with
+    negligible probability.
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"),
+                 F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
+        for c in df.columns])).alias("p")).select("p.*")
+    return pairs.groupBy("column").agg(
+        F.approx_count_distinct("h", relative_error).alias("approx_distinct"),
+        F.count(F.lit(1)).alias("rows"))
 
 
 # ---------------------------------------------------------------- jobs
