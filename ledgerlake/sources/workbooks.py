@@ -9,10 +9,13 @@ batches, so a task holds one file's bytes plus one batch of rows.
 
 Supported cells: shared strings, inline strings, formula strings, numbers and
 booleans.  A blank or absent cell is NULL; text is kept exactly as stored.
+Date and timestamp columns accept numeric cells (spreadsheet serial days since
+1899-12-30, the fraction being the time of day) and ISO text.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
@@ -21,13 +24,15 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType, LongType, ShortType,
-                               StringType, StructType)
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, FloatType, IntegerType, LongType, ShortType,
+                               StringType, StructType, TimestampNTZType, TimestampType)
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 BATCH_ROWS = 8192
+# Day zero of spreadsheet serial dates (it absorbs the historical 1900 leap-year quirk).
+SERIAL_EPOCH = dt.datetime(1899, 12, 30)
 
 _CELL_REF = re.compile(r"([A-Z]+)")
 
@@ -117,6 +122,15 @@ def _convert(cell, data_type):
         return int(number) if number is not None and number == int(number) else None
     if isinstance(data_type, BooleanType):
         return bool(value) if kind == "b" else None
+    if isinstance(data_type, DateType):
+        if kind == "n":
+            return (SERIAL_EPOCH + dt.timedelta(days=int(float(value)))).date()
+        return dt.date.fromisoformat(value.strip()[:10])
+    if isinstance(data_type, (TimestampNTZType, TimestampType)):
+        if kind == "n":
+            micros = round(float(value) * 86_400_000_000)
+            return SERIAL_EPOCH + dt.timedelta(microseconds=micros)
+        return dt.datetime.fromisoformat(value.strip())
     raise TypeError(f"workbook cells cannot be read as {data_type.simpleString()}")
 
 

@@ -157,3 +157,15 @@ def test_workbooks_first_sheet_by_header(spark, tmp_path):
     df = read_workbooks(spark, str(folder), "name string, tax double")
     assert sorted(df.collect(), key=str) == sorted(
         [(" 工廠 ", 1234567.0), ("x", None), ("乙", 87654321.0)], key=str)
+
+
+def test_workbook_dates_and_timestamps(spark, tmp_path):
+    import datetime as dt
+    folder = tmp_path / "dated"
+    folder.mkdir()
+    # serial day 43831 is 2020-01-01; a time of day as a fraction; ISO text for both kinds
+    (folder / "d.xlsx").write_bytes(_xlsx([["d", "t"], [43831, 43831.5], ["2020-02-03", "2020-02-03 04:05:06.000007"]]))
+    rows = read_workbooks(spark, str(folder), "d date, t timestamp_ntz").collect()
+    assert [(r.d, r.t) for r in rows] == [
+        (dt.date(2020, 1, 1), dt.datetime(2020, 1, 1, 12, 0)),
+        (dt.date(2020, 2, 3), dt.datetime(2020, 2, 3, 4, 5, 6, 7))]
