@@ -13,11 +13,18 @@ Pipeline (each step a DataFrame function):
 each line lands in exactly one report) and ``monthly_discount_by_channel`` per
 channel and month.  Money stays decimal end to end, so totals do not depend on
 partitioning or summation order.
+
+The stored reports take a shorter road to the same totals: ``line_totals``
+reduces the invoice lines to one row per (day or month, entity, item) right
+after the header join, and only those rows meet the account, item and price
+tables (``classify_totals``).  The discount is linear in quantity and revenue,
+so the group sums give exactly the per-line totals, and a hot item or account
+no longer skews the joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import broadcast_if_small
@@ -59,6 +66,17 @@ def reported_lines(transactions: DataFrame, lines: DataFrame, entities: DataFram
     ``revenue = -amount``.  Carries the price level, item status and trandate
     for the later steps.  ``start``/``end`` of None leave that side open.
     """
+    hl = invoiced_lines(transactions, lines, lists, start, end, end_inclusive)
+    return (hl.join(accounts(entities), "entity_id")
+            .join(item_columns(items), "item_id")
+            .select(*erp.LINE_KEYS, "entity_id", "account", "item_id", "item_name",
+                    F.abs("item_count").alias("qty"), (-F.col("amount")).alias("revenue"),
+                    "price_level", "status_id", "isinactive", "trandate"))
+
+
+def invoiced_lines(transactions: DataFrame, lines: DataFrame, lists: DataFrame, start: str | None,
+                   end: str | None, end_inclusive: bool = True) -> DataFrame:
+    """Lines with an amount at a known location, of current open or paid invoices in the period."""
     headers = erp.current_headers(transactions, ["entity_id", "transaction_type", "status", "trandate"])
     keep = (F.col("transaction_type") == "Invoice") & F.col("status").isin(*INVOICE_STATUSES)
     if start is not None:
@@ -69,17 +87,18 @@ def reported_lines(transactions: DataFrame, lines: DataFrame, entities: DataFram
     headers = headers.filter(keep).select("transaction_id", "entity_id", "trandate")
     line_cols = lines.filter(F.col("amount").isNotNull()).select(
         *erp.LINE_KEYS, "item_id", "location_id", "item_count", "amount")
-    hl = erp.header_lines(headers, line_cols)
-    accounts = entities.filter(F.col("price_level").isNotNull()).select(
-        "entity_id", F.col("name").alias("account"), "price_level")
-    item_cols = items.select("item_id", F.col("name").alias("item_name"), "status_id", "isinactive")
     known_locations = erp.locations(lists).select("location_id")
-    return (hl.join(accounts, "entity_id")
-            .join(known_locations, "location_id", "left_semi")
-            .join(item_cols, "item_id")
-            .select(*erp.LINE_KEYS, "entity_id", "account", "item_id", "item_name",
-                    F.abs("item_count").alias("qty"), (-F.col("amount")).alias("revenue"),
-                    "price_level", "status_id", "isinactive", "trandate"))
+    return erp.header_lines(headers, line_cols).join(known_locations, "location_id", "left_semi")
+
+
+def accounts(entities: DataFrame) -> DataFrame:
+    """Accounts with a price list: (entity_id, account name, price_level)."""
+    return entities.filter(F.col("price_level").isNotNull()).select(
+        "entity_id", F.col("name").alias("account"), "price_level")
+
+
+def item_columns(items: DataFrame) -> DataFrame:
+    return items.select("item_id", F.col("name").alias("item_name"), "status_id", "isinactive")
 
 
 def channel_names(prices: DataFrame) -> DataFrame:
@@ -143,6 +162,66 @@ def discount_totals(classified: DataFrame, keys: list) -> DataFrame:
         F.sum("close_out").cast(MONEY).alias("close_out_discount"))
 
 
+def line_totals(hl: DataFrame, grain: Column | None) -> DataFrame:
+    """Invoice lines reduced to one row per (grain, entity, item) before any dimension join.
+
+    Keeps what the discount rules need: all lines, lines with a quantity, and
+    the sums of quantity (as decimal) and revenue over lines with a quantity.
+    A hot item or account collapses here to one row per grain value, so the
+    joins that follow are no longer skewed.
+    """
+    known_qty = F.col("item_count").isNotNull()
+    keys = ([grain.alias("grain")] if grain is not None else [F.lit(None).cast("date").alias("grain")])
+    return hl.groupBy(*keys, "entity_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("item_count").alias("n_qty"),
+        F.sum(F.abs("item_count").cast("decimal(20,2)")).alias("qty"),
+        F.sum(F.when(known_qty, -F.col("amount"))).alias("revenue"))
+
+
+def classify_totals(totals: DataFrame, entities: DataFrame, items: DataFrame, prices: DataFrame,
+                    lists: DataFrame) -> DataFrame:
+    """Promotion, close-out and counted lines per (grain, entity, item) group, by the line rules.
+
+    Without a channel every line counts with zeros; with a channel, lines
+    need a list price and a quantity, and the discount of the group is
+    ``list_price * sum(qty) - sum(revenue)`` over those lines (exact in decimals).
+    """
+    joined = (totals.join(accounts(entities), "entity_id")
+              .join(item_columns(items), "item_id"))
+    priced = price_lines(joined, prices)
+    with_status = priced.join(erp.statuses(lists), "status_id", "left").withColumn(
+        "status", F.when(erp.is_active(), F.col("status")))
+    discount = (F.col("list_price") * F.col("qty") - F.col("revenue")).cast(MONEY)
+    closeout = (F.col("status").isin(*CLOSEOUT_STATUSES)
+                & ~F.col("channel").isin(*CLOSEOUT_AS_PROMOTION_CHANNELS))
+    zero = F.lit(0).cast(MONEY)
+    no_channel = F.col("channel").isNull()
+    counted_lines = (F.when(no_channel, F.col("n_lines"))
+                     .when(F.col("list_price").isNull(), F.lit(0))
+                     .otherwise(F.col("n_qty")))
+    return with_status.select(
+        "grain", "account", "channel",
+        F.when(no_channel, zero).when(closeout, zero).otherwise(discount).alias("promotion"),
+        F.when(no_channel, zero).when(closeout, discount).otherwise(zero).alias("close_out"),
+        counted_lines.alias("lines")).filter(F.col("lines") > 0)
+
+
+def totals_from(t: Tables, grain: Column | None, start: str | None, end: str | None,
+                end_inclusive: bool = True) -> DataFrame:
+    hl = invoiced_lines(t.erp_transactions, t.erp_lines, t.erp_lists, start, end, end_inclusive)
+    return classify_totals(line_totals(hl, grain), t.erp_entities, t.erp_items, t.erp_item_prices,
+                           t.erp_lists)
+
+
+def sum_totals(groups: DataFrame, keys: list, with_lines: bool = False) -> DataFrame:
+    aggs = [F.sum("promotion").cast(MONEY).alias("event_promotion"),
+            F.sum("close_out").cast(MONEY).alias("close_out_discount")]
+    if with_lines:
+        aggs.append(F.sum("lines").cast("bigint").alias("lines"))
+    return groups.groupBy(*keys).agg(*aggs)
+
+
 def discount_report(classified: DataFrame) -> DataFrame:
     """Promotion and close-out totals per account name (equal names merge)."""
     return discount_totals(classified, ["account"])
@@ -223,7 +302,7 @@ def run_invoice_status_frequencies(spark: SparkSession, tables_dir: str) -> Data
 def run_discount_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         day: str = REPORT_DAY) -> DataFrame:
     """Compute the period report, store it under ``report_date=day`` and return the stored rows."""
-    report = discount_report(classified_lines_from(Tables(spark, tables_dir)))
+    report = sum_totals(totals_from(Tables(spark, tables_dir), None, REPORT_START, REPORT_END), ["account"])
     root = out_dir or new_output_dir(spark, "discount_report")
     write_report(report, root, day)
     return read_report(spark, root, day, REPORT_SCHEMA)
@@ -235,7 +314,9 @@ def run_discount_history(spark: SparkSession, tables_dir: str, out_dir: str | No
     The totals are checkpointed once to the shared checkpoint folder; the
     reports are written from that copy and the same rows are returned.
     """
-    history = discount_history(classified_lines_from(Tables(spark, tables_dir), None, None)).checkpoint()
+    day = F.to_date("trandate")
+    history = (sum_totals(totals_from(Tables(spark, tables_dir), day, None, None), ["grain", "account"])
+               .withColumnRenamed("grain", "report_date")).checkpoint()
     write_reports(history, out_dir or new_output_dir(spark, "discount_history"))
     return history
 
@@ -249,7 +330,10 @@ def run_stored_report_lookup(spark: SparkSession, tables_dir: str, day: str = "2
 
 
 def run_monthly_discount_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_discount_by_channel(classified_lines_from(Tables(spark, tables_dir), None, None))
+    month = F.trunc(F.to_date("trandate"), "month")
+    totals = totals_from(Tables(spark, tables_dir), month, None, None)
+    return (sum_totals(totals, ["grain", "channel"], with_lines=True)
+            .withColumnRenamed("grain", "month"))
 
 
 def run_item_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

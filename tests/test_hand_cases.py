@@ -60,6 +60,11 @@ def test_discount_cases(spark, lists):
               for r in discounts.discount_report(classified).collect()}
     assert report == {"Acme": (D("70.00"), D("50.00")), "Shop": (D("50.00"), D("0.00")),
                       "NoList": (D("0.00"), D("0.00"))}
+    # the aggregated path (lines reduced per entity and item before the joins) agrees
+    hl = discounts.invoiced_lines(headers, lines, lists, "2020-06-01 00:00:00", "2020-07-01 00:00:00")
+    groups = discounts.classify_totals(discounts.line_totals(hl, None), entities, items, prices, lists)
+    assert {r.account: (r.event_promotion, r.close_out_discount)
+            for r in discounts.sum_totals(groups, ["account"]).collect()} == report
 
 
 def test_inventory_cases(spark, lists):
