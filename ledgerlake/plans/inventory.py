@@ -117,24 +117,28 @@ def stock_by_location_wide(items: DataFrame, stock: DataFrame, lists: DataFrame)
                       "available_count", STOCK_LOCATION_COLUMNS)
 
 
-def shipment_lines(transactions: DataFrame, lines: DataFrame, items: DataFrame, lists: DataFrame,
-                   as_of: str = AS_OF) -> DataFrame:
-    """Shipped fulfilment lines before ``as_of`` of active items with a sellable status id.
+def shipment_days(transactions: DataFrame, lines: DataFrame, items: DataFrame, lists: DataFrame,
+                  as_of: str = AS_OF) -> DataFrame:
+    """Latest shipped-fulfilment day before ``as_of`` per (item, location), for active items
+    with a sellable status id.
 
     Returns (item_id, location, day), where location is the location name
-    (NULL when unknown) and day the fulfilment date.
+    (NULL when unknown).  Lines are reduced to one row per (item, location)
+    right after the header join; only those rows meet the item table, so an
+    item with a large share of all lines does not skew that join.
     """
     headers = (erp.current_headers(transactions, ["entity_id", "transaction_type", "status", "trandate"])
                .filter((F.col("transaction_type") == "Item Fulfillment") & (F.col("status") == "Shipped")
                        & F.col("entity_id").isNotNull() & (F.col("trandate") < erp.ts(as_of)))
                .select("transaction_id", "trandate"))
     ship = lines.filter((F.col("item_count") < 0) & (F.col("account_id") == SHIPPING_ACCOUNT_ID)).select(
-        *erp.LINE_KEYS, "item_id", "location_id")
+        "transaction_id", "item_id", "location_id")
+    latest = (headers.join(ship, "transaction_id")
+              .groupBy("item_id", "location_id").agg(F.max(F.to_date("trandate")).alias("day")))
     eligible = items.filter(erp.is_active() & erp.sellable_status_id()).select("item_id")
-    return (erp.header_lines(headers, ship)
-            .join(eligible, "item_id", "left_semi")
+    return (latest.join(eligible, "item_id", "left_semi")
             .join(erp.locations(lists), "location_id", "left")
-            .select("item_id", "location", F.to_date("trandate").alias("day")))
+            .select("item_id", "location", "day"))
 
 
 def last_fulfilment(transactions: DataFrame, lines: DataFrame, items: DataFrame, lists: DataFrame,
@@ -144,7 +148,7 @@ def last_fulfilment(transactions: DataFrame, lines: DataFrame, items: DataFrame,
     An item is kept when it has such a date, or when it shipped from at least
     two distinct known locations (its date is then NULL).
     """
-    shipped = shipment_lines(transactions, lines, items, lists, as_of)
+    shipped = shipment_days(transactions, lines, items, lists, as_of)
     per_item = shipped.groupBy("item_id").agg(
         F.max(F.when(F.col("location").isin(*TRACKED_WAREHOUSES), F.col("day"))).alias("last_date"),
         F.count_distinct("location").alias("n_locations"))
@@ -158,12 +162,11 @@ def last_ship_by_location_wide(transactions: DataFrame, lines: DataFrame, items:
                                lists: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Latest shipment date per item and tracked warehouse, plus the latest of them.
 
-    The dates are reduced to one per (item, warehouse) first; the pivot then
-    checks that every cell holds exactly one value.
+    The dates arrive reduced to one per (item, warehouse); the pivot checks
+    that every cell holds exactly one value.
     """
-    shipped = shipment_lines(transactions, lines, items, lists, as_of).filter(
+    latest = shipment_days(transactions, lines, items, lists, as_of).filter(
         F.col("location").isin(*TRACKED_WAREHOUSES))
-    latest = shipped.groupBy("item_id", "location").agg(F.max("day").alias("day"))
     wide = pivot_unique(latest, ["item_id"], "location", "day", TRACKED_COLUMNS)
     return wide.withColumn("last_any", F.greatest(*[F.col(c) for c in TRACKED_COLUMNS.values()]))
 
