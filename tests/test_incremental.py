@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 from ledgerlake.plans import discounts_sql, inventory_sql, maintenance, maintenance_sql
 from ledgerlake.sinks.snapshots import SnapshotTable
 from ledgerlake.sources.tables import SCHEMAS, read_table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 from ledgerlake.plans import discounts, discounts_sql, inventory, kits, listings, profiling, registry
 from ledgerlake.sources.tables import Tables
 from test_reference_sql import CASES
