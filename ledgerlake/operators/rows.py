@@ -12,9 +12,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str | Column,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
-    Implemented as a hash aggregate with ``max_by`` over a struct of the wanted
+    Implemented as an aggregate with ``max_by`` over a struct of the wanted
     columns, so Spark combines map-side and shuffles at most one row per key
-    and input partition; no sort and no window over a possibly hot key.
+    and input partition; no window over a possibly hot key.  (With text in the
+    struct Spark plans a sort-based aggregate, which spills rather than
+    holding a whole key in memory.)
     Rows with equal keys and order values must be identical (copies); which
     copy wins is then irrelevant.
     """
