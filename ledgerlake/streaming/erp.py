@@ -121,10 +121,12 @@ def run_discount_history_stream(spark: SparkSession, tables_dir: str, root: str
                     .select(F.to_date("trandate").alias("report_date")).distinct())
         days = days.checkpoint()
         lines = current.lines.read()
-        reported = discounts.reported_lines(headers, lines, t.erp_entities, t.erp_items, t.erp_lists)
-        reported = reported.join(days, F.to_date(reported["trandate"]) == days["report_date"], "left_semi")
-        classified = discounts.classify_lines(discounts.price_lines(reported, t.erp_item_prices), t.erp_lists)
-        rows = discounts.discount_history(classified).checkpoint()
+        invoiced = discounts.invoiced_lines(headers, lines, t.erp_lists, None, None)
+        invoiced = invoiced.join(days, F.to_date(invoiced["trandate"]) == days["report_date"], "left_semi")
+        groups = discounts.classify_totals(discounts.line_totals(invoiced, F.to_date("trandate")),
+                                           t.erp_entities, t.erp_items, t.erp_item_prices, t.erp_lists)
+        rows = (discounts.sum_totals(groups, ["grain", "account"])
+                .withColumnRenamed("grain", "report_date")).checkpoint()
         result.replace(result.next_version(), days, rows)
         write_reports(rows, f"{root}/reports")
 
