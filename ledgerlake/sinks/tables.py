@@ -9,11 +9,18 @@ from pyspark.sql.types import NumericType, StructType
 
 def create_table(spark: SparkSession, name: str, schema: StructType | str, path: str,
                  source: str = "parquet") -> str:
-    """Create ``database.table`` with exactly ``schema`` at ``path`` unless it exists."""
+    """Create ``database.table`` with exactly ``schema`` at ``path`` unless it exists.
+
+    A database that does not exist yet is created next to the table's folder,
+    so nothing is written to the session's default warehouse location.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+        database = name.split(".")[0]
+        if not spark.catalog.databaseExists(database):
+            location = path.rstrip("/").rsplit("/", 1)[0] + f"/{database}.db"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=source, schema=schema)
     return name
