@@ -1,4 +1,4 @@
-"""Checks for results without an exact reference: forests, approximate statistics, workbooks."""
+"""Checks for results without one exact expected table: forests, approximate statistics, workbooks."""
 
 from __future__ import annotations
 
