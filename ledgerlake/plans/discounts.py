@@ -54,6 +54,8 @@ REPORT_SCHEMA = f"account string, event_promotion {MONEY}, close_out_discount {M
 REPORT_START = "2020-06-01 00:00:00"
 REPORT_END = "2020-07-01 00:00:00"
 REPORT_DAY = "2020-06-01"
+# Moment whose knowledge of the headers the restatement audit compares with today's.
+RESTATEMENT_MOMENT = "2020-07-01 00:00:00"
 
 
 def reported_lines(transactions: DataFrame, lines: DataFrame, entities: DataFrame,
@@ -208,12 +210,40 @@ def classify_totals(totals: DataFrame, entities: DataFrame, items: DataFrame, pr
 
 
 def totals_from(t: Tables, grain: Column | None, start: str | None, end: str | None,
-                end_inclusive: bool = True) -> DataFrame:
-    hl = invoiced_lines(t.erp_transactions, t.erp_lines, t.erp_lists, start, end, end_inclusive)
+                end_inclusive: bool = True, transactions: DataFrame | None = None) -> DataFrame:
+    """Classified discount groups from the stored tables (headers from ``transactions`` if given)."""
+    headers = t.erp_transactions if transactions is None else transactions
+    hl = invoiced_lines(headers, t.erp_lines, t.erp_lists, start, end, end_inclusive)
     return classify_totals(line_totals(hl, grain), t.erp_entities, t.erp_items, t.erp_item_prices,
                            t.erp_lists)
 
 
+def daily_totals(t: Tables, transactions: DataFrame | None = None) -> DataFrame:
+    """Daily report rows (report_date, account, event_promotion, close_out_discount)."""
+    groups = totals_from(t, F.to_date("trandate"), None, None, transactions=transactions)
+    return sum_totals(groups, ["grain", "account"]).withColumnRenamed("grain", "report_date")
+
+
+def report_restatements(t: Tables, moment: str) -> DataFrame:
+    """Daily report rows that differ between headers known at ``moment`` and current headers.
+
+    Headers are taken as they stood at ``moment`` (latest version modified
+    then or before) and as they stand now; lines are the current extract.  A
+    row missing on one side has NULL amounts there.
+    """
+    known = t.erp_transactions.filter(F.col("last_modified") <= erp.ts(moment))
+    then = daily_totals(t, known).alias("a")
+    now = daily_totals(t).alias("b")
+    joined = then.join(now, ["report_date", "account"], "full")
+    changed = ~(F.col("a.event_promotion").eqNullSafe(F.col("b.event_promotion"))
+                & F.col("a.close_out_discount").eqNullSafe(F.col("b.close_out_discount")))
+    return joined.filter(changed).select(
+        "report_date", "account",
+        F.col("a.event_promotion").alias("promotion_then"), F.col("b.event_promotion").alias("promotion_now"),
+        F.col("a.close_out_discount").alias("close_out_then"),
+        F.col("b.close_out_discount").alias("close_out_now"))
+
+
 def sum_totals(groups: DataFrame, keys: list, with_lines: bool = False) -> DataFrame:
     aggs = [F.sum("promotion").cast(MONEY).alias("event_promotion"),
             F.sum("close_out").cast(MONEY).alias("close_out_discount")]
@@ -314,9 +344,7 @@ def run_discount_history(spark: SparkSession, tables_dir: str, out_dir: str | No
     The totals are checkpointed once to the shared checkpoint folder; the
     reports are written from that copy and the same rows are returned.
     """
-    day = F.to_date("trandate")
-    history = (sum_totals(totals_from(Tables(spark, tables_dir), day, None, None), ["grain", "account"])
-               .withColumnRenamed("grain", "report_date")).checkpoint()
+    history = daily_totals(Tables(spark, tables_dir)).checkpoint()
     write_reports(history, out_dir or new_output_dir(spark, "discount_history"))
     return history
 
@@ -338,3 +366,8 @@ def run_monthly_discount_by_channel(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_item_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_name_collisions(Tables(spark, tables_dir).erp_items)
+
+
+def run_discount_restatements(spark: SparkSession, tables_dir: str, moment: str = RESTATEMENT_MOMENT) -> DataFrame:
+    return report_restatements(Tables(spark, tables_dir), moment)
+

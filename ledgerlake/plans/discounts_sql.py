@@ -117,3 +117,28 @@ ITEM_NAME_COLLISIONS_SQL = """
 SELECT name, list_sort(list(item_id)) AS item_ids, count(*) AS n
 FROM erp_items GROUP BY name HAVING count(*) >= 2
 """
+
+_HEADERS_NOW = """  SELECT transaction_id, entity_id, transaction_type, status, trandate
+  FROM erp_transactions
+  QUALIFY"""
+_HEADERS_THEN = """  SELECT transaction_id, entity_id, transaction_type, status, trandate
+  FROM erp_transactions WHERE last_modified <= TIMESTAMP '2020-07-01 00:00:00'
+  QUALIFY"""
+_DAILY = """
+SELECT CAST(trandate AS DATE) AS report_date, account,
+       CAST(sum(promotion) AS DECIMAL(38,2)) AS event_promotion,
+       CAST(sum(close_out) AS DECIMAL(38,2)) AS close_out_discount
+FROM counted GROUP BY CAST(trandate AS DATE), account
+"""
+
+DISCOUNT_RESTATEMENTS_SQL = (
+    "WITH a AS (" + _CLASSIFIED_LINES.format(window=_ALL_DATES).replace(_HEADERS_NOW, _HEADERS_THEN)
+    + _DAILY + "), b AS (" + _CLASSIFIED_LINES.format(window=_ALL_DATES) + _DAILY + """)
+SELECT coalesce(a.report_date, b.report_date) AS report_date, coalesce(a.account, b.account) AS account,
+       a.event_promotion AS promotion_then, b.event_promotion AS promotion_now,
+       a.close_out_discount AS close_out_then, b.close_out_discount AS close_out_now
+FROM a FULL OUTER JOIN b ON a.report_date = b.report_date AND a.account = b.account
+WHERE a.event_promotion IS DISTINCT FROM b.event_promotion
+   OR a.close_out_discount IS DISTINCT FROM b.close_out_discount
+""")
+
