@@ -74,3 +74,20 @@ def test_stream_restart_does_not_double_apply(spark, sf_small, tmp_path):
     again = streams.run_erp_transactions_stream(spark, sf_small, root)
     assert _sorted(first) == _sorted(again)
     assert_same_rows(again, sf_small, maintenance_sql.ERP_TRANSACTIONS_UPSERT_SQL)
+
+
+def test_stream_resumes_when_more_files_land(spark, sf_small, tmp_path):
+    folder = str(tmp_path / "landing")
+    _split_by_quarter(spark, sf_small, "erp_transactions", F.col("last_modified"), folder)
+    lines = read_table(spark, sf_small, "erp_lines")
+    for static in ("erp_entities", "erp_items", "erp_item_prices", "erp_lists"):
+        read_table(spark, sf_small, static).write.parquet(os.path.join(folder, f"{static}.parquet"))
+    # first run: headers of every quarter, but only half of the lines have landed
+    half_a, half_b = lines.randomSplit([0.5, 0.5], seed=3)
+    half_a.write.parquet(os.path.join(folder, "erp_lines", "part=a"))
+    root = str(tmp_path / "history")
+    streams.run_discount_history_stream(spark, folder, root, files_per_trigger=2)
+    # the rest lands; the restarted stream picks up only the new files
+    half_b.write.parquet(os.path.join(folder, "erp_lines", "part=b"))
+    history = streams.run_discount_history_stream(spark, folder, root, files_per_trigger=2)
+    assert_same_rows(history, sf_small, discounts_sql.DISCOUNT_HISTORY_SQL)
