@@ -66,3 +66,22 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small, partitions):
             assert_same_rows(fn(spark, sf_small), sf_small, CASES[name][1])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_broadcast_only_below_the_size_bound(spark, sf_small):
+    from ledgerlake.operators.joins import broadcast_if_small, estimated_bytes
+    t = Tables(spark, sf_small)
+    small = t.erp_lists
+    large = t.erp_lines
+    assert estimated_bytes(small) < estimated_bytes(large)
+    bound = estimated_bytes(small) + 1
+    hinted = physical_plan(large.join(broadcast_if_small(small, bound), large["location_id"] == small["list_id"]))
+    assert "BroadcastExchange" in hinted
+    # above the bound no hint is added; with automatic broadcasting off the join is shuffled
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = physical_plan(small.join(broadcast_if_small(large, bound), large["location_id"] == small["list_id"]))
+        assert "BroadcastExchange" not in plain and "SortMergeJoin" in plain
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
