@@ -14,7 +14,9 @@ A kit (``Kit/Package`` item) lists its members in a one-level bill of materials
 
 Joins between orders and kits run on the member item, after reducing the
 orders to one row per (order, item); a popular member only widens that join,
-never crosses orders with kits.
+never crosses orders with kits.  The bill-of-materials side of those joins is
+broadcast when its estimated size is within the bound, so the order side, where
+a hot item concentrates, is not shuffled for them at all.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import erp
 from ledgerlake.session import new_output_dir
 from ledgerlake.sinks.csv import write_csv
@@ -114,7 +117,7 @@ def kit_detection(classes: DataFrame, bom: DataFrame) -> DataFrame:
                   .select("so_number", "item_id").distinct())
     entries = bom.filter(F.col("member_id").isNotNull()).select(
         F.col("member_id").alias("item_id"), "kit_id", "kit", "num", "kit_units")
-    pairs = candidates.join(entries, "item_id").select(
+    pairs = candidates.join(broadcast_if_small(entries), "item_id").select(
         "so_number", "item_id", "kit_id", "kit", "num", "kit_units").distinct()
     scored = pairs.groupBy("so_number", "kit_id", "kit", "kit_units").agg(
         F.coalesce(F.sum(F.try_divide(F.lit(1.0), F.col("num"))), F.lit(0.0)).alias("score"))
@@ -137,7 +140,7 @@ def kit_matches_complete(quantities: DataFrame, bom: DataFrame) -> DataFrame:
     need = (bom.join(valid.select("kit_id"), "kit_id", "left_semi")
             .groupBy("kit_id", "member_id").agg(F.sum("num").alias("need")))
     have = quantities.select("so_number", F.col("item_id").alias("member_id"), "quantity")
-    per_order = (have.join(need, "member_id")
+    per_order = (have.join(broadcast_if_small(need), "member_id")
                  .groupBy("so_number", "kit_id")
                  .agg(F.count(F.lit(1)).alias("present"),
                       F.min(F.floor(F.col("quantity") / F.col("need"))).alias("kits")))
@@ -197,7 +200,7 @@ def expanded_kit_lines(lines_df: DataFrame, bom: DataFrame) -> DataFrame:
     kit_lines = orders_containing_kits(lines_df)
     entries = bom.filter(F.col("member").isNotNull()).select(
         F.col("kit_id").alias("item_id"), "kit", "member", "num")
-    return kit_lines.join(entries, "item_id").select(
+    return kit_lines.join(broadcast_if_small(entries), "item_id").select(
         "so_number", "transaction_line_id", "kit", "member",
         (F.col("quantity") * F.col("num")).alias("member_quantity"))
 
