@@ -49,8 +49,9 @@ def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).  If
-    neither is set, a new local folder is created and registered; that only
-    happens outside a cluster.
+    neither is set and the session runs in local mode, a new local folder is
+    created and registered; on a cluster that is an error, because executors
+    on other machines could not read a folder local to the driver.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -59,6 +60,9 @@ def scratch_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster "
+                           "(checkpoints and job state are written there)")
     local = tempfile.mkdtemp(prefix="ledgerlake-")
     spark.sparkContext.setCheckpointDir(local)
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
