@@ -43,11 +43,19 @@ class Element:
         return set((self.attrs.get("class") or "").split())
 
     def iter(self):
-        """Descendants in document order (not including self)."""
-        for child in self.children:
-            if isinstance(child, Element):
+        """Descendants in document order (not including self).
+
+        Walks with an explicit stack, so pages with thousands of unclosed (and
+        therefore nested) tags do not exhaust the interpreter's recursion limit.
+        """
+        stack = [iter(self.children)]
+        while stack:
+            child = next(stack[-1], None)
+            if child is None:
+                stack.pop()
+            elif isinstance(child, Element):
                 yield child
-                yield from child.iter()
+                stack.append(iter(child.children))
 
     def first_text(self) -> str | None:
         """The first direct text node, or None."""

@@ -90,3 +90,11 @@ def test_big5_export_replaces_unmappable(spark, tmp_path):
     import glob
     data = b"".join(open(p, "rb").read() for p in glob.glob(out + "/part-*"))
     assert data.decode("big5").splitlines() == ["title,push", "團購 ok,?"]
+
+
+def test_deeply_nested_unclosed_tags():
+    # an invented page with 5000 unclosed divs around one post block
+    page = "<div>" * 5000 + ('<div class="r-ent"><div class="title"><a href="/p">T</a></div>'
+                             '<div class="author">a</div><div class="date">d</div><span>1</span></div>')
+    rows = extract_records(page, listings.POST_RECORD, listings.POST_FIELDS, flat_records=True)
+    assert [(r["title"], r["push"]) for r in rows] == [("T", "1")]
