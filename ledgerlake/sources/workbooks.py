@@ -93,7 +93,12 @@ def sheet_rows(content: bytes) -> Iterator[list]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     shared = _shared_strings(archive)
     with archive.open(_first_sheet_path(archive)) as stream:
-        for _, elem in ElementTree.iterparse(stream, events=("end",)):
+        sheet_data = None
+        for event, elem in ElementTree.iterparse(stream, events=("start", "end")):
+            if event == "start":
+                if elem.tag == f"{MAIN_NS}sheetData":
+                    sheet_data = elem
+                continue
             if elem.tag != f"{MAIN_NS}row":
                 continue
             values: list = []
@@ -103,7 +108,11 @@ def sheet_rows(content: bytes) -> Iterator[list]:
                 while len(values) <= idx:
                     values.append(None)
                 values[idx] = _cell_value(cell, shared)
-            elem.clear()
+            # drop the finished row from the tree so memory stays flat however long the sheet is
+            if sheet_data is not None:
+                sheet_data.clear()
+            else:
+                elem.clear()
             yield values
 
 
