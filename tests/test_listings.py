@@ -98,3 +98,63 @@ def test_deeply_nested_unclosed_tags():
                              '<div class="author">a</div><div class="date">d</div><span>1</span></div>')
     rows = extract_records(page, listings.POST_RECORD, listings.POST_FIELDS, flat_records=True)
     assert [(r["title"], r["push"]) for r in rows] == [("T", "1")]
+
+
+def test_nav_links_match_a_brute_force_scan(spark, sf_small):
+    """Every stored page scanned with plain regular expressions gives the same link records."""
+    import html as htmllib
+    import re
+    from collections import Counter
+
+    from ledgerlake.sources.tables import read_table
+
+    pages = read_table(spark, sf_small, "pages")
+    expected = Counter()
+    for row in pages.collect():
+        body = re.sub(r"<script\b.*?</script>", "", row.html, flags=re.S)
+        for nav in re.findall(r"<nav\b.*?</nav>", body, flags=re.S):
+            for href, text in re.findall(r'<li[^>]*>\s*<a\s+href="([^"]*)"[^>]*>([^<]+)</a>', nav):
+                expected[(row.page_id, htmllib.unescape(text), htmllib.unescape(href))] += 1
+    got = Counter((r.page_id, r.text, r.href) for r in listings.nav_links(pages).collect())
+    assert got == expected and sum(got.values()) > 0
+
+
+def _brute_force_posts(page: str) -> list[dict]:
+    """Post blocks found by splitting the page at each block start (scripts removed first)."""
+    import html as htmllib
+    import re
+
+    body = re.sub(r"<script\b.*?</script>", "", page, flags=re.S)
+    starts = [m.start() for m in re.finditer(r'<div class="r-ent">', body)]
+    posts = []
+    for i, start in enumerate(starts):
+        block = body[start:starts[i + 1] if i + 1 < len(starts) else len(body)]
+
+        def first(pattern, group=1):
+            m = re.search(pattern, block, flags=re.S)
+            return htmllib.unescape(m.group(group)) if m else None
+
+        title_a = re.search(r'<div class="title">(?:(?!</div>).)*?<a href="([^"]*)">([^<]*)</a>', block, flags=re.S)
+        posts.append({
+            "title": htmllib.unescape(title_a.group(2)) if title_a and title_a.group(2) else None,
+            "url": htmllib.unescape(title_a.group(1)) if title_a else None,
+            "author": first(r'<div class="author">([^<]+)<'),
+            "date": first(r'<div class="date">([^<]+)<'),
+            "push": first(r"<span[^>]*>([^<]+)</span>"),
+        })
+    return posts
+
+
+def test_forum_listings_match_a_brute_force_scan(spark, sf_small):
+    from collections import Counter
+
+    from ledgerlake.sources.tables import read_table
+
+    pages = read_table(spark, sf_small, "forum_pages")
+    expected = Counter()
+    for row in pages.collect():
+        for post in _brute_force_posts(row.html):
+            if all(post[c] is not None for c in listings.LISTING_COLUMNS):
+                expected[tuple(post[c] for c in listings.LISTING_COLUMNS)] += 1
+    got = Counter(tuple(r) for r in listings.forum_listings(pages).collect())
+    assert got == expected and sum(got.values()) > 0
