@@ -158,3 +158,26 @@ def test_forum_listings_match_a_brute_force_scan(spark, sf_small):
                 expected[tuple(post[c] for c in listings.LISTING_COLUMNS)] += 1
     got = Counter(tuple(r) for r in listings.forum_listings(pages).collect())
     assert got == expected and sum(got.values()) > 0
+
+
+def test_incomplete_and_latest_match_a_brute_force_scan(spark, sf_small):
+    from ledgerlake.sources.tables import read_table
+
+    pages = read_table(spark, sf_small, "forum_pages")
+    missing, latest = {}, {}
+    for row in pages.collect():
+        for pos, post in enumerate(_brute_force_posts(row.html), start=1):
+            absent = [c for c in listings.LISTING_COLUMNS if post[c] is None]
+            if absent:
+                missing[(row.url, row.fetched_at, pos)] = absent
+                continue
+            key = (row.fetched_at, post["push"])
+            if post["url"] not in latest or key > latest[post["url"]][0]:
+                latest[post["url"]] = (key, (post["title"], post["author"], post["date"], post["push"],
+                                             row.fetched_at))
+    got_missing = {(r.page_url, r.fetched_at, r.position): r.missing
+                   for r in listings.incomplete_records(pages).collect()}
+    assert got_missing == missing and missing
+    got_latest = {r.url: (r.title, r.author, r.date, r.push, r.fetched_at)
+                  for r in listings.latest_listings(pages).collect()}
+    assert got_latest == {url: v for url, (_, v) in latest.items()}
