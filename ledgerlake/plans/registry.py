@@ -8,6 +8,7 @@
 - ``taxed_temporary_factories``       tax-registered, penalised firms that run a
                                       named temporary factory.
 - ``linkage_summary``          per tax ID, how the three registries meet.
+- ``repeat_offenders``         firms with several valid penalties, their fines and factories.
 
 All joins are on the canonical tax ID (``ledgerlake.functions.ids``), computed
 once per side; NULL IDs never match.  "Without a factory" is a left-anti join.
@@ -146,6 +147,30 @@ def linkage_summary(tax: DataFrame, penalties: DataFrame, factories: DataFrame)
                  F.sum("f").alias("temporary"), F.sum("o").alias("other_factories")))
 
 
+def repeat_offenders(penalties: DataFrame, factories: DataFrame, min_penalties: int = 2) -> DataFrame:
+    """Firms (canonical tax ID) with at least ``min_penalties`` valid penalties.
+
+    Per firm: number of valid penalties, total fine, first and last penalty
+    date, and how many temporary factories it runs (0 when none).  Both sides
+    are aggregated per tax ID before they meet, so a firm with hundreds of
+    penalties is one row by then.
+    """
+    pens = valid_penalties(penalties)
+    per_firm = (pens.select(canonical_tax_id_of(pens, "FAC_UNIFORMNO").alias("tax_id"),
+                            "PENALTY_MONEY", "PENALTY_DATE")
+                .filter(F.col("tax_id").isNotNull())
+                .groupBy("tax_id")
+                .agg(F.count(F.lit(1)).alias("penalties"), F.sum("PENALTY_MONEY").alias("total_money"),
+                     F.min("PENALTY_DATE").alias("first_date"), F.max("PENALTY_DATE").alias("last_date"))
+                .filter(F.col("penalties") >= min_penalties))
+    temporary = (temporary_factories(factories).filter(F.col("owner_tax_no").isNotNull())
+                 .groupBy(F.col("owner_tax_no").alias("tax_id"))
+                 .agg(F.count(F.lit(1)).alias("temporary_factories")))
+    return (per_firm.join(temporary, "tax_id", "left")
+            .select("tax_id", "penalties", "total_money", "first_date", "last_date",
+                    F.coalesce("temporary_factories", F.lit(0)).cast("bigint").alias("temporary_factories")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -199,3 +224,9 @@ def run_tax_id_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_registry_linkage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return linkage_summary(t.tax_registry, t.penalties, t.factory_registry)
+
+
+def run_repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return repeat_offenders(t.penalties, t.factory_registry)
+

@@ -95,3 +95,17 @@ SELECT tax_id, sum(t) > 0 AS in_tax, CAST(sum(p) AS BIGINT) AS penalties,
        CAST(sum(f) AS BIGINT) AS temporary, CAST(sum(o) AS BIGINT) AS other_factories
 FROM ids WHERE tax_id IS NOT NULL GROUP BY tax_id
 """
+
+REPEAT_OFFENDERS_SQL = _BASE + """
+, per_firm AS (
+  SELECT tax_id, count(*) AS penalties, sum(PENALTY_MONEY) AS total_money,
+         min(PENALTY_DATE) AS first_date, max(PENALTY_DATE) AS last_date
+  FROM vpt WHERE tax_id IS NOT NULL GROUP BY tax_id HAVING count(*) >= 2
+), temp AS (
+  SELECT owner_tax_no AS tax_id, count(*) AS n FROM tf WHERE owner_tax_no IS NOT NULL GROUP BY owner_tax_no
+)
+SELECT p.tax_id, p.penalties, p.total_money, p.first_date, p.last_date,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS temporary_factories
+FROM per_firm p LEFT JOIN temp t ON t.tax_id = p.tax_id
+"""
+
