@@ -55,3 +55,20 @@ def test_typed_table_created_once_and_appended(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.table(name).collect())
     assert got == [("a", 1.5), ("b", None), ("c", 2.0)]
     assert [f.nullable for f in spark.table(name).schema.fields] == [True, True]
+
+
+def test_inventory_snapshot_table_and_csv(spark, sf_small, tmp_path):
+    from ledgerlake.plans import inventory
+    from pyspark.sql.types import StructType
+
+    name = "ledgerlake_aging_test.inventory_aging"
+    first = inventory.run_inventory_aging(spark, sf_small, str(tmp_path / "a"), table=name)
+    n = first.count()
+    inventory.run_inventory_aging(spark, sf_small, str(tmp_path / "b"), table=name)
+    table = spark.table(name)
+    declared = StructType.fromDDL(inventory.AGING_TABLE_SCHEMA)
+    assert [(f.name, f.dataType, f.nullable) for f in table.schema.fields] == [
+        (f.name, f.dataType, True) for f in declared.fields]
+    assert table.count() == 2 * n  # each run appends its snapshot
+    csv = spark.read.option("header", "true").csv(str(tmp_path / "a" / "csv"))
+    assert csv.columns == declared.fieldNames() and csv.count() == n
