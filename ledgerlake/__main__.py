@@ -46,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        for name in sorted(available):
+            doc = (available[name].__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables folder; see --list")

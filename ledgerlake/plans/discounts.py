@@ -302,6 +302,7 @@ def classified_lines_from(t: Tables, start: str | None = REPORT_START,
 
 
 def run_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines of the reported accounts in the report period, before pricing."""
     t = Tables(spark, tables_dir)
     return reported_lines(t.erp_transactions, t.erp_lines, t.erp_entities, t.erp_items,
                           t.erp_lists, REPORT_START, REPORT_END).select(
@@ -309,6 +310,7 @@ def run_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_priced_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported invoice lines with the account's channel and the item's list price."""
     t = Tables(spark, tables_dir)
     reported = reported_lines(t.erp_transactions, t.erp_lines, t.erp_entities, t.erp_items,
                               t.erp_lists, REPORT_START, REPORT_END)
@@ -317,15 +319,18 @@ def run_priced_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_classified_discount_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reported line's discount split into promotion and close-out."""
     return classified_lines_from(Tables(spark, tables_dir)).select(
         *erp.LINE_KEYS, "account", "channel", "status", "promotion", "close_out", "unpriced")
 
 
 def run_unpriced_items_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported lines left out of the totals for lack of a list price, per channel and item."""
     return unpriced_items_by_channel(classified_lines_from(Tables(spark, tables_dir)))
 
 
 def run_invoice_status_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported invoice lines per item status."""
     return status_frequencies(classified_lines_from(Tables(spark, tables_dir)))
 
 
@@ -358,6 +363,7 @@ def run_stored_report_lookup(spark: SparkSession, tables_dir: str, day: str = "2
 
 
 def run_monthly_discount_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotion and close-out discount per channel and month over all history."""
     month = F.trunc(F.to_date("trandate"), "month")
     totals = totals_from(Tables(spark, tables_dir), month, None, None)
     return (sum_totals(totals, ["grain", "channel"], with_lines=True)
@@ -365,9 +371,11 @@ def run_monthly_discount_by_channel(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def run_item_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item names shared by several item ids."""
     return item_name_collisions(Tables(spark, tables_dir).erp_items)
 
 
 def run_discount_restatements(spark: SparkSession, tables_dir: str, moment: str = RESTATEMENT_MOMENT) -> DataFrame:
+    """Daily report rows that changed between headers known at a moment and now."""
     return report_restatements(Tables(spark, tables_dir), moment)
 

@@ -224,34 +224,41 @@ def _last(t: Tables, as_of: str = AS_OF) -> DataFrame:
 
 
 def run_stock_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock positions of sellable items outside in-transit locations."""
     t = Tables(spark, tables_dir)
     return stock_positions(t.erp_items, t.erp_item_stock, t.erp_item_prices, t.erp_lists)
 
 
 def run_warehouse_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: mean stock and cube in the main warehouses, least status, mean cost."""
     return _summary(Tables(spark, tables_dir))
 
 
 def run_warehouse_summary_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse summary with cube weighted by stock."""
     return _summary(Tables(spark, tables_dir), weight_by_stock=True).select(
         "item_id", "ca_inv", "il_inv", "ca_cub", "il_cub", "cubic_feet")
 
 
 def run_stock_by_location_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean available stock per item, one column per non-transit location."""
     t = Tables(spark, tables_dir)
     return stock_by_location_wide(t.erp_items, t.erp_item_stock, t.erp_lists)
 
 
 def run_last_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, the latest shipped fulfilment date before the cut-off."""
     return _last(Tables(spark, tables_dir))
 
 
 def run_last_ship_by_location_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest shipment date per item and tracked warehouse."""
     t = Tables(spark, tables_dir)
     return last_ship_by_location_wide(t.erp_transactions, t.erp_lines, t.erp_items, t.erp_lists)
 
 
 def run_inventory_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value of stock held in the main warehouses per item."""
     return inventory_value(_summary(Tables(spark, tables_dir)))
 
 
@@ -273,6 +280,7 @@ def run_inventory_aging(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def run_slow_moving_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stocked items without a shipment for 90 days before the cut-off."""
     t = Tables(spark, tables_dir)
     return slow_moving_stock(_summary(t), _last(t))
 

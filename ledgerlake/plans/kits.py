@@ -275,18 +275,22 @@ def _classes(t: Tables) -> DataFrame:
 
 
 def run_kit_bom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member entries, required quantity and total units of every active kit."""
     return kit_bom(Tables(spark, tables_dir).erp_items)
 
 
 def run_order_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each inventory item per sales order in the kit-analysis period."""
     return order_quantities(_order_lines(Tables(spark, tables_dir)))
 
 
 def run_order_line_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales-order lines of quantity one, classed as single-item order or kit candidate."""
     return _classes(Tables(spark, tables_dir))
 
 
 def run_unmatched_component_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kit-candidate lines whose item is a member of no active kit."""
     t = Tables(spark, tables_dir)
     return unmatched_component_lines(_classes(t), kit_bom(t.erp_items))
 
@@ -309,56 +313,68 @@ def _detected(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def run_kit_matches_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders holding every member of a kit in the required quantity, and how many kits."""
     t = Tables(spark, tables_dir)
     return kit_matches_complete(order_quantities(_order_lines(t)), kit_bom(t.erp_items))
 
 
 def run_latest_match_per_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per kit member, the latest order that matched a kit containing it."""
     detected, bom = _detected(Tables(spark, tables_dir))
     return latest_match_per_member(detected, bom)
 
 
 def run_kit_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct sales orders with at least one unit-score kit match."""
     detected, _ = _detected(Tables(spark, tables_dir))
     return (detected.filter(F.col("match") == "YES")
             .agg(F.count_distinct("so_number").alias("orders")))
 
 
 def run_kit_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per active kit: sorted member names and a member-to-quantity map."""
     return kit_catalog(kit_bom(Tables(spark, tables_dir).erp_items))
 
 
 def run_kit_catalog_without_pc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kit catalog without kits whose name contains 'PC'."""
     return run_kit_catalog(spark, tables_dir).filter(~F.col("kit").contains("PC"))
 
 
 def run_kits_containing_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member item, the active kits that list it."""
     return kits_containing_member(kit_bom(Tables(spark, tables_dir).erp_items))
 
 
 def run_orders_containing_kits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of each sales order that sells an active kit item."""
     return orders_containing_kits(_order_lines(Tables(spark, tables_dir), (INVENTORY_TYPE, KIT_TYPE)))
 
 
 def run_expanded_kit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kit lines of sales orders expanded into member quantities."""
     t = Tables(spark, tables_dir)
     return expanded_kit_lines(_order_lines(t, (INVENTORY_TYPE, KIT_TYPE)), kit_bom(t.erp_items))
 
 
 def run_shipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipped fulfilment lines of current, active items in the sales period."""
     t = Tables(spark, tables_dir)
     return shipped_lines(t.erp_transactions, t.erp_lines, t.erp_items, t.erp_lists)
 
 
 def run_daily_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units shipped per item name and day."""
     return daily_item_sales(run_shipped_lines(spark, tables_dir))
 
 
 def run_first_daily_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50 item-day groups of daily sales in key order."""
     return first_groups(run_daily_item_sales(spark, tables_dir), ["item_name", "day"], 50)
 
 
 def run_kit_component_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and member item, units sold loose and inside kit lines."""
     t = Tables(spark, tables_dir)
     return component_demand(t.erp_transactions, t.erp_lines, t.erp_items)
 

@@ -118,16 +118,20 @@ def run_forum_listings(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def run_forum_incomplete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post blocks dropped from the listings, with the fields they lack."""
     return incomplete_records(Tables(spark, tables_dir).forum_pages)
 
 
 def run_forum_listings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current listing per post, from its most recently fetched page copy."""
     return latest_listings(Tables(spark, tables_dir).forum_pages)
 
 
 def run_forum_index_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored board index pages numbered from the newest downwards."""
     return index_pages(Tables(spark, tables_dir).forum_pages, BOARD_INDEX_URL, INDEX_PAGES)
 
 
 def run_page_nav_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Navigation link records (li inside nav) of the stored web pages."""
     return nav_links(Tables(spark, tables_dir).pages)

@@ -125,6 +125,7 @@ def distinct_counts_approx(df: DataFrame, relative_error: float = 0.01) -> DataF
 
 
 def run_transactions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction headers as they stood at a past moment."""
     return transactions_as_of(Tables(spark, tables_dir).erp_transactions, AS_OF_MOMENT)
 
 
@@ -137,6 +138,7 @@ def run_erp_transactions_upsert(spark: SparkSession, tables_dir: str, target_dir
 
 
 def run_erp_lines_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge the line extract into a current table keyed by transaction and line."""
     target = SnapshotTable(spark, target_dir or new_output_dir(spark, "erp_lines_current"),
                            SCHEMAS["erp_lines"])
     upsert_lines(target, [(1, Tables(spark, tables_dir).erp_lines)])
@@ -144,6 +146,7 @@ def run_erp_lines_upsert(spark: SparkSession, tables_dir: str, target_dir: str |
 
 
 def run_erp_lines_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check lines against their references; store clean and quarantined lines apart."""
     t = Tables(spark, tables_dir)
     root = out_dir or new_output_dir(spark, "erp_lines_validation")
     checked = validate_lines(t.erp_lines, t.erp_transactions, t.erp_items, t.erp_lists)
@@ -152,4 +155,5 @@ def run_erp_lines_validation(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def run_erp_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct values per column of the transaction lines."""
     return distinct_counts_approx(Tables(spark, tables_dir).erp_lines)

@@ -34,21 +34,26 @@ def rental_series(hours: DataFrame) -> DataFrame:
 
 
 def run_rental_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptive statistics per numeric rental column, for training and forecast hours."""
     return rental_profile(Tables(spark, tables_dir).rental_hours)
 
 
 def run_rental_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, type and non-null count per column of the rental table."""
     return null_profile(Tables(spark, tables_dir).rental_hours)
 
 
 def run_rental_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width histograms of counts, log counts and wind speed."""
     return histogram(rental_series(Tables(spark, tables_dir).rental_hours), bins=20)
 
 
 def run_rental_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of hourly counts on a 100-point grid."""
     return kernel_density(Tables(spark, tables_dir).rental_hours, "count", points=100)
 
 
 def run_rental_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of counts and temperature."""
     hours = Tables(spark, tables_dir).rental_hours
     return approx_quantiles(hours, ["count", "temp"], PERCENTILES)

@@ -175,10 +175,12 @@ def repeat_offenders(penalties: DataFrame, factories: DataFrame, min_penalties:
 
 
 def run_valid_penalties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Penalty decisions not revoked, corrected or reissued, each once."""
     return valid_penalties(Tables(spark, tables_dir).penalties)
 
 
 def run_temporary_factories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temporarily registered factories with normalised number and owner tax ID."""
     return temporary_factories(Tables(spark, tables_dir).factory_registry)
 
 
@@ -191,6 +193,7 @@ def penalised_temporary_factories_export(penalties: DataFrame, factories: DataFr
 
 def run_penalised_temporary_factories(spark: SparkSession, tables_dir: str,
                                       out_dir: str | None = None) -> DataFrame:
+    """Valid penalties of firms running a temporary factory; exported as CSV with BOM."""
     t = Tables(spark, tables_dir)
     return penalised_temporary_factories_export(
         t.penalties, t.factory_registry, out_dir or new_output_dir(spark, "penalised_temporary_factories"))
@@ -198,6 +201,7 @@ def run_penalised_temporary_factories(spark: SparkSession, tables_dir: str,
 
 def run_penalised_without_temporary_factory(spark: SparkSession, tables_dir: str,
                                             out_dir: str | None = None) -> DataFrame:
+    """Tax-registered, penalised firms without a named temporary factory; CSV with BOM."""
     t = Tables(spark, tables_dir)
     result = penalised_without_factory(t.tax_registry, t.penalties, t.factory_registry, "temporary")
     write_csv_with_bom(result, out_dir or new_output_dir(spark, "penalised_without_temporary_factory"))
@@ -205,12 +209,14 @@ def run_penalised_without_temporary_factory(spark: SparkSession, tables_dir: str
 
 
 def run_penalised_without_any_factory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax-registered, penalised firms without any named factory."""
     t = Tables(spark, tables_dir)
     return penalised_without_factory(t.tax_registry, t.penalties, t.factory_registry, "all")
 
 
 def run_taxed_temporary_factories(spark: SparkSession, tables_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
+    """Tax-registered, penalised firms running a named temporary factory; CSV with BOM."""
     t = Tables(spark, tables_dir)
     result = taxed_temporary_factories(t.tax_registry, t.penalties, t.factory_registry)
     write_csv_with_bom(result, out_dir or new_output_dir(spark, "taxed_temporary_factories"))
@@ -218,15 +224,18 @@ def run_taxed_temporary_factories(spark: SparkSession, tables_dir: str,
 
 
 def run_tax_id_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical tax ID of every distinct raw penalty tax number."""
     return tax_id_normalization(Tables(spark, tables_dir).penalties)
 
 
 def run_registry_linkage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tax ID: tax registration, valid penalties, temporary and other factories."""
     t = Tables(spark, tables_dir)
     return linkage_summary(t.tax_registry, t.penalties, t.factory_registry)
 
 
 def run_repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firms with two or more valid penalties, their fines and temporary factories."""
     t = Tables(spark, tables_dir)
     return repeat_offenders(t.penalties, t.factory_registry)
 
