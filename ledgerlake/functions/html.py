@@ -136,6 +136,10 @@ class _TreeBuilder(HTMLParser):
         if el is not None and el is not self.root:
             self._close(el)
 
+    def parse_marked_section(self, i, report=1):
+        # Sections such as "<![if IE]>" are comments in HTML; the base class rejects unknown ones.
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         children = self.stack[-1].children
         if children and isinstance(children[-1], str):
