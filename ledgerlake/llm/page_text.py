@@ -13,17 +13,22 @@ are left out as well.
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.functions.html import Element, parse_html
 from ledgerlake.llm.words import byte_batches
+from ledgerlake.session import new_output_dir, scratch_dir
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.2
+# Template hashes that may be sent to every executor (8 bytes each); beyond that, hosts are joined by shuffle.
+BROADCAST_HASHES = 1_000_000
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 FURNITURE_TAGS = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button", "select",
@@ -37,6 +42,7 @@ CONTENT_TAGS = {"html", "body", "main", "article"}
 BLOCK_TAGS = {"#document", "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
               "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre", "section",
               "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "blockquote", "pre", "figcaption", "caption"}
 _NAME_PARTS = re.compile(r"[^a-z0-9]+|(?<=[a-z])(?=[A-Z])")
 
 
@@ -57,137 +63,123 @@ def _is_furniture(element: Element, in_content: bool) -> bool:
     return bool(found - {"header"} if in_content or element.tag in CONTENT_TAGS else found)
 
 
-def subtree_hashes(root: Element) -> dict[int, int]:
-    """A stable hash for each element with text, by the element's identity."""
-    order, stack = [], [root]
-    while stack:
-        element = stack.pop()
-        order.append(element)
-        stack.extend(c for c in element.children if isinstance(c, Element))
-    hashes: dict[int, int] = {}
-    signs: dict[int, str] = {}
-    for element in reversed(order):
-        inner, has_text = [], False
-        for child in element.children:
-            if isinstance(child, str):
-                if text := " ".join(child.split()):
-                    inner.append(text)
-                    has_text = True
-            elif id(child) in signs:
-                inner.append(signs.pop(id(child)))
-                has_text = has_text or id(child) in hashes
-        value = _stable_hash(f"<{element.tag}>" + "\x1f".join(inner))
-        signs[id(element)] = f"\x1e{value}"
-        if has_text:
-            hashes[id(element)] = value
-    return hashes
-
-
 def _stable_hash(text: str) -> int:
-    import xxhash
-
+    """A signed 64-bit hash that is the same in every process."""
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def _headline(root: Element) -> str:
-    found = {}
-    for element in root.iter():
-        if element.tag in ("h1", "title") and element.tag not in found:
-            found[element.tag] = " ".join("".join(c for c in element.children if isinstance(c, str)).split())
-    return found.get("h1") or found.get("title") or ""
-
-
-def _subtrees(batches):
-    """Per page: host, hash of the headline, and hash of every subtree."""
-    for batch in byte_batches(batches):
-        hosts, headlines, hashes = [], [], []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            root = parse_html(html)
-            found = set(subtree_hashes(root).values())
-            hosts += [host] * len(found)
-            headlines += [_stable_hash(_headline(root))] * len(found)
-            hashes += found
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(headlines, pa.int64()), pa.array(hashes, pa.int64())],
-                                         names=["host", "headline", "subtree"])
-
+def page_blocks(html: str | None) -> tuple[str, list[tuple[str, bool]], list[tuple[int, int, int]]]:
+    """The page's headline, and its text blocks and subtrees outside page furniture.
 
-def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The text blocks of a page without furniture and template subtrees, joined by blank lines.
-
-    If the page marks its content as ``article`` or ``main``, only those elements count.
-    White space inside a block is one space.  Null or empty pages give an empty text.
+    A block has its text (white space inside it is one space) and whether it lies in an
+    ``article`` or ``main`` element.  A subtree has a hash of the tags and texts of its
+    blocks, and the positions of its first and last block.  Single paragraphs and
+    headings of the content are no subtrees: an article may quote another.
     """
     if not html:
-        return ""
-    root = parse_html(html)
-    hashes = subtree_hashes(root) if template else {}
-    blocks: list[list[str]] = [[]]
-    marked: list[list[str]] = [[]]
-
-    def text_of(parts: list[list[str]]) -> str:
-        return "\n\n".join(t for t in (" ".join("".join(p).split()) for p in parts) if t)
-
-    # Entries: an element to enter, a text, or the end of a block.
-    stack: list[tuple[Element | str | None, bool]] = [(root, False)]
+        return "", [], []
+    blocks: list[tuple[str, bool]] = []
+    subtrees: list[tuple[int, int, int]] = []
+    headline = {}
+    parts: list[str] = []
+    opened: list[list] = [["", 0, "#document"]]  # for each open element: what it holds, its first block, its tag
+    content = [False]
+
+    def end_block() -> None:
+        if parts:
+            text = " ".join("".join(parts).split())
+            parts.clear()
+            if text:
+                opened[-1][0] += f"\x1f{text}"
+                blocks.append((text, content[-1]))
+
+    # Entries: an element to enter, a text, or the end of an element.
+    stack: list[Element | str | None] = [parse_html(html)]
     while stack:
-        node, in_content = stack.pop()
+        node = stack.pop()
         if node is None:
-            for parts in (blocks, marked) if in_content else (blocks,):
-                if parts[-1]:
-                    parts.append([])
+            end_block()
+            held, first, tag = opened.pop()
+            in_content = content.pop()
+            if first < len(blocks):
+                value = _stable_hash(held)
+                opened[-1][0] += f"\x1e{value}"
+                if not (in_content and tag in TEXT_TAGS):
+                    subtrees.append((value, first, len(blocks) - 1))
         elif isinstance(node, str):
-            blocks[-1].append(node)
-            if in_content:
-                marked[-1].append(node)
-        elif _is_furniture(node, in_content) or hashes.get(id(node)) in template:
-            continue
-        elif node.tag in ("br", "img", "wbr"):
-            stack.append((" " if node.tag == "br" else "", in_content))
-        else:
-            inside = in_content or node.tag in ("article", "main")
-            block = node.tag in BLOCK_TAGS
-            if block:
-                stack.append((None, inside))
-            stack.extend((child, inside) for child in reversed(node.children))
-            if block:
-                stack.append((None, inside))
-    return text_of(marked) or text_of(blocks)
+            parts.append(node)
+        elif node.tag == "head":
+            headline.setdefault("title", " ".join("".join(c for e in node.iter() if e.tag == "title" for c in e.children if isinstance(c, str)).split()))
+        elif node.tag == "br":
+            parts.append(" ")
+        elif not _is_furniture(node, content[-1]):
+            if node.tag == "h1":
+                headline.setdefault("h1", " ".join((node.first_text() or "").split()))
+            if node.tag in BLOCK_TAGS:
+                end_block()
+                opened.append([f"<{node.tag}>", len(blocks), node.tag])
+                content.append(content[-1] or node.tag in ("article", "main"))
+                stack.append(None)
+            stack.extend(reversed(node.children))
+    end_block()
+    return headline.get("h1") or headline.get("title") or "", blocks, subtrees
+
+
+def _parse(names: list[str]):
+    def lists(rows: list[list[tuple]], **types: pa.DataType) -> pa.Array:
+        columns = list(zip(*(x for row in rows for x in row))) or [[] for _ in types]
+        values = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
+        return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, rows))], pa.int32()), values)
+
+    def parse(batches):
+        for batch in byte_batches(batches):
+            pages = [page_blocks(html) for html in batch["__html"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[n] for n in names), pa.array([_stable_hash(p[0]) for p in pages], pa.int64()), lists([p[1] for p in pages], text=pa.string(), content=pa.bool_()),
+                 lists([p[2] for p in pages], hash=pa.int64(), first=pa.int32(), last=pa.int32())], names=[*names, "__headline", "__blocks", "__subtrees"])
+    return parse
 
 
 def extract_page_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Add ``text`` and ``n_chars`` (its characters) to every page and drop the HTML.
 
+    ``text`` joins the page's blocks by blank lines.  If the page marks its content as
+    ``article`` or ``main``, only blocks in there count.
+
     A subtree is template if it recurs under LEAST_PAGES different headlines of its host
-    and under LEAST_SHARE of all its headlines; the share bounds the list of a host, since
-    a page only has so many elements.  Pages without a host (null or relative URL) share
-    no template.  Null or empty pages have an empty text.  Existing columns named ``text``
-    or ``n_chars`` are replaced.
+    and LEAST_SHARE of the host's pages; the share bounds the list of a host, since a page
+    only has so many elements.  Pages without a host (null or relative URL) share no
+    template.  Null or empty pages have an empty text.  Existing columns named ``text`` or
+    ``n_chars`` are replaced.
     """
+    spark = pages.sparkSession
     rows = pages.drop("text", "n_chars").withColumn("__host", F.lower(F.nullif(F.regexp_extract(url_col, HOST, 1), F.lit(""))))
-    seen = (rows.where("__host is not null").select(F.col("__host").alias("host"), F.col(html_col).cast("string").alias("html"))
-            .mapInArrow(_subtrees, "host string, headline bigint, subtree bigint").distinct())
-    counted = seen.groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    # The whole document, or its most frequent part, recurs at most once per headline.
-    sizes = rows.where("__host is not null").groupBy(F.col("__host").alias("host")).agg(F.count("*").alias("pages"))
-    template = (counted.where(F.col("n") >= LEAST_PAGES).join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
-                .groupBy(F.col("host").alias("__host")).agg(F.collect_list("subtree").alias("__template")))
-    kept = [f for f in rows.schema if f.name not in (html_col, "__host")]
-    names = [f.name for f in kept]
-
-    def extract(batches):
-        known: dict[tuple, frozenset] = {}
-        for batch in byte_batches(batches):
-            texts = []
-            for host, html, subtrees in zip(batch["__host"].to_pylist(), batch["__html"].to_pylist(), batch["__template"]):
-                if host not in known:
-                    known.clear()
-                    known[host] = frozenset(subtrees.as_py() or ())
-                texts.append(main_text(html, known[host]))
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
-                                             names=[*names, "text", "n_chars"])
-
-    return (rows.withColumn("__html", F.col(html_col).cast("string")).drop(html_col).join(template, "__host", "left")
-            .mapInArrow(extract, StructType([*kept, *StructType.fromDDL("text string, n_chars bigint")])))
+    kept = [f for f in rows.schema if f.name != html_col]
+    added = StructType.fromDDL("__headline bigint, __blocks array<struct<text: string, content: boolean>>, "
+                               "__subtrees array<struct<hash: bigint, first: int, last: int>>")
+    parsed = (rows.withColumn("__html", F.col(html_col).cast("string")).drop(html_col)
+              .mapInArrow(_parse([f.name for f in kept]), StructType([*kept, *added])))
+    # Parsing costs most of the time, so its result is stored and read twice.
+    stored = new_output_dir(spark, "page-blocks")
+    parsed.write.option("compression", "zstd").parquet(stored)
+    parsed = spark.read.parquet(stored)
+
+    hosted = parsed.where("__host is not null")
+    seen = hosted.select("__host", "__headline", F.explode(F.array_distinct("__subtrees.hash")).alias("subtree")).distinct()
+    recurring = seen.groupBy("__host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    sizes = hosted.groupBy("__host").agg(F.count("*").alias("pages"))
+    template = (recurring.join(sizes, "__host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+                .groupBy("__host").agg(F.collect_list("subtree").alias("__template")))
+    scratch_dir(spark)
+    template = template.checkpoint()
+    listed = template.agg(F.sum(F.size("__template") + 10)).first()[0] or 0
+    joined = parsed.join(F.broadcast(template) if listed <= BROADCAST_HASHES else template, "__host", "left")
+    recurs = F.when(F.col("__template").isNotNull(), 
+        F.filter("__subtrees", lambda s: F.array_contains("__template", s["hash"])))
+    own = F.filter("__blocks", lambda b, i: ~F.coalesce(F.exists("__recurs", lambda s: (s["first"] <= i) & (i <= s["last"])), F.lit(False)))
+    inside = F.filter(own, lambda b: b["content"])
+    text = F.array_join(F.when(F.size(inside) > 0, inside["text"]).otherwise(own["text"]), "\n\n")
+    return joined.withColumn("__recurs", recurs).select(*[f.name for f in kept if f.name != "__host"], text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def run_page_text(spark, tables_dir: str) -> DataFrame:
