@@ -11,8 +11,9 @@ shingles reaches the threshold.  The steps:
     number of pairs stays proportional to its size.
 3.  Pairs whose signatures could reach the threshold are confirmed on the full sets,
     and the confirmed links give components.
-4.  Buckets that still hold several components compare the pairs across components
-    that no leader covered, so no link that could join two components is lost.
+4.  Where buckets still hold several components, further leaders follow, well-linked
+    documents first.  At last the pairs across components that no leader covered are
+    compared, so no link that could join two components is lost.
 
 With the default 24 bands of 5 registers, a pair at the threshold of 0.85 shares no
 bucket once in a million pairs.
@@ -21,6 +22,7 @@ bucket once in a million pairs.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 PLANES = 4
 # Registers that may differ in a pair at the threshold: five standard deviations above the mean.
 ESTIMATE_SLACK = 5.0
+# The same for pairs that further leaders have left over; nearly all links are known by then.
+LAST_SLACK = 4.0
+# Uncompared pairs per document, over all buckets, below which they are compared without further leaders.
+PAIRS_PER_DOCUMENT = 2
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,10 +76,10 @@ def _sign(batches):
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes), *lists], names=["id", "size", "print", "bands", "planes"])
 
 
-def _could_reach(a: str, b: str, threshold: float) -> Column:
+def _could_reach(a: str, b: str, threshold: float, slack: float = ESTIMATE_SLACK) -> Column:
     """Whether sizes and signatures allow the threshold; its cost is a few bit operations."""
     mean = REGISTERS * (1 - threshold) * (1 - 0.5 ** PLANES)
-    allowed = mean + ESTIMATE_SLACK * (mean * threshold) ** 0.5
+    allowed = mean + slack * (mean * threshold) ** 0.5
     differing = [F.bit_count(reduce(Column.bitwiseOR, [F.col(f"{a}.planes")[2 * p + half].bitwiseXOR(F.col(f"{b}.planes")[2 * p + half])
                                                        for p in range(PLANES)])) for half in (0, 1)]
     sizes = F.least(f"{a}.size", f"{b}.size") >= threshold * F.greatest(f"{a}.size", f"{b}.size")
@@ -152,20 +158,43 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _confirmed(tried, texts, percent).checkpoint()
     groups = connected_components(links)
 
-    # What no leader has compared: pairs across the components that a bucket still holds.
-    labelled = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-             .where("low <> high and n > 2").select("bucket"))
-    open_members = labelled.join(mixed, "bucket", "left_semi").join(sketch, "id").checkpoint()
-    across = (open_members.alias("a").join(open_members.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
-                                           & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") < F.col("b.id"))
-                                           & _could_reach("a", "b", percent / 100))
+    # Buckets that still hold several components: members meet further leaders, drawn in
+    # proportion to their links, while that joins components and the pairs left are many.
+    documents = single.count()
+    joined = True
+    for turn in count(1):
+        labelled = (members.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                    .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+        sizes = (labelled.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+                 .agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
+                 .where("components > 1 and n > 2"))
+        open_members = labelled.join(sizes, "bucket").checkpoint()
+        left = open_members.agg(F.sum((F.col("n") * F.col("n") - F.col("inside")) / (2 * F.col("n")))).first()[0] or 0
+        if not joined or left <= PAIRS_PER_DOCUMENT * documents:
+            break
+        degrees = links.select(F.explode(F.array("left", "right")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+        draw = -F.log((F.pmod(F.xxhash64("id", "bucket", F.lit(turn)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1))
+        leaders = (open_members.join(degrees, "id").groupBy("bucket")
+                   .agg(F.min_by(F.struct("id", "component"), draw / F.col("links")).alias("leader")))
+        pairs = (open_members.join(leaders, "bucket").where("component <> leader.component")
+                 .select(F.least("id", "leader.id").alias("left"), F.greatest("id", "leader.id").alias("right")).distinct()
+                 .join(tried, ["left", "right"], "left_anti"))
+        pairs = possible(pairs).checkpoint()
+        found = _confirmed(pairs, texts, percent).checkpoint()
+        joined = not found.isEmpty()
+        tried, links = tried.union(pairs), links.union(found)
+        if joined:
+            groups = connected_components(links)
+
+    # The rest: all pairs across the components of a bucket that no leader has covered.
+    rest = open_members.select("bucket", "id", "component").join(sketch, "id")
+    across = (rest.alias("a").join(rest.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
+                                   & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") < F.col("b.id"))
+                                   & _could_reach("a", "b", percent / 100, LAST_SLACK))
               .select(F.col("a.id").alias("left"), F.col("b.id").alias("right")).distinct()
               .join(tried, ["left", "right"], "left_anti").checkpoint())
     if not across.isEmpty():
-        links = links.union(_confirmed(across, texts, percent))
-        groups = connected_components(links)
+        groups = connected_components(links.union(_confirmed(across, texts, percent)))
 
     firsts = copies.withColumnRenamed("first", "single")
     return (signed.select("id", "size").join(firsts, "id", "left")
