@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job, e.g. run_date=2020-05-12 or as_of=2020-07-01")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -58,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from ledgerlake.session import local_session
         spark = local_session()
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **dict(s.split("=", 1) for s in args.set))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -18,12 +18,11 @@ def pivot_mean(df: DataFrame, index: Sequence[str], column: str, value: str,
     """Mean of ``value`` per index and pivot cell; repeated cells are averaged.
 
     ``values`` maps each pivot value to its output column name.  Cells without
-    rows are NULL; rows whose pivot value is not listed are ignored.
+    rows are NULL; an index whose rows have no listed value keeps a row of NULLs.
     """
     aggs = [F.avg(F.when(F.col(column) == v, F.col(value))).alias(name)
             for v, name in values.items()]
-    return (df.filter(F.col(column).isin(*values.keys()))
-            .groupBy(*index).agg(*aggs))
+    return df.groupBy(*index).agg(*aggs)
 
 
 def pivot_unique(df: DataFrame, index: Sequence[str], column: str, value: str,

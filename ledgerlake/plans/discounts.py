@@ -24,6 +24,8 @@ no longer skews the joins.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,7 @@ REPORT_SCHEMA = f"account string, event_promotion {MONEY}, close_out_discount {M
 # The period of the stored monthly report, both ends included.
 REPORT_START = "2020-06-01 00:00:00"
 REPORT_END = "2020-07-01 00:00:00"
+DAILY_RUN_DATE = "2020-05-12"
 REPORT_DAY = "2020-06-01"
 # Moment whose knowledge of the headers the restatement audit compares with today's.
 RESTATEMENT_MOMENT = "2020-07-01 00:00:00"
@@ -335,14 +338,21 @@ def run_invoice_status_frequencies(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_discount_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        day: str = REPORT_DAY) -> DataFrame:
-    """Compute the period report, store it under ``report_date=day`` and return the stored rows."""
-    report = sum_totals(totals_from(Tables(spark, tables_dir), None, REPORT_START, REPORT_END), ["account"])
+                        day: str = REPORT_DAY, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+    """Compute the report of ``start`` to ``end`` (both included), store it under ``report_date=day`` and return it."""
+    report = sum_totals(totals_from(Tables(spark, tables_dir), None, start, end), ["account"])
     root = out_dir or new_output_dir(spark, "discount_report")
     write_report(report, root, day)
     return read_report(spark, root, day, REPORT_SCHEMA)
 
 
+def run_daily_discount_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              run_date: str = DAILY_RUN_DATE) -> DataFrame:
+    """The report of the day before ``run_date``, midnight to midnight, stored under that day."""
+    day = (date.fromisoformat(run_date) - timedelta(days=1)).isoformat()
+    return run_discount_report(spark, tables_dir, out_dir, day, f"{day} 00:00:00", f"{run_date} 00:00:00")
+
+
 def run_discount_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily reports for every day of the data, each stored as its own dated report.
 
@@ -356,9 +366,13 @@ def run_discount_history(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def run_stored_report_lookup(spark: SparkSession, tables_dir: str, day: str = "2020-06-15",
                              out_dir: str | None = None) -> DataFrame:
-    """Store the daily reports, then find and read back one business date's report."""
+    """Find one business date's stored report and read it back.
+
+    Without ``out_dir``, the folder of stored reports, the daily reports are made first.
+    """
     root = out_dir or new_output_dir(spark, "discount_history")
-    run_discount_history(spark, tables_dir, root)
+    if out_dir is None:
+        run_discount_history(spark, tables_dir, root)
     return read_report(spark, root, day, REPORT_SCHEMA)
 
 

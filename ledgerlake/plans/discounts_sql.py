@@ -142,3 +142,4 @@ WHERE a.event_promotion IS DISTINCT FROM b.event_promotion
    OR a.close_out_discount IS DISTINCT FROM b.close_out_discount
 """)
 
+DAILY_DISCOUNT_REPORT_SQL = DISCOUNT_REPORT_SQL.replace("2020-06-01", "2020-05-11").replace("2020-07-01", "2020-05-12")

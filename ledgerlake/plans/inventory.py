@@ -199,7 +199,8 @@ def slow_moving_stock(summary: DataFrame, last: DataFrame, as_of: str = AS_OF,
                       min_days: int = SLOW_MOVER_DAYS) -> DataFrame:
     """Items holding stock in the main warehouses that have not shipped for ``min_days``.
 
-    An item that never shipped before ``as_of`` counts as slow (``days_since``
+    ``last`` has each item's latest shipment from any location.  An item that never
+    shipped before ``as_of`` counts as slow (``days_since``
     NULL).  ``value`` is the tied-up stock value, units times unit cost.
     """
     days = F.datediff(F.lit(as_of).cast("date"), F.col("last_date"))
@@ -279,8 +280,9 @@ def run_inventory_aging(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return snapshot
 
 
-def run_slow_moving_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_slow_moving_stock(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Stocked items without a shipment for 90 days before the cut-off."""
     t = Tables(spark, tables_dir)
-    return slow_moving_stock(_summary(t), _last(t))
+    shipped = shipment_days(t.erp_transactions, t.erp_lines, t.erp_items, t.erp_lists, as_of)
+    return slow_moving_stock(_summary(t), shipped.groupBy("item_id").agg(F.max("day").alias("last_date")), as_of)
 

@@ -122,7 +122,7 @@ FROM summary s FULL OUTER JOIN last f ON s.item_id = f.item_id
 SLOW_MOVING_STOCK_SQL = _POSITIONS + _SHIPMENTS + """
 SELECT s.item_id, s.item_name, s.status, s.inventory, s.cost, s.inventory * s.cost AS value,
        f.last_date, CAST(DATE '2020-07-01' - f.last_date AS INTEGER) AS days_since
-FROM summary s LEFT JOIN last f ON f.item_id = s.item_id
+FROM summary s LEFT JOIN (SELECT item_id, max(day) AS last_date FROM ship GROUP BY item_id) f ON f.item_id = s.item_id
 WHERE s.inventory > 0 AND (f.last_date IS NULL OR DATE '2020-07-01' - f.last_date >= 90)
 """
 

@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans import erp
-from ledgerlake.session import new_output_dir
+from ledgerlake.session import computed_once, new_output_dir
 from ledgerlake.sinks.csv import write_csv
 from ledgerlake.sources.tables import Tables
 
@@ -208,9 +208,9 @@ def expanded_kit_lines(lines_df: DataFrame, bom: DataFrame) -> DataFrame:
 def component_demand(transactions: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
     """Per month and member item: units sold loose and units sold inside kit lines.
 
-    Loose units are outbound sales-order lines of the item itself; kit units
-    are kit lines times the member's quantity in the kit.  Both sides are
-    aggregated per (month, item) before they meet in one full outer join.
+    Only members of active kits are listed.  Loose units are outbound sales-order
+    lines of the item itself; kit units are kit lines times the member's quantity in
+    the kit.  Lines are summed per month and item once, for both.
     """
     headers = (erp.current_headers(transactions, ["transaction_type", "trandate"])
                .filter(F.col("transaction_type") == "Sales Order")
@@ -218,12 +218,12 @@ def component_demand(transactions: DataFrame, lines: DataFrame, items: DataFrame
     out = lines.filter(F.col("item_count") < 0).select(
         *erp.LINE_KEYS, "item_id", (-F.col("item_count")).alias("quantity"))
     sold = erp.header_lines(headers, out)
-    inventory = items.filter(F.col("type_name") == INVENTORY_TYPE).select("item_id")
-    loose = (sold.join(inventory, "item_id", "left_semi")
-             .groupBy("month", "item_id").agg(F.sum("quantity").alias("loose_units")))
+    totals = computed_once(sold.groupBy("month", "item_id").agg(F.sum("quantity").alias("quantity")))
     entries = kit_bom(items).filter(F.col("member").isNotNull()).select(
         F.col("kit_id").alias("item_id"), "member_id", "num")
-    in_kits = (sold.join(entries, "item_id")
+    members = entries.select(F.col("member_id").alias("item_id"))
+    loose = totals.join(members, "item_id", "left_semi").withColumnRenamed("quantity", "loose_units")
+    in_kits = (totals.join(entries, "item_id")
                .groupBy("month", F.col("member_id").alias("item_id"))
                .agg(F.sum(F.col("quantity") * F.col("num")).alias("kit_units")))
     names = items.select("item_id", F.col("name").alias("item_name"))
@@ -234,6 +234,35 @@ def component_demand(transactions: DataFrame, lines: DataFrame, items: DataFrame
                     F.coalesce("kit_units", F.lit(0.0)).alias("kit_units")))
 
 
+def buildable_kits(items: DataFrame, stock: DataFrame, lists: DataFrame) -> DataFrame:
+    """Whole kits that each location's loose stock can make, and the member that runs out first.
+
+    Stock is the mean of an item's positive counts at the location.  Kits with an entry
+    that is unknown or has no positive quantity can't be built and are left out, as are
+    locations in transit.  Kits that share a member each count all of it.
+    """
+    entries = kit_bom(items)
+    unusable = entries.filter(F.col("member").isNull() | F.coalesce(F.col("num") <= 0, F.lit(True))).select("kit_id")
+    needs = (entries.join(unusable, "kit_id", "left_anti").groupBy("kit_id", "kit", "member_id").agg(F.sum("num").alias("need")))
+    size = needs.groupBy("kit_id").agg(F.count("*").alias("members"))
+    places = erp.locations(lists).filter(~F.col("location").contains("In Transit"))
+    held = (stock.filter(F.col("available_count") > 0).groupBy("item_id", "location_id").agg(F.avg("available_count").alias("held"))
+            .join(places, "location_id").withColumnRenamed("item_id", "member_id"))
+    possible = needs.join(held, "member_id").withColumn("kits", F.floor(F.col("held") / F.col("need")))
+    found = possible.groupBy("kit_id", "kit", "location_id", "location").agg(
+        F.count("*").alias("present"), F.min(F.struct("kits", "member_id")).alias("least"))
+    # A missing member makes no kit; the lowest such id limits, unless a lower one has too little stock.
+    pairs = found.join(size, "kit_id")
+    short = pairs.filter("present < members").select("kit_id", "location_id")
+    missing = (short.join(needs.select("kit_id", "member_id"), "kit_id")
+               .join(held.select("member_id", "location_id"), ["member_id", "location_id"], "left_anti")
+               .groupBy("kit_id", "location_id").agg(F.min("member_id").alias("missing")))
+    none = F.struct(F.lit(0).cast("bigint").alias("kits"), F.col("missing").alias("member_id"))
+    return (pairs.join(missing, ["kit_id", "location_id"], "left")
+            .withColumn("least", F.when(F.col("missing").isNull(), F.col("least")).otherwise(F.least("least", none)))
+            .select("kit_id", "location_id", "kit", "location", "least.kits", F.col("least.member_id").alias("limiting_member")))
+
+
 def shipped_lines(transactions: DataFrame, lines: DataFrame, items: DataFrame, lists: DataFrame,
                   start: str = SHIP_START, end: str = SHIP_END) -> DataFrame:
     """Shipped fulfilment lines of active, current items in ``(start, end)``; units positive."""
@@ -299,8 +328,8 @@ def run_kit_detection(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Score order and kit pairs, export them as CSV, and set aside lines in no kit."""
     t = Tables(spark, tables_dir)
     bom = kit_bom(t.erp_items)
-    classes = _classes(t)
-    scored = kit_detection(classes, bom)
+    classes = computed_once(_classes(t))
+    scored = computed_once(kit_detection(classes, bom))
     root = out_dir or new_output_dir(spark, "kit_detection")
     write_csv(scored, f"{root}/scores")
     write_csv(unmatched_component_lines(classes, bom), f"{root}/unmatched")
@@ -378,3 +407,8 @@ def run_kit_component_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return component_demand(t.erp_transactions, t.erp_lines, t.erp_items)
 
+
+def run_buildable_kits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole kits that the loose stock of each location can make."""
+    t = Tables(spark, tables_dir)
+    return buildable_kits(t.erp_items, t.erp_item_stock, t.erp_lists)

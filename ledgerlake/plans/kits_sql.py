@@ -179,7 +179,7 @@ KIT_COMPONENT_DEMAND_SQL = _BOM + """
   WHERE h.transaction_type = 'Sales Order' AND l.item_count < 0
 ), loose AS (
   SELECT month, item_id, sum(quantity) AS loose_units FROM sold
-  WHERE item_id IN (SELECT item_id FROM erp_items WHERE type_name = 'Inventory Item')
+  WHERE item_id IN (SELECT member_id FROM bom WHERE member IS NOT NULL)
   GROUP BY month, item_id
 ), in_kits AS (
   SELECT s.month, b.member_id AS item_id, sum(s.quantity * b.num) AS kit_units
@@ -192,3 +192,27 @@ FROM loose a FULL OUTER JOIN in_kits k ON a.month = k.month AND a.item_id = k.it
 LEFT JOIN erp_items i ON i.item_id = coalesce(a.item_id, k.item_id)
 """
 
+BUILDABLE_KITS_SQL = """
+WITH entries AS (
+  SELECT item_id AS kit_id, name AS kit, unnest(members) AS m FROM erp_items
+  WHERE type_name = 'Kit/Package' AND isinactive = 'No'
+), bad AS (
+  SELECT kit_id FROM entries WHERE m.quantity IS NULL OR m.quantity <= 0
+    OR m.member_id IS NULL OR m.member_id NOT IN (SELECT item_id FROM erp_items)
+), needs AS (
+  SELECT kit_id, kit, m.member_id AS member_id, sum(m.quantity) AS need FROM entries
+  WHERE kit_id NOT IN (SELECT kit_id FROM bad) GROUP BY ALL
+), places AS (
+  SELECT list_id AS location_id, list_item_name AS location FROM erp_lists
+  WHERE list_type = 'location' AND list_item_name NOT LIKE '%In Transit%'
+), held AS (
+  SELECT item_id, location_id, avg(available_count) AS held FROM erp_item_stock WHERE available_count > 0 GROUP BY ALL
+), made AS (
+  SELECT n.kit_id, p.location_id, n.kit, p.location, n.member_id,
+         CAST(floor(coalesce(h.held, 0) / n.need) AS BIGINT) AS kits, h.held
+  FROM needs n CROSS JOIN places p LEFT JOIN held h ON h.item_id = n.member_id AND h.location_id = p.location_id
+)
+SELECT kit_id, location_id, kit, location, min(kits) AS kits,
+       (min({'kits': kits, 'member_id': member_id})).member_id AS limiting_member
+FROM made GROUP BY kit_id, location_id, kit, location HAVING count(held) > 0
+"""

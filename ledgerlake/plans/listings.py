@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.html import records_column
-from ledgerlake.session import new_output_dir
+from ledgerlake.session import computed_once, new_output_dir
 from ledgerlake.sinks.csv import write_csv_encoded
 from ledgerlake.sources.tables import Tables
 
@@ -112,7 +112,7 @@ def nav_links(pages: DataFrame) -> DataFrame:
 
 def run_forum_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract the listings and export them as Big5 CSV (characters Big5 lacks become '?')."""
-    listings = forum_listings(Tables(spark, tables_dir).forum_pages)
+    listings = computed_once(forum_listings(Tables(spark, tables_dir).forum_pages))
     write_csv_encoded(listings, out_dir or new_output_dir(spark, "forum_listings"), EXPORT_ENCODING)
     return listings
 

@@ -2,32 +2,32 @@
 views, reference checks and column profiles.
 
 - ``transactions_as_of``      headers as they stood at a past moment.
-- ``upsert_transactions``     merge header extracts into a current-state table;
-                              a row never replaces a newer version.
-- ``upsert_lines``            merge line extracts into a table keyed by
+- ``upsert``                merge extracts into a current-state table; a header
+                              never replaces a newer version, lines are keyed by
                               (transaction_id, transaction_line_id).
 - ``validate_lines``          first failed reference check of each line; clean
                               and quarantined lines stored apart.
 - ``distinct_counts_approx``  approximate distinct values per column.
 
-Current-state tables are ``SnapshotTable``s: each batch commits one immutable
-snapshot named by its batch id, which is also the restart point.
+Current-state tables are ``ChangeTable``s: batches are stored as they come and merged on
+read, so neither their order nor a repeat matters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.rows import latest_per_key
 from ledgerlake.plans import erp
 from ledgerlake.session import new_output_dir
-from ledgerlake.sinks.snapshots import SnapshotTable
+from ledgerlake.sinks.snapshots import ChangeTable
 from ledgerlake.sources.tables import SCHEMAS, Tables
 
 TRANSACTION_KEY = ["transaction_id"]
+SHIPPING_ACCOUNT_ID = 123
 AS_OF_MOMENT = "2020-07-01 00:00:00"
 # Reasons a line fails validation, in the order they are checked.
 LINE_CHECKS = ("no_header", "unknown_item", "unknown_location", "null_count")
@@ -49,41 +49,48 @@ def merge_lines(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(erp.LINE_KEYS)
 
 
-def upsert_transactions(target: SnapshotTable, batches: Iterable[tuple[int, DataFrame]]) -> SnapshotTable:
-    """Apply header batches in id order; batches already committed are skipped."""
-    for batch_id, batch in batches:
-        target.apply(batch_id, batch, merge_transactions)
-    return target
+def transaction_table(spark: SparkSession, root: str) -> ChangeTable:
+    """Current-state table of transaction headers."""
+    return ChangeTable(spark, root, SCHEMAS["erp_transactions"], merge_transactions)
+
+
+def line_table(spark: SparkSession, root: str) -> ChangeTable:
+    """Current table of transaction lines."""
+    return ChangeTable(spark, root, SCHEMAS["erp_lines"], merge_lines)
 
 
-def upsert_lines(target: SnapshotTable, batches: Iterable[tuple[int, DataFrame]]) -> SnapshotTable:
-    for batch_id, batch in batches:
-        target.apply(batch_id, batch, merge_lines)
+def upsert(target: ChangeTable, batches: Iterable[tuple[str, DataFrame]]) -> ChangeTable:
+    """Apply named batches; those already stored are skipped."""
+    for name, batch in batches:
+        target.apply(name, batch)
     return target
 
 
-def period_batches(extract: DataFrame, column: str = "last_modified",
-                   period: str = "quarter") -> list[tuple[int, DataFrame]]:
-    """Split an extract into consecutive batches by calendar period of ``column``, in order.
+def extract_name(extract: DataFrame) -> tuple[Column, Column]:
+    """Aggregates that tell the content of an extract: its row count and a sum of row hashes."""
+    return F.count("*").alias("rows"), F.sum(F.pmod(F.xxhash64(*extract.columns), F.lit(1 << 31))).alias("sum")
 
-    Batch ids are ``yyyymm`` of the period's first month, so they increase with
-    time.  One small aggregate lists the periods; each batch is a filter.
+
+def period_batches(extract: DataFrame, column: str = "last_modified", period: str = "quarter") -> list[tuple[str, DataFrame]]:
+    """Split an extract into batches by calendar period of ``column``, oldest first.
+
+    A batch is named by its period and content, so a later extract that adds rows to a
+    period is a new batch.  Rows without a date are a batch too.  One aggregate lists the
+    periods; each batch is a filter.
     """
-    start = F.date_trunc(period, F.col(column))
-    batch_id = F.date_format(start, "yyyyMM").cast("int")
-    ids = [r[0] for r in extract.select(batch_id.alias("b")).distinct().orderBy("b").collect()
-           if r[0] is not None]
-    return [(b, extract.filter(batch_id == b)) for b in ids]
+    start = F.date_format(F.date_trunc(period, F.col(column)), "yyyyMM")
+    found = extract.groupBy(start.alias("period")).agg(*extract_name(extract)).orderBy("period").collect()
+    return [(f"{r['period'] or 'undated'}-{r['rows']}-{r['sum']}", extract.filter(start.eqNullSafe(r["period"]))) for r in found]
 
 
 def validate_lines(lines: DataFrame, transactions: DataFrame, items: DataFrame,
                    lists: DataFrame) -> DataFrame:
     """Distinct lines with ``reason`` = the first failed check, or NULL when all pass."""
-    distinct = lines.dropDuplicates(erp.LINE_KEYS)
     headers = transactions.select("transaction_id").distinct().withColumn("__h", F.lit(True))
     known_items = items.select("item_id").distinct().withColumn("__i", F.lit(True))
     places = erp.locations(lists).select("location_id").withColumn("__l", F.lit(True))
-    checked = (distinct.join(headers, "transaction_id", "left")
+    # Repeats go after the header join, whose partitioning serves both.
+    checked = (lines.join(headers, "transaction_id", "left").dropDuplicates(erp.LINE_KEYS)
                .join(known_items, "item_id", "left")
                .join(places, "location_id", "left"))
     reason = (F.when(F.col("__h").isNull(), "no_header")
@@ -93,6 +100,30 @@ def validate_lines(lines: DataFrame, transactions: DataFrame, items: DataFrame,
     return checked.select(*lines.columns, reason.alias("reason"))
 
 
+def order_reconciliation(transactions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units ordered, shipped and invoiced per sales order and item.
+
+    Shipments and invoices count for the order they were created from; those without one
+    are left out.  A side without lines is 0.  An order id without a sales order keeps its
+    rows, with a null number and status.
+    """
+    headers = erp.current_headers(transactions, ["tranid", "transaction_type", "status", "created_from"])
+    out = lines.filter(F.col("item_count") < 0).select(*erp.LINE_KEYS, "item_id", "account_id", (-F.col("item_count")).alias("units"))
+    kind, status = F.col("transaction_type"), F.col("status")
+    side = (F.when(kind == "Sales Order", "ordered")
+            .when((kind == "Item Fulfillment") & (status == "Shipped") & (F.col("account_id") == SHIPPING_ACCOUNT_ID), "shipped")
+            .when((kind == "Invoice") & status.isin("Open", "Paid In Full"), "invoiced"))
+    order = F.when(kind == "Sales Order", F.col("transaction_id")).otherwise(F.col("created_from"))
+    units = erp.header_lines(headers, out).select(order.alias("order_id"), "item_id", side.alias("side"), "units").filter(
+        F.col("side").isNotNull() & F.col("order_id").isNotNull())
+    sums = units.groupBy("order_id", "item_id").agg(
+        *[F.coalesce(F.sum(F.when(F.col("side") == s, F.col("units"))), F.lit(0.0)).alias(s) for s in ("ordered", "shipped", "invoiced")])
+    orders = headers.filter(kind == "Sales Order").select(
+        F.col("transaction_id").alias("order_id"), F.col("tranid").alias("so_number"), status.alias("order_status"))
+    return (sums.join(orders, "order_id", "left")
+            .select("order_id", "item_id", "so_number", "order_status", "ordered", "shipped", "invoiced"))
+
+
 def store_validated(checked: DataFrame, clean_dir: str, quarantine_dir: str) -> DataFrame:
     """Write passing lines to the clean table and failing ones, with reason, to quarantine."""
     checked = checked.checkpoint()
@@ -131,18 +162,16 @@ def run_transactions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_erp_transactions_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Replay the stored header extract as quarterly batches into a current-state table."""
-    target = SnapshotTable(spark, target_dir or new_output_dir(spark, "erp_transactions_current"),
-                           SCHEMAS["erp_transactions"])
-    upsert_transactions(target, period_batches(Tables(spark, tables_dir).erp_transactions))
-    return target.read()
+    target = transaction_table(spark, target_dir or new_output_dir(spark, "erp_transactions_current"))
+    return upsert(target, period_batches(Tables(spark, tables_dir).erp_transactions)).read()
 
 
 def run_erp_lines_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge the line extract into a current table keyed by transaction and line."""
-    target = SnapshotTable(spark, target_dir or new_output_dir(spark, "erp_lines_current"),
-                           SCHEMAS["erp_lines"])
-    upsert_lines(target, [(1, Tables(spark, tables_dir).erp_lines)])
-    return target.read()
+    target = line_table(spark, target_dir or new_output_dir(spark, "erp_lines_current"))
+    extract = Tables(spark, tables_dir).erp_lines
+    content = extract.agg(*extract_name(extract)).first()
+    return upsert(target, [(f"extract-{content['rows']}-{content['sum']}", extract)]).read()
 
 
 def run_erp_lines_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,3 +186,9 @@ def run_erp_lines_validation(spark: SparkSession, tables_dir: str, out_dir: str
 def run_erp_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct values per column of the transaction lines."""
     return distinct_counts_approx(Tables(spark, tables_dir).erp_lines)
+
+
+def run_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units ordered, shipped and invoiced per sales order and item."""
+    t = Tables(spark, tables_dir)
+    return order_reconciliation(t.erp_transactions, t.erp_lines)

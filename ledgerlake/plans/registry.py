@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.ids import canonical_tax_id_of, temporary_registration
 from ledgerlake.operators.rows import exclude_matching
-from ledgerlake.session import new_output_dir
+from ledgerlake.session import computed_once, new_output_dir
 from ledgerlake.sinks.csv import write_csv_with_bom
 from ledgerlake.sources.tables import Tables
 
@@ -186,7 +186,7 @@ def run_temporary_factories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def penalised_temporary_factories_export(penalties: DataFrame, factories: DataFrame,
                                          out_dir: str) -> DataFrame:
-    result = penalised_temporary_factories(penalties, factories)
+    result = computed_once(penalised_temporary_factories(penalties, factories))
     write_csv_with_bom(result, out_dir)
     return result
 
@@ -203,7 +203,7 @@ def run_penalised_without_temporary_factory(spark: SparkSession, tables_dir: str
                                             out_dir: str | None = None) -> DataFrame:
     """Tax-registered, penalised firms without a named temporary factory; CSV with BOM."""
     t = Tables(spark, tables_dir)
-    result = penalised_without_factory(t.tax_registry, t.penalties, t.factory_registry, "temporary")
+    result = computed_once(penalised_without_factory(t.tax_registry, t.penalties, t.factory_registry, "temporary"))
     write_csv_with_bom(result, out_dir or new_output_dir(spark, "penalised_without_temporary_factory"))
     return result
 
@@ -218,7 +218,7 @@ def run_taxed_temporary_factories(spark: SparkSession, tables_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
     """Tax-registered, penalised firms running a named temporary factory; CSV with BOM."""
     t = Tables(spark, tables_dir)
-    result = taxed_temporary_factories(t.tax_registry, t.penalties, t.factory_registry)
+    result = computed_once(taxed_temporary_factories(t.tax_registry, t.penalties, t.factory_registry))
     write_csv_with_bom(result, out_dir or new_output_dir(spark, "taxed_temporary_factories"))
     return result
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the pipelines are designed around: adaptive execution re-plans joins
 # and coalesces partitions at runtime, and splits skewed join partitions (one
@@ -69,6 +69,12 @@ def scratch_dir(spark: SparkSession) -> str:
     return current.get() if current.isDefined() else local
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The frame's rows stored in the shared scratch folder, for results that are read more than once."""
+    scratch_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the scratch folder for one run of a job."""
     return os.path.join(scratch_dir(spark).rstrip("/"), "runs",

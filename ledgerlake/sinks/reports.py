@@ -17,14 +17,25 @@ DATE_COLUMN = "report_date"
 
 
 def write_reports(df: DataFrame, root: str, date_column: str = DATE_COLUMN) -> str:
-    """Store each date's rows of ``df`` as its own report; other dates stay untouched."""
-    (csv_writer(df.repartition(date_column), mode="overwrite")
+    """Store each date's rows of ``df`` as its own report; other dates stay untouched.
+
+    Rows are gathered by date, but a large date is written by several tasks.
+    """
+    (csv_writer(df.hint("rebalance", date_column), mode="overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_column)
      .csv(root))
     return root
 
 
+def clear_reports(stored: DataFrame, days: DataFrame, root: str, date_column: str = DATE_COLUMN) -> None:
+    """Replace the stored reports of ``days`` by empty ones; days without a report stay so."""
+    outdated = stored.select(date_column).join(days, date_column, "left_semi").distinct().collect()
+    for row in outdated:
+        empty = stored.drop(date_column).limit(0).coalesce(1)
+        csv_writer(empty, mode="overwrite").csv(f"{root}/{date_column}={row[0]}")
+
+
 def write_report(df: DataFrame, root: str, day: str, date_column: str = DATE_COLUMN) -> str:
     """Store ``df`` as the report of one business date (``YYYY-MM-DD``)."""
     return write_reports(df.withColumn(date_column, F.lit(day).cast("date")), root, date_column)

@@ -1,104 +1,110 @@
-"""Keyed current-state tables stored as numbered, immutable Parquet snapshots.
+"""Keyed current-state tables kept as changes, merged on read.
 
-Each applied batch produces a new snapshot folder ``v=<batch id>.<attempt>``
-holding the whole merged state; the folder counts only once its ``_SUCCESS``
-marker exists, so a job stopped mid-write leaves the previous state intact (the
-unfinished attempt is ignored, never overwritten).  The
-greatest committed batch id doubles as the progress record: a restarted job
-skips every batch up to it and applies the rest, so no batch is skipped or
-applied twice.  Reading the state reads one snapshot (no merge on read).
+Every batch is stored as it came, in an immutable folder of its own, so its cost follows
+the batch and not the table.  Reading merges the changes; from time to time the merged
+state is stored as a new base, and later reads start there.
 
-Old snapshots are kept; removing them is left to the table's retention policy.
+A folder counts only once its ``_SUCCESS`` marker exists: a job stopped while writing leaves
+the table as it was.  Batches have names.  A batch whose name is stored already is skipped,
+which makes restarts cheap; the merge must not depend on the order of batches.
+
+Old folders are kept; removing them is left to the table's retention policy.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-VERSION_PREFIX = "v="
+COMPACT_AFTER = 16
+_FOLDER = re.compile(r"(change|base)=(\d+)\.([\w-]+)\.[0-9a-f]{8}")
+
 
+class ChangeTable:
+    """A table of ``schema`` under ``root``; ``merge`` turns all stored rows into the state."""
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.merge = merge
 
-    # -- storage -------------------------------------------------------------
-
-    def _fs(self):
+    def _stored(self) -> list[tuple[int, str, str, str]]:
+        """Complete folders as (number, kind, batch name, path), in order."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def committed(self) -> dict[int, str]:
-        """Committed snapshots: batch id -> folder (the first committed attempt of each id)."""
-        fs, root = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
-            return {}
-        jvm = self.spark.sparkContext._jvm
-        found: dict[int, str] = {}
-        for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    version = int(name[len(VERSION_PREFIX):].split(".")[0])
-                    found.setdefault(version, status.getPath().toString())
-        return found
-
-    def committed_versions(self) -> list[int]:
-        return sorted(self.committed())
-
-    def last_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
-
-    def read(self) -> DataFrame:
-        """The current state (empty with the declared schema before the first batch)."""
-        committed = self.committed()
-        if not committed:
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            match = _FOLDER.fullmatch(status.getPath().getName())
+            if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append((int(match[2]), match[1], match[3], status.getPath().toString()))
+        return sorted(found)
+
+    def batches(self) -> list[str]:
+        """Names of the applied batches, oldest first."""
+        return [name for _, kind, name, _ in self._stored() if kind == "change"]
+
+    def _rows(self) -> DataFrame:
+        stored = self._stored()
+        base = max(((n, path) for n, kind, _, path in stored if kind == "base"), default=(0, None))
+        paths = [path for n, kind, _, path in stored if kind == "change" and n > base[0]]
+        if base[1]:
+            paths.append(base[1])
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(committed[max(committed)])
-
-    # -- updates -------------------------------------------------------------
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def apply(self, batch_id: int, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge one batch into the state as snapshot ``batch_id``.
+    def read(self) -> DataFrame:
+        """The current state; empty before the first batch."""
+        return self.merge(self._rows()).select(*self.schema.names)
 
-        ``merge`` receives the union of the current state and the batch and
-        returns the new state.  Batch ids must increase; a batch at or below
-        the last committed id was already applied and is skipped (returns False).
-        """
-        last = self.last_version()
-        if last is not None and batch_id <= last:
+    def apply(self, name: str, batch: DataFrame) -> bool:
+        """Store a batch; returns False if one of this name is stored already."""
+        stored = self._stored()
+        if any(kind == "change" and known == name for _, kind, known, _ in stored):
             return False
-        cols = [c.name for c in self.schema.fields]
-        merged = merge(self.read().unionByName(batch.select(*cols)))
-        attempt = f"{self.root}/{VERSION_PREFIX}{batch_id:015d}.{uuid.uuid4().hex[:8]}"
-        merged.select(*cols).write.mode("errorifexists").parquet(attempt)
+        number = max((n for n, *_ in stored), default=0) + 1
+        batch.select(*self.schema.names).write.parquet(self._folder("change", number, name))
+        base = max((n for n, kind, *_ in stored if kind == "base"), default=0)
+        if sum(kind == "change" and n > base for n, kind, *_ in stored) + 1 >= COMPACT_AFTER:
+            self.read().write.parquet(self._folder("base", number, "merged"))
         return True
 
-    def replace(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> bool:
-        """Replace every row whose key is in ``keys`` by ``rows`` (keys absent from ``rows`` vanish).
+    def _folder(self, kind: str, number: int, name: str) -> str:
+        return f"{self.root}/{kind}={number:012d}.{name}.{uuid.uuid4().hex[:8]}"
 
-        ``keys`` holds the key columns only; the new state is the current one
-        minus those keys (a left-anti join) plus ``rows``.
-        """
-        last = self.last_version()
-        if last is not None and batch_id <= last:
-            return False
-        cols = [c.name for c in self.schema.fields]
-        kept = self.read().join(keys.distinct(), keys.columns, "left_anti")
-        merged = kept.select(*cols).unionByName(rows.select(*cols))
-        attempt = f"{self.root}/{VERSION_PREFIX}{batch_id:015d}.{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(attempt)
-        return True
 
-    def next_version(self) -> int:
-        last = self.last_version()
-        return 1 if last is None else last + 1
+class ResultTable:
+    """Results by key, where each update replaces all rows of the keys it names."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
+        self.keys = keys
+        self.names = StructType.fromDDL(schema).names
+        self.table = ChangeTable(spark, root, f"{schema}, __update bigint, __present boolean", self._latest)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*self.keys).agg(F.max("__update").alias("__last"))
+        same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(last[k]) for k in self.keys])
+        return rows.join(last, same & (rows["__update"] == last["__last"]), "left_semi")
+
+    def updates(self) -> list[str]:
+        return self.table.batches()
+
+    def read(self) -> DataFrame:
+        return self.table.read().where("__present").select(*self.names)
+
+    def replace(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace the rows of ``keys`` by ``rows``; keys without new rows vanish."""
+        number = F.lit(len(self.updates()) + 1).cast("bigint")
+        named = keys.select(*self.keys).distinct().withColumn("__present", F.lit(False))
+        changed = rows.select(*self.names).withColumn("__present", F.lit(True)).unionByName(named, allowMissingColumns=True)
+        self.table.apply(name, changed.withColumn("__update", number))

@@ -1,28 +1,27 @@
 """Structured Streaming jobs that keep ERP-derived tables current as extracts arrive.
 
-Each source is read with ``readStream`` (Parquet files landing in a folder) and
-handled in ``foreachBatch``: the micro-batch is merged into a current-state
-``SnapshotTable`` under the micro-batch's epoch id.  A restarted query replays
-an unfinished epoch with the same id, which the table then skips, so every
-change is applied exactly once.  Derived results (daily discount reports, last
-shipment per item) are recomputed only for the keys a micro-batch touches:
-the days of changed headers (old and new versions) and of new lines, or the
-items of affected lines.
+Each source is read with ``readStream`` (Parquet files landing in a folder) and handled in
+``foreachBatch``: the micro-batch is stored as a change of a current-state table.
+
+Derived results (daily discount reports, last shipment per item) are recomputed only for
+the keys a micro-batch touches.  Its keys are stored before the state changes, and the
+result records which micro-batches it includes.  A restarted query replays an unfinished
+micro-batch and finishes whichever of these steps is missing.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans import discounts, erp, inventory, maintenance
-from ledgerlake.session import new_output_dir
-from ledgerlake.sinks.reports import write_reports
-from ledgerlake.sinks.snapshots import SnapshotTable
-from ledgerlake.sources.tables import SCHEMAS, Tables, schema_of
+from ledgerlake.session import new_output_dir, scratch_dir
+from ledgerlake.sinks.reports import clear_reports, read_reports, write_reports
+from ledgerlake.sinks.snapshots import ChangeTable, ResultTable
+from ledgerlake.sources.tables import Tables, schema_of
 
 HISTORY_SCHEMA = ("report_date date, account string, event_promotion decimal(38,2), "
                   "close_out_discount decimal(38,2)")
@@ -30,13 +29,16 @@ LAST_FULFILMENT_SCHEMA = "item_id bigint, item_name string, status string, last_
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of a stored table's Parquet files (``name.parquet`` or files under ``name/``)."""
+    """Stream of a stored table: a file or folder ``name.parquet``, or a folder ``name``."""
     reader = spark.readStream.schema(schema_of(name))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    nested = os.path.join(folder, name)
-    if os.path.isdir(nested):
-        return reader.parquet(nested)
+    jvm = spark.sparkContext._jvm
+    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(place) and fs.getFileStatus(place).isDirectory():
+            return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
@@ -51,86 +53,81 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> Streamin
 
 
 class CurrentErp:
-    """Current headers and distinct lines, each a snapshot table fed by a stream."""
+    """Current headers and distinct lines, each a change table fed by a stream."""
 
     def __init__(self, spark: SparkSession, root: str, files_per_trigger: int | None = None):
         self.spark = spark
         self.root = root
         self.files_per_trigger = files_per_trigger
-        self.headers = SnapshotTable(spark, f"{root}/headers", SCHEMAS["erp_transactions"])
-        self.lines = SnapshotTable(spark, f"{root}/lines", SCHEMAS["erp_lines"])
-
-    def header_handler(self, on_change=None):
-        def handle(batch: DataFrame, epoch_id: int) -> None:
-            before = self.headers.read()
-            if self.headers.apply(epoch_id + 1, batch, maintenance.merge_transactions) and on_change:
-                on_change("headers", batch, before)
-        return handle
-
-    def line_handler(self, on_change=None):
-        def handle(batch: DataFrame, epoch_id: int) -> None:
-            if self.lines.apply(epoch_id + 1, batch, maintenance.merge_lines) and on_change:
-                on_change("lines", batch, None)
-        return handle
-
-    def follow(self, tables_dir: str, on_change=None) -> None:
-        """Run both streams until caught up (headers first, then lines)."""
-        n = self.files_per_trigger
-        run_until_caught_up(table_stream(self.spark, tables_dir, "erp_transactions", n),
-                            self.header_handler(on_change), f"{self.root}/_checkpoints/headers")
-        run_until_caught_up(table_stream(self.spark, tables_dir, "erp_lines", n),
-                            self.line_handler(on_change), f"{self.root}/_checkpoints/lines")
+        self.headers = maintenance.transaction_table(spark, f"{root}/headers")
+        self.lines = maintenance.line_table(spark, f"{root}/lines")
+
+    def follow(self, tables_dir: str, name: str, handle: Callable[[str, DataFrame], None]) -> None:
+        """Run the stream of one table until caught up; ``handle`` gets each micro-batch and its name."""
+        run_until_caught_up(table_stream(self.spark, tables_dir, name, self.files_per_trigger),
+                            lambda batch, epoch: handle(f"{name}-{epoch}", batch), f"{self.root}/_checkpoints/{name}")
+
+    def maintain(self, tables_dir: str, result: ResultTable, key: str, key_type: str,
+                 touched: Callable[[DataFrame], DataFrame], recompute: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep ``result`` current over both streams, headers first.
+
+        ``touched`` gives the keys of transactions (ids) as the tables stand, ``recompute``
+        the result rows of keys.
+        """
+        affected = f"{self.root}/affected"
+
+        def handler(table: ChangeTable) -> Callable[[str, DataFrame], None]:
+            def handle(name: str, batch: DataFrame) -> None:
+                if name in result.updates():
+                    return
+                ids = batch.select("transaction_id").distinct()
+                # Keys as they are before and after the change; the former can't be found later.
+                before = ChangeTable(self.spark, f"{affected}/{name}", f"{key} {key_type}", DataFrame.distinct)
+                before.apply("before", touched(ids))
+                table.apply(name, batch)
+                keys = before.read().union(touched(ids)).distinct().checkpoint()
+                result.replace(name, keys, recompute(keys).checkpoint())
+            return handle
+
+        scratch_dir(self.spark)
+        self.follow(tables_dir, "erp_transactions", handler(self.headers))
+        self.follow(tables_dir, "erp_lines", handler(self.lines))
 
 
 def run_erp_transactions_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep the current-state header table up to date from the header stream."""
     current = CurrentErp(spark, root or new_output_dir(spark, "erp_stream"))
-    run_until_caught_up(table_stream(spark, tables_dir, "erp_transactions"), current.header_handler(),
-                        f"{current.root}/_checkpoints/headers")
+    current.follow(tables_dir, "erp_transactions", current.headers.apply)
     return current.headers.read()
 
 
-def _changed_header_days(batch: DataFrame, before: DataFrame) -> DataFrame:
-    """Days of changed transactions: their new versions and the versions they replace."""
-    ids = batch.select("transaction_id").distinct()
-    old = before.join(ids, "transaction_id", "left_semi").select(F.to_date("trandate").alias("report_date"))
-    new = batch.select(F.to_date("trandate").alias("report_date"))
-    return old.unionByName(new).distinct()
-
-
 def run_discount_history_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
                                 files_per_trigger: int | None = None) -> DataFrame:
     """Daily discount reports maintained from header and line streams.
 
-    After each micro-batch the affected days are recomputed from the current
-    tables with the batch rules of ``discount_history`` and their reports
-    rewritten (dynamic partition overwrite); other days are untouched.
+    After each micro-batch the affected days are recomputed from the current tables with
+    the batch rules of ``discount_history`` and their reports rewritten; a day that has no
+    rows left gets an empty report.  Other days are untouched.
     """
     root = root or new_output_dir(spark, "discount_history_stream")
     current = CurrentErp(spark, root, files_per_trigger)
     t = Tables(spark, tables_dir)
-    result = SnapshotTable(spark, f"{root}/history", HISTORY_SCHEMA)
-
-    def on_change(kind: str, batch: DataFrame, before: DataFrame | None) -> None:
-        headers = current.headers.read()
-        if kind == "headers":
-            days = _changed_header_days(batch, before)
-        else:
-            ids = batch.select("transaction_id").distinct()
-            days = (headers.join(ids, "transaction_id", "left_semi")
-                    .select(F.to_date("trandate").alias("report_date")).distinct())
-        days = days.checkpoint()
-        lines = current.lines.read()
-        invoiced = discounts.invoiced_lines(headers, lines, t.erp_lists, None, None)
+    result = ResultTable(spark, f"{root}/history", HISTORY_SCHEMA, ["report_date"])
+
+    def days_of(ids: DataFrame) -> DataFrame:
+        return current.headers.read().join(ids, "transaction_id", "left_semi").select(F.to_date("trandate").alias("report_date")).distinct()
+
+    def reports_of(days: DataFrame) -> DataFrame:
+        invoiced = discounts.invoiced_lines(current.headers.read(), current.lines.read(), t.erp_lists, None, None)
         invoiced = invoiced.join(days, F.to_date(invoiced["trandate"]) == days["report_date"], "left_semi")
         groups = discounts.classify_totals(discounts.line_totals(invoiced, F.to_date("trandate")),
                                            t.erp_entities, t.erp_items, t.erp_item_prices, t.erp_lists)
-        rows = (discounts.sum_totals(groups, ["grain", "account"])
-                .withColumnRenamed("grain", "report_date")).checkpoint()
-        result.replace(result.next_version(), days, rows)
+        rows = discounts.sum_totals(groups, ["grain", "account"]).withColumnRenamed("grain", "report_date").checkpoint()
         write_reports(rows, f"{root}/reports")
+        clear_reports(read_reports(spark, f"{root}/reports", discounts.REPORT_SCHEMA), days.join(rows, "report_date", "left_anti"), f"{root}/reports")
+        return rows
 
-    current.follow(tables_dir, on_change)
+    current.maintain(tables_dir, result, "report_date", "date", days_of, reports_of)
     return result.read()
 
 
@@ -138,25 +135,20 @@ def run_last_fulfilment_stream(spark: SparkSession, tables_dir: str, root: str |
                                as_of: str = inventory.AS_OF, files_per_trigger: int | None = None) -> DataFrame:
     """Each item's latest shipment date, maintained from header and line streams.
 
-    A micro-batch affects the items of its own lines, or of the lines of the
-    transactions whose headers it changes; only those items are recomputed.
+    A micro-batch affects the items on the lines of its transactions; only those are
+    recomputed.
     """
     root = root or new_output_dir(spark, "last_fulfilment_stream")
     current = CurrentErp(spark, root, files_per_trigger)
     t = Tables(spark, tables_dir)
-    result = SnapshotTable(spark, f"{root}/last_fulfilment", LAST_FULFILMENT_SCHEMA)
-
-    def on_change(kind: str, batch: DataFrame, before: DataFrame | None) -> None:
-        lines = current.lines.read()
-        if kind == "headers":
-            ids = batch.select("transaction_id").distinct()
-            touched = lines.join(ids, "transaction_id", "left_semi")
-        else:
-            touched = batch
-        items = touched.select("item_id").distinct().checkpoint()
-        affected_lines = lines.join(items, "item_id", "left_semi")
-        rows = inventory.last_fulfilment(current.headers.read(), affected_lines, t.erp_items, t.erp_lists, as_of)
-        result.replace(result.next_version(), items, rows.checkpoint())
-
-    current.follow(tables_dir, on_change)
+    result = ResultTable(spark, f"{root}/last_fulfilment", LAST_FULFILMENT_SCHEMA, ["item_id"])
+
+    def items_of(ids: DataFrame) -> DataFrame:
+        return current.lines.read().join(ids, "transaction_id", "left_semi").select("item_id").distinct()
+
+    def shipments_of(items: DataFrame) -> DataFrame:
+        lines = current.lines.read().join(items, "item_id", "left_semi")
+        return inventory.last_fulfilment(current.headers.read(), lines, t.erp_items, t.erp_lists, as_of)
+
+    current.maintain(tables_dir, result, "item_id", "bigint", items_of, shipments_of)
     return result.read()

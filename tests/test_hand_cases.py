@@ -216,3 +216,31 @@ def test_csv_and_page_file_readers(spark, tmp_path):
     (pages / "index1.html").write_text("<html>\n<div class='r-ent'>x</div>\n</html>")
     got = read_page_files(spark, str(pages)).collect()
     assert len(got) == 1 and got[0].url.endswith("index1.html") and got[0].html.count("\n") == 2
+
+
+def test_component_demand_lists_members_only(spark):
+    items = spark.createDataFrame(
+        [(1, "CHAIR", "Inventory Item", "No", None), (2, "LAMP", "Inventory Item", "No", None), (9, "KIT-1", "Kit/Package", "No", [(1, 4.0)])],
+        "item_id bigint, name string, type_name string, isinactive string, members array<struct<member_id: bigint, quantity: double>>")
+    headers = spark.createDataFrame([(1, "Sales Order", "2020-05-03 00:00:00", "2020-05-03 00:00:00")],
+                                    "transaction_id bigint, transaction_type string, trandate string, last_modified string")
+    headers = headers.withColumns({c: headers[c].cast("timestamp_ntz") for c in ("trandate", "last_modified")})
+    lines = spark.createDataFrame([(1, 1, 1, -2.0), (1, 2, 2, -5.0), (1, 3, 9, -3.0)],
+                                  "transaction_id bigint, transaction_line_id int, item_id bigint, item_count double")
+    rows = kits.component_demand(headers, lines, items).collect()
+    assert [(r.item_name, r.loose_units, r.kit_units) for r in rows] == [("CHAIR", 2.0, 12.0)]
+
+
+def test_reports_of_two_days_differ_and_keep_apart(spark, sf_small, tmp_path):
+    root = str(tmp_path / "reports")
+    first = discounts.run_daily_discount_report(spark, sf_small, root, "2020-05-12").collect()
+    second = discounts.run_daily_discount_report(spark, sf_small, root, "2020-06-17").collect()
+    assert sorted(first) != sorted(second)
+    assert sorted(discounts.run_stored_report_lookup(spark, sf_small, "2020-05-11", root).collect()) == sorted(first)
+
+
+def test_shipment_from_any_location_keeps_an_item_moving(spark):
+    summary = spark.createDataFrame([(1, "A", "Current", 5.0, 2.0), (2, "B", "Current", 5.0, 2.0)],
+                                    "item_id bigint, item_name string, status string, inventory double, cost double")
+    last = spark.createDataFrame([(1, "2020-06-25")], "item_id bigint, last_date string").selectExpr("item_id", "cast(last_date as date) last_date")
+    assert [r.item_id for r in inventory.slow_moving_stock(summary, last, "2020-07-01").collect()] == [2]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from comparisons import assert_same_rows
-from ledgerlake.plans import discounts_sql, inventory_sql, maintenance, maintenance_sql
-from ledgerlake.sinks.snapshots import SnapshotTable
+from ledgerlake.plans import discounts, discounts_sql, inventory_sql, maintenance, maintenance_sql
+from ledgerlake.sinks.reports import read_report
+from ledgerlake.sinks.snapshots import COMPACT_AFTER, ChangeTable, ResultTable
 from ledgerlake.sources.tables import SCHEMAS, read_table
 from ledgerlake.streaming import erp as streams
 
@@ -20,30 +22,48 @@ def _sorted(df):
 def test_upsert_same_for_any_split_and_restart(spark, sf_small, tmp_path):
     extract = read_table(spark, sf_small, "erp_transactions")
     quarterly = maintenance.period_batches(extract, period="quarter")
-    yearly = maintenance.period_batches(extract, period="year")
-    a = SnapshotTable(spark, str(tmp_path / "a"), SCHEMAS["erp_transactions"])
-    maintenance.upsert_transactions(a, quarterly[:3])
+    a = maintenance.transaction_table(spark, str(tmp_path / "a"))
+    maintenance.upsert(a, quarterly[:3])
     # a stop after three batches; the restart sees all batches and applies only the rest
-    restarted = SnapshotTable(spark, str(tmp_path / "a"), SCHEMAS["erp_transactions"])
-    assert restarted.last_version() == quarterly[2][0]
-    maintenance.upsert_transactions(restarted, quarterly)
-    b = SnapshotTable(spark, str(tmp_path / "b"), SCHEMAS["erp_transactions"])
-    maintenance.upsert_transactions(b, yearly)
+    restarted = maintenance.transaction_table(spark, str(tmp_path / "a"))
+    assert restarted.batches() == [name for name, _ in quarterly[:3]]
+    maintenance.upsert(restarted, quarterly)
+    b = maintenance.upsert(maintenance.transaction_table(spark, str(tmp_path / "b")), maintenance.period_batches(extract, period="year"))
     assert _sorted(restarted.read()) == _sorted(b.read())
     assert_same_rows(b.read(), sf_small, maintenance_sql.ERP_TRANSACTIONS_UPSERT_SQL)
 
 
+def test_later_extracts_extend_periods_already_applied(spark, sf_small, tmp_path):
+    for name in ("erp_transactions", "erp_lines"):
+        whole = read_table(spark, sf_small, name)
+        early = F.pmod(F.xxhash64("transaction_id"), F.lit(3)) > 0
+        run = maintenance.run_erp_transactions_upsert if name == "erp_transactions" else maintenance.run_erp_lines_upsert
+        for part, rows in (("first", whole.filter(early)), ("second", whole.filter(~early))):
+            rows.write.parquet(str(tmp_path / part / f"{name}.parquet"))
+            run(spark, str(tmp_path / part), str(tmp_path / name))
+        assert _sorted(run(spark, sf_small, str(tmp_path / name))) == _sorted(run(spark, sf_small, str(tmp_path / f"{name}-once")))
+
+
 def test_older_version_never_replaces_newer(spark, tmp_path):
     schema = SCHEMAS["erp_transactions"]
     new = spark.createDataFrame([(1, "INV1", 7, "Invoice", "Paid In Full", None, None, None)], schema) \
         .withColumn("last_modified", F.lit("2020-05-02 00:00:00").cast("timestamp_ntz"))
     old = new.withColumn("status", F.lit("Open")).withColumn(
         "last_modified", F.lit("2020-05-01 00:00:00").cast("timestamp_ntz"))
-    table = SnapshotTable(spark, str(tmp_path / "t"), schema)
-    maintenance.upsert_transactions(table, [(1, new), (2, old)])
+    table = maintenance.upsert(maintenance.transaction_table(spark, str(tmp_path / "t")), [("new", new), ("old", old)])
     assert [r.status for r in table.read().collect()] == ["Paid In Full"]
 
 
+def test_small_batches_store_only_their_rows_until_merged(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path / "t"), "id bigint", lambda rows: rows.distinct())
+    for i in range(COMPACT_AFTER + 2):
+        assert table.apply(f"b{i}", spark.createDataFrame([(i // 2,)], "id bigint"))
+    assert not table.apply("b0", spark.createDataFrame([(99,)], "id bigint"))
+    assert [r.id for r in table.read().orderBy("id").collect()] == list(range(COMPACT_AFTER // 2 + 1))
+    stored = [p.name for p in (tmp_path / "t").iterdir()]
+    assert sum(n.startswith("base=") for n in stored) == 1
+
+
 def _split_by_quarter(spark, sf_dir, name, column, folder):
     """The stored table rewritten as one Parquet file per quarter, oldest first."""
     df = read_table(spark, sf_dir, name)
@@ -61,8 +81,7 @@ def test_streams_over_many_micro_batches(spark, sf_small, tmp_path):
     for static in ("erp_entities", "erp_items", "erp_item_prices", "erp_lists"):
         read_table(spark, sf_small, static).write.parquet(os.path.join(folder, f"{static}.parquet"))
     history = streams.run_discount_history_stream(spark, folder, str(tmp_path / "history"), files_per_trigger=1)
-    assert len(SnapshotTable(spark, str(tmp_path / "history" / "history"), streams.HISTORY_SCHEMA)
-               .committed_versions()) > 5
+    assert len(ResultTable(spark, str(tmp_path / "history" / "history"), streams.HISTORY_SCHEMA, ["report_date"]).updates()) > 5
     assert_same_rows(history, sf_small, discounts_sql.DISCOUNT_HISTORY_SQL)
     shipped = streams.run_last_fulfilment_stream(spark, folder, str(tmp_path / "shipped"), files_per_trigger=1)
     assert_same_rows(shipped, sf_small, inventory_sql.LAST_FULFILMENT_SQL)
@@ -91,3 +110,36 @@ def test_stream_resumes_when_more_files_land(spark, sf_small, tmp_path):
     half_b.write.parquet(os.path.join(folder, "erp_lines", "part=b"))
     history = streams.run_discount_history_stream(spark, folder, root, files_per_trigger=2)
     assert_same_rows(history, sf_small, discounts_sql.DISCOUNT_HISTORY_SQL)
+
+
+def test_stream_stopped_before_its_result_is_finished_on_restart(spark, sf_small, tmp_path, monkeypatch):
+    replace = ResultTable.replace
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    for run, sql in ((streams.run_discount_history_stream, discounts_sql.DISCOUNT_HISTORY_SQL),
+                     (streams.run_last_fulfilment_stream, inventory_sql.LAST_FULFILMENT_SQL)):
+        root = str(tmp_path / run.__name__)
+        monkeypatch.setattr(ResultTable, "replace", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run(spark, sf_small, root)
+        monkeypatch.setattr(ResultTable, "replace", replace)
+        assert_same_rows(run(spark, sf_small, root), sf_small, sql)
+
+
+def test_voided_day_loses_its_stored_report_and_folders_are_streamed(spark, sf_small, tmp_path):
+    folder = tmp_path / "landing"
+    for name in ("erp_transactions", "erp_lines", "erp_entities", "erp_items", "erp_item_prices", "erp_lists"):
+        read_table(spark, sf_small, name).write.parquet(str(folder / f"{name}.parquet"))
+    root = str(tmp_path / "history")
+    history = streams.run_discount_history_stream(spark, str(folder), root)
+    assert_same_rows(history, sf_small, discounts_sql.DISCOUNT_HISTORY_SQL)
+    day = history.agg(F.min("report_date")).first()[0]
+    voided = (read_table(spark, sf_small, "erp_transactions").filter(F.to_date("trandate") == F.lit(day))
+              .withColumn("status", F.lit("Voided")).withColumn("last_modified", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz")))
+    voided.write.mode("append").parquet(str(folder / "erp_transactions.parquet"))
+    later = streams.run_discount_history_stream(spark, str(folder), root)
+    assert later.filter(F.col("report_date") == F.lit(day)).count() == 0
+    assert later.count() == history.filter(F.col("report_date") != F.lit(day)).count() > 0
+    assert read_report(spark, f"{root}/reports", str(day), discounts.REPORT_SCHEMA).count() == 0

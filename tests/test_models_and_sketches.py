@@ -169,3 +169,16 @@ def test_workbook_dates_and_timestamps(spark, tmp_path):
     assert [(r.d, r.t) for r in rows] == [
         (dt.date(2020, 1, 1), dt.datetime(2020, 1, 1, 12, 0)),
         (dt.date(2020, 2, 3), dt.datetime(2020, 2, 3, 4, 5, 6, 7))]
+
+
+def test_forecast_depends_on_neither_partitions_nor_files(spark, sf_small, tmp_path):
+    hours = read_table(spark, sf_small, "rental_hours")
+    settings = {"num_trees": 5, "wind_trees": 5}
+    one = sorted(demand.forecast_demand(hours.coalesce(1), **settings).collect())
+    assert one == sorted(demand.forecast_demand(hours.repartition(7), **settings).collect())
+    training, forecast = demand.split_hours(hours)
+    training.select(*reversed(training.columns)).write.option("header", "true").csv(str(tmp_path / "training"))
+    forecast.drop("casual", "registered", "count").write.option("header", "true").csv(str(tmp_path / "forecast"))
+    files = demand.forecast_demand_files(spark, str(tmp_path / "training"), str(tmp_path / "forecast"), str(tmp_path / "out"), **settings)
+    assert one == sorted(files.collect())
+
