@@ -127,7 +127,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     totals = questions.groupBy(F.col("id").alias(item_col)).agg(F.count("*").alias("all"))
     covered = pairs.groupBy(*keys).agg(F.count_distinct("place").alias("n")).join(totals, item_col).withColumn("coverage", F.col("n") / F.col("all"))
     return (covered.where(F.col("coverage") >= LEAST_COVERAGE).join(torn, keys, "left")
-            .where(F.coalesce("torn", F.lit(0.0)) <= 0.5).select(*keys, "coverage", F.coalesce("changed", F.lit(False)).alias("changed")))
+            .where(F.coalesce("torn", F.lit(0.0)) < 0.5).select(*keys, "coverage", F.coalesce("changed", F.lit(False)).alias("changed")))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

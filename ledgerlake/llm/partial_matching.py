@@ -230,7 +230,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
             owner = np.concatenate([tokens.texts, np.arange(count)])
             row = table.find(hashes)
             known = row >= 0
-            base = np.bincount(owner[known], logs[row[known]], count)
+            base = np.bincount(owner[known], logs[row[known]], count).astype(float)
             order = np.argsort(owner[~known], kind="stable")
             rare = hashes[~known][order].view(np.int64)
             rare_bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[~known], minlength=count))])
