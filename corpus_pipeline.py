@@ -35,9 +35,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials masked and ``n_chars`` counted anew where that changed the text."""
-    masked = secrets.mask_secrets(docs, secrets.fit_secret_forest(secrets.seed_findings(docs)))
-    length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", length).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("__columns"), "text")
+    masked = secrets.mask_secrets(rows, secrets.fit_secret_forest(secrets.seed_findings(docs)))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("__columns.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return masked.select(*[changed.get(c, F.col("__columns")[c]).alias(c) for c in docs.columns])
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
