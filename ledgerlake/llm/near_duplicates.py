@@ -89,9 +89,8 @@ def _could_reach(a: str, b: str, threshold: float, slack: float = ESTIMATE_SLACK
 def _set_column(batches):
     for batch in byte_batches(batches):
         sets, bounds = shingle_sets(batch["text"])
-        data = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1,
-                                     [None, pa.py_buffer((bounds * 8).astype(np.int64)), pa.py_buffer(sets)])
-        yield pa.RecordBatch.from_arrays([batch["id"], data.cast(pa.binary())], names=["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.view(np.int64)))],
+                                         names=["id", "shingles"])
 
 
 def _verifier(percent: int):
@@ -99,7 +98,7 @@ def _verifier(percent: int):
         for batch in batches:
             keep = []
             for left, right in zip(batch["left_set"], batch["right_set"]):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+                a, b = (x.values.to_numpy().view(np.uint64) for x in (left, right))
                 at = np.searchsorted(b, a)
                 common = int((b[np.minimum(at, len(b) - 1)] == a).sum())
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
@@ -107,10 +106,15 @@ def _verifier(percent: int):
     return verify
 
 
+def _sets_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The full shingle sets of some documents."""
+    return texts.join(members, "id", "left_semi").mapInArrow(_set_column, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     members = pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct()
-    sets = texts.join(members, "id", "left_semi").mapInArrow(_set_column, "id bigint, shingles binary")
+    sets = _sets_of(texts, members)
     both = (pairs.join(sets.toDF("left", "left_set"), "left")
             .join(sets.toDF("right", "right_set"), "right"))
     return both.select("left", "right", "left_set", "right_set").mapInArrow(_verifier(percent), "left bigint, right bigint")
@@ -186,15 +190,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if joined:
             groups = connected_components(links)
 
-    # The rest: all pairs across the components of a bucket that no leader has covered.
-    rest = open_members.select("bucket", "id", "component").join(sketch, "id")
+    # The rest: all pairs across the components of a bucket.  The join compares the full sets
+    # itself, so it only gives links, however many pairs a large bucket has.
+    rest = (open_members.select("bucket", "id", "component").join(sketch, "id")
+            .join(_sets_of(texts, open_members.select("id").distinct()), "id"))
+    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    reaches = 100 * common >= percent * (F.col("a.size") + F.col("b.size") - common)
     across = (rest.alias("a").join(rest.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
                                    & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") < F.col("b.id"))
-                                   & _could_reach("a", "b", percent / 100, LAST_SLACK))
-              .select(F.col("a.id").alias("left"), F.col("b.id").alias("right")).distinct()
-              .join(tried, ["left", "right"], "left_anti").checkpoint())
+                                   & _could_reach("a", "b", percent / 100, LAST_SLACK) & reaches)
+              .select(F.col("a.id").alias("left"), F.col("b.id").alias("right")).distinct().checkpoint())
     if not across.isEmpty():
-        groups = connected_components(links.union(_confirmed(across, texts, percent)))
+        groups = connected_components(links.union(across))
 
     firsts = copies.withColumnRenamed("first", "single")
     return (signed.select("id", "size").join(firsts, "id", "left")
