@@ -43,6 +43,8 @@ PLANES = 4
 ESTIMATE_SLACK = 5.0
 # The same for pairs that further leaders have left over; nearly all links are known by then.
 LAST_SLACK = 4.0
+# Ids (8 bytes each) that may be sent to every executor.
+BROADCAST_IDS = 1_000_000
 # Uncompared pairs per document, over all buckets, below which they are compared without further leaders.
 PAIRS_PER_DOCUMENT = 2
 
@@ -107,8 +109,13 @@ def _verifier(percent: int):
 
 
 def _sets_of(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The full shingle sets of some documents."""
-    return texts.join(members, "id", "left_semi").mapInArrow(_set_column, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
+    """The full shingle sets of some documents.
+
+    A short list of ids goes to the texts; a longer one is joined by shuffle.
+    """
+    members = members.checkpoint()
+    chosen = F.broadcast(members) if members.count() <= BROADCAST_IDS else members
+    return texts.join(chosen, "id", "left_semi").mapInArrow(_set_column, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
