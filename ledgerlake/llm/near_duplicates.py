@@ -11,9 +11,9 @@ shingles reaches the threshold.  The steps:
     number of pairs stays proportional to its size.
 3.  Pairs whose signatures could reach the threshold are confirmed on the full sets,
     and the confirmed links give components.
-4.  Where buckets still hold several components, further leaders follow, well-linked
-    documents first.  At last the pairs across components that no leader covered are
-    compared, so no link that could join two components is lost.
+4.  Where buckets still hold several components, their documents are written as
+    differences from one center, and an equality join on rare differences finds the
+    links that no leader covered, so none that could join two components is lost.
 
 With the default 24 bands of 5 registers, a pair at the threshold of 0.85 shares no
 bucket once in a million pairs.
@@ -22,11 +22,10 @@ bucket once in a million pairs.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
@@ -41,12 +40,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 PLANES = 4
 # Registers that may differ in a pair at the threshold: five standard deviations above the mean.
 ESTIMATE_SLACK = 5.0
-# The same for pairs that further leaders have left over; nearly all links are known by then.
-LAST_SLACK = 4.0
 # Ids (8 bytes each) that may be sent to every executor.
 BROADCAST_IDS = 1_000_000
-# Uncompared pairs per document, over all buckets, below which they are compared without further leaders.
-PAIRS_PER_DOCUMENT = 2
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +73,10 @@ def _sign(batches):
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes), *lists], names=["id", "size", "print", "bands", "planes"])
 
 
-def _could_reach(a: str, b: str, threshold: float, slack: float = ESTIMATE_SLACK) -> Column:
+def _could_reach(a: str, b: str, threshold: float) -> Column:
     """Whether sizes and signatures allow the threshold; its cost is a few bit operations."""
     mean = REGISTERS * (1 - threshold) * (1 - 0.5 ** PLANES)
-    allowed = mean + slack * (mean * threshold) ** 0.5
+    allowed = mean + ESTIMATE_SLACK * (mean * threshold) ** 0.5
     differing = [F.bit_count(reduce(Column.bitwiseOR, [F.col(f"{a}.planes")[2 * p + half].bitwiseXOR(F.col(f"{b}.planes")[2 * p + half])
                                                        for p in range(PLANES)])) for half in (0, 1)]
     sizes = F.least(f"{a}.size", f"{b}.size") >= threshold * F.greatest(f"{a}.size", f"{b}.size")
@@ -127,6 +122,45 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.select("left", "right", "left_set", "right_set").mapInArrow(_verifier(percent), "left bigint, right bigint")
 
 
+def _links_across(members: DataFrame, links: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of documents whose buckets overlap.
+
+    Documents joined by shared buckets form a family, whose best-linked member is its
+    center.  Each set is written as its difference from the center's set: near copies
+    have short differences, and the size of two documents' difference follows from what
+    their differences share.  A link between documents that are not both linked to the
+    center needs a shared element among the rarest of both differences, so an equality
+    join on those finds all links without comparing all pairs of a family.
+    """
+    family = connected_components(members.select("id", "least")).withColumnRenamed("node", "id")
+    open_docs = (members.select("id", F.col("component").alias("group")).distinct().join(family, "id", "left")
+                 .select("id", "group", F.coalesce("component", "id").alias("family")))
+    sets = _sets_of(texts, open_docs.select("id")).join(open_docs, "id").checkpoint()
+    degrees = links.select(F.explode(F.array("left", "right")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    centers = (sets.select("family", "id", F.size("shingles").alias("size")).join(degrees, "id", "left")
+               .groupBy("family").agg(F.min(F.struct(-F.coalesce("links", F.lit(0)), "size", "id"))["id"].alias("id"))
+               .join(sets.select("id", F.col("shingles").alias("core")), "id").select("family", F.col("id").alias("center"), "core"))
+    changed = (sets.join(centers, "family")
+               .select("family", "id", "group", "center", F.size("shingles").alias("size"), F.size("core").alias("core_size"),
+                       F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles")).alias("changes"))
+               .withColumn("n", F.size("changes")).checkpoint())
+    to_center = (changed.where((F.col("id") != F.col("center")) & ((100 + percent) * F.col("n") <= (100 - percent) * (F.col("size") + F.col("core_size"))))
+                 .select(F.col("id").alias("left"), F.col("center").alias("right")))
+
+    elements = changed.select("family", "id", "group", "size", "n", F.explode("changes").alias("element"))
+    common = elements.groupBy("family", "element").agg(F.count("*").alias("uses"))
+    rarest_first = Window.partitionBy("id").orderBy("uses", "element")
+    rare = (elements.join(common, ["family", "element"]).withColumn("before", F.row_number().over(rarest_first) - 1)
+            .where((F.col("uses") > 1) & (percent * F.col("before") <= (100 - percent) * F.col("size"))).drop("uses").checkpoint())
+    a, b = rare.where(2 * percent * F.col("before") <= (100 - percent) * F.col("size")).alias("a"), rare.alias("b")
+    most_shared = F.least(F.col("a.n") - F.col("a.before"), F.col("b.n") - F.col("b.before"))
+    pairs = (a.join(b, (F.col("a.family") == F.col("b.family")) & (F.col("a.element") == F.col("b.element"))
+                    & (F.col("a.group") != F.col("b.group")) & (F.struct("a.n", "a.id") < F.struct("b.n", "b.id"))
+                    & ((100 + percent) * (F.col("a.n") + F.col("b.n") - 2 * most_shared) <= (100 - percent) * (F.col("a.size") + F.col("b.size"))))
+             .select(F.col("a.id").alias("left"), F.col("b.id").alias("right")).distinct().checkpoint())
+    return to_center.union(_confirmed(pairs, texts, percent))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """Component of near-duplicates for every document.
 
@@ -169,46 +203,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _confirmed(tried, texts, percent).checkpoint()
     groups = connected_components(links)
 
-    # Buckets that still hold several components: members meet further leaders, drawn in
-    # proportion to their links, while that joins components and the pairs left are many.
-    documents = single.count()
-    joined = True
-    for turn in count(1):
-        labelled = (members.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                    .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        sizes = (labelled.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-                 .agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-                 .where("components > 1 and n > 2"))
-        open_members = labelled.join(sizes, "bucket").checkpoint()
-        left = open_members.agg(F.sum((F.col("n") * F.col("n") - F.col("inside")) / (2 * F.col("n")))).first()[0] or 0
-        if not joined or left <= PAIRS_PER_DOCUMENT * documents:
-            break
-        degrees = links.select(F.explode(F.array("left", "right")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-        draw = -F.log((F.pmod(F.xxhash64("id", "bucket", F.lit(turn)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1))
-        leaders = (open_members.join(degrees, "id").groupBy("bucket")
-                   .agg(F.min_by(F.struct("id", "component"), draw / F.col("links")).alias("leader")))
-        pairs = (open_members.join(leaders, "bucket").where("component <> leader.component")
-                 .select(F.least("id", "leader.id").alias("left"), F.greatest("id", "leader.id").alias("right")).distinct()
-                 .join(tried, ["left", "right"], "left_anti"))
-        pairs = possible(pairs).checkpoint()
-        found = _confirmed(pairs, texts, percent).checkpoint()
-        joined = not found.isEmpty()
-        tried, links = tried.union(pairs), links.union(found)
-        if joined:
-            groups = connected_components(links)
-
-    # The rest: all pairs across the components of a bucket.  The join compares the full sets
-    # itself, so it only gives links, however many pairs a large bucket has.
-    rest = (open_members.select("bucket", "id", "component").join(sketch, "id")
-            .join(_sets_of(texts, open_members.select("id").distinct()), "id"))
-    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
-    reaches = 100 * common >= percent * (F.col("a.size") + F.col("b.size") - common)
-    across = (rest.alias("a").join(rest.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
-                                   & (F.col("a.component") != F.col("b.component")) & (F.col("a.id") < F.col("b.id"))
-                                   & _could_reach("a", "b", percent / 100, LAST_SLACK) & reaches)
-              .select(F.col("a.id").alias("left"), F.col("b.id").alias("right")).distinct().checkpoint())
-    if not across.isEmpty():
-        groups = connected_components(links.union(across))
+    # Buckets that still hold several components: their members may have links that no leader covered.
+    labelled = (members.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    still_open = (labelled.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n"),
+                                                 F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low < high and n > 2").select("bucket", "least"))
+    open_members = labelled.join(still_open, "bucket").checkpoint()
+    if not open_members.isEmpty():
+        further = _links_across(open_members, links, texts, percent).checkpoint()
+        if not further.isEmpty():
+            groups = connected_components(links.union(further))
 
     firsts = copies.withColumnRenamed("first", "single")
     return (signed.select("id", "size").join(firsts, "id", "left")
