@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from ledgerlake.llm import decontamination, language_id, near_duplicates, packing, partial_matching, secrets, toxicity
-from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.components import connected_components, union_find
 
 DOCS = "doc_id bigint, text string, score string, id int, component string"
 # Made-up words; no text below is real.
@@ -60,6 +60,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.n_shingles == len(_shingles(dict(rows)[i])) and r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_links_within_one_family_match_brute_force(spark):
+    """All documents share one bucket and start alone: variants of one text, some with common edits, and unlike texts."""
+    base = _text(3, 120).split()
+    rows = []
+    for i in range(36):
+        copy = list(base)
+        for k in random.Random(i // 3).sample(range(5, 115), 6):  # three documents at a time share these
+            copy[k] = f"shared{i // 3}"
+        copy[random.Random(i).randrange(5, 115)] = f"own{i}"
+        rows.append((i + 1, " ".join(copy)))
+    rows += [(50 + i, _text(i + 60, 20)) for i in range(4)] + [(60, "a b"), (61, rows[0][1] + " end")]
+    members = spark.createDataFrame([(1, i, i, 1) for i, _ in rows], "bucket bigint, id bigint, component bigint, least bigint")
+    texts = spark.createDataFrame(rows, "id bigint, text string")
+    no_links = spark.createDataFrame([], "left bigint, right bigint")
+    found = near_duplicates._links_across(members, no_links, texts, 85).collect()
+    sets = {i: _shingles(t) for i, t in rows}
+    assert found and all(100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) for a, b in found)
+    least = union_find([a for a, _ in found], [b for _, b in found])
+    assert {i: least.get(i, i) for i in sets} == _components(rows)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(1000, 1000 + i) for i in range(1, 50)] + [(5, None)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
