@@ -9,6 +9,10 @@ Every probability is a ratio of counts fixed at training, so the escapes along a
 of contexts are summed once per trie node, and scoring a byte takes a lookup or two
 instead of a walk.
 
+The trie grows with the corpus, so it stays a distributed table of counted runs.  The most
+frequent runs are scored in place; the others are joined to the part of the trie that
+holds their contexts.
+
 Bytes are numbered from 1 (A-Z in lower case); 0 stands for the start and end of a text.
 """
 
@@ -18,7 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,11 +34,15 @@ from ledgerlake.session import scratch_dir
 ORDER = 5
 SYMBOL_BITS = 9
 SYMBOLS = 257
-# A context or word is only held in memory if it makes up this share of the corpus, so no
-# order has more than 1 / NODE_SHARE nodes, however large the corpus is.
-NODE_SHARE = 2.0 ** -22
+# So many runs of ORDER + 1 symbols, and words of this share of the corpus, are looked up in
+# memory.  The others are joined, so neither changes a score.
+HELD_RUNS = 1 << 20
 WORD_SHARE = 2.0 ** -22
+# Text has few different runs of this length, however large the corpus is, so every part of
+# the trie holds all of them.  Longer ones lie in the part of their last SHARED_SYMBOLS of context.
+SHARED_SYMBOLS = 3
 _BITS = np.uint64(SYMBOL_BITS)
+_FLAG = np.uint64(1 << 63)
 END_WORD = 1
 
 
@@ -94,8 +102,7 @@ def _word_keys(texts: pa.Array) -> np.ndarray:
 class ContextTrie:
     """Byte-context counts of all orders, with the escape sums that scoring needs.
 
-    ``grams[k]`` and ``counts[k]``: runs of k + 1 symbols that the corpus holds often
-    enough, and how often.
+    ``grams[k]`` and ``counts[k]``: runs of k + 1 symbols, and how often the corpus holds them.
     """
 
     grams: list[np.ndarray]
@@ -140,12 +147,11 @@ class ContextTrie:
         """With the lookup tables, which are built where the trie is used."""
         if not self.tables:
             # A leading bit keeps the key of an all-zero run apart from an empty slot.
-            self.tables = [(HashTable(g | np.uint64(1 << 63)), HashTable(c | np.uint64(1 << 63))) for g, c in zip(self.grams, self.contexts)]
+            self.tables = [(HashTable(g | _FLAG), HashTable(c | _FLAG)) for g, c in zip(self.grams, self.contexts)]
         return self
 
     def score(self, histories: np.ndarray) -> np.ndarray:
         """log10 probability of the last symbol of each history, given the others."""
-        flag = np.uint64(1 << 63)
         out = np.empty(len(histories))
         left = np.arange(len(histories))
         escaped = np.zeros(len(histories))       # what the escapes up to here have cost
@@ -153,14 +159,14 @@ class ContextTrie:
         for k in range(len(self.grams) - 1, -1, -1):
             grams, contexts = self.tables[k]
             codes = histories[left] & np.uint64((1 << SYMBOL_BITS * (k + 1)) - 1)
-            row = grams.find(codes | flag)
+            row = grams.find(codes | _FLAG)
             hit = row >= 0
             top = np.isnan(longer[left])
             direct, later = hit & top, hit & ~top
             out[left[direct]] = self.chance[k][row[direct]]
             out[left[later]] = escaped[left[later]] + self.log_counts[k][row[later]] - longer[left[later]]
             codes, left, top = codes[~hit], left[~hit], top[~hit]
-            context = contexts.find((codes >> _BITS) | flag)
+            context = contexts.find((codes >> _BITS) | _FLAG)
             known = context >= 0
             start = known & top
             escaped[left[start]] = self.leave[k][context[start]]
@@ -170,24 +176,80 @@ class ContextTrie:
         return out
 
 
+def _levels(keys: np.ndarray, counts: np.ndarray, sizes: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of the last symbols of all runs, for each number of symbols in ``sizes``."""
+    return [_merge([(keys & np.uint64((1 << SYMBOL_BITS * size) - 1), counts)]) for size in sizes]
+
+
+def _trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrie:
+    return ContextTrie([keys for keys, _ in levels], [counts.astype(float) for _, counts in levels])
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["key"].to_numpy().astype(np.int64).view(np.uint64), rows["n"].to_numpy()
+
+
+def count_runs(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """How often (``n``) each run of ORDER + 1 symbols (``key``) occurs; null texts count as empty."""
+    return (texts.select(F.col(text_col).cast("string").alias("text"))
+            .mapInArrow(_counter(lambda x: _histories(x)[0]), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
+
+
 def fit_trie(texts: DataFrame, text_col: str = "text") -> ContextTrie:
-    """Count the byte contexts of all texts; null texts count as empty.
+    """The whole trie of texts whose different runs fit in memory; ``score_texts`` has no such limit."""
+    return _trie(_levels(*_arrays(count_runs(texts, text_col).toArrow()), range(1, ORDER + 2)))
+
 
-    The counts cover every text.  Only runs that make up NODE_SHARE of the corpus are
-    kept, which bounds the trie that travels to the executors.
+def _whole_parts(batches, limit: int):
+    """Join batches sorted by ``part`` into pieces of about ``limit`` rows that cut no part."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        part = batch["part"].to_numpy()
+        if held and sum(b.num_rows for b in held) >= limit and part[-1] != held[-1]["part"][-1].as_py():
+            cut = int(np.searchsorted(part, held[-1]["part"][-1].as_py(), "right"))
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        if batch.num_rows:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def score_runs(asked: DataFrame, runs: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """``cost``: log10 probability of the last symbol of each different ``key`` of ``asked``, given the others.
+
+    ``runs`` are those of ``count_runs``.  A task holds about ``limit`` of them at a time.
     """
-    runs = (texts.select(F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(_counter(lambda x: _histories(x)[0]), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    grams, counts = [], []
-    for order in range(ORDER + 1):
-        low = F.col("key").bitwiseAND((1 << SYMBOL_BITS * (order + 1)) - 1)
-        level = runs.groupBy(low.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= total * NODE_SHARE).toArrow()
-        keys = level["key"].to_numpy().astype(np.int64).view(np.uint64)
-        by_key = np.argsort(keys)
-        grams.append(keys[by_key])
-        counts.append(level["n"].to_numpy()[by_key].astype(float))
-    return ContextTrie(grams, counts)
+    def last(symbols: int):
+        return F.col("key").bitwiseAND((1 << SYMBOL_BITS * symbols) - 1)
+
+    short = _arrays(runs.groupBy(last(SHARED_SYMBOLS).alias("key")).agg(F.sum("n").alias("n")).toArrow())
+    shared = asked.sparkSession.sparkContext.broadcast(_levels(*short, range(1, SHARED_SYMBOLS + 1)))
+
+    def score(batches):
+        for rows in _whole_parts(batches, limit):
+            keys, counts = _arrays(rows)
+            new = keys[counts == 0]
+            if len(new):
+                known = counts > 0
+                trie = _trie(shared.value + _levels(keys[known], counts[known], range(SHARED_SYMBOLS + 1, ORDER + 2))).indexed()
+                yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), pa.array(trie.score(new))], names=["key", "cost"])
+
+    part = F.shiftright(last(SHARED_SYMBOLS + 1), SYMBOL_BITS)
+    return (runs.select("key", "n").unionByName(asked.select("key").distinct().withColumn("n", F.lit(0).cast("bigint")))
+            .withColumn("part", part).repartition("part").sortWithinPartitions("part").mapInArrow(score, "key bigint, cost double"))
+
+
+def _frequent_runs(runs: DataFrame) -> tuple[HashTable, np.ndarray]:
+    """A lookup of at most HELD_RUNS of the most frequent runs, and the log10 probability of each one's last symbol."""
+    sizes = runs.groupBy("n").agg(F.count("*").alias("runs")).orderBy(F.desc("n")).toArrow()
+    fits = int(np.searchsorted(np.cumsum(sizes["runs"].to_numpy()), HELD_RUNS, "right"))
+    least = sizes["n"][fits - 1].as_py() if fits else None
+    context = Window.partitionBy(F.shiftright("key", SYMBOL_BITS))
+    held = (runs.withColumn("size", F.sum("n").over(context) + F.count("*").over(context)).where(F.col("n") >= F.lit(least))
+            .select("key", F.log10(F.col("n") / F.col("size")).alias("n")).toArrow())
+    keys, chances = _arrays(held)
+    return HashTable(keys | _FLAG), chances
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
@@ -203,7 +265,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     """
     spark = docs.sparkSession
     scratch_dir(spark)
-    trie = fit_trie(training, text_col)
+    runs = count_runs(training, text_col)
     words = (training.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_counter(_word_keys), "key bigint, n bigint")
              .groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
     train_tokens, distinct_words = words.agg(F.sum("n"), F.count("*")).first()
@@ -211,44 +273,50 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     # Frequent words are looked up in place; the others are joined to their counts.
     frequent = words.where(F.col("n") >= train_tokens * WORD_SHARE).toArrow()
     size = np.log10(train_tokens + 0.1 * (distinct_words + 1))
-    shared = spark.sparkContext.broadcast((trie, frequent["key"].to_numpy().astype(np.int64).view(np.uint64),
+    shared = spark.sparkContext.broadcast((*_frequent_runs(runs), frequent["key"].to_numpy().astype(np.int64).view(np.uint64),
                                            np.log10(frequent["n"].to_numpy() + 0.1)))
     rows = docs.drop("score", "n_tokens", "n_known", "train_tokens", "base_score")
     kept = [f for f in rows.schema if f.name != text_col]
     names = [f.name for f in kept]
 
+    def lists(owner: np.ndarray, keys: np.ndarray, count: int) -> pa.Array:
+        ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=count))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(owner, kind="stable")].view(np.int64)))
+
     def score(batches):
-        model, keys, logs = shared.value
-        model.indexed()
+        held, chances, keys, logs = shared.value
         table = HashTable(keys)
         for batch in byte_batches(batches, 1 << 20):
+            count = batch.num_rows
             histories, bounds = _histories(batch["__text"])
-            sums = np.concatenate([[0], np.cumsum(model.score(histories))])
+            row = held.find(histories | _FLAG)
+            known = row >= 0
+            owner = np.repeat(np.arange(count), np.diff(bounds))
+            found = np.bincount(owner[known], chances[row[known]], count).astype(float)
+            rare = lists(owner[~known], histories[~known], count)
             tokens = split_words(batch["__text"])
-            count = batch.num_rows
             hashes = np.concatenate([tokens.hashes, np.full(count, END_WORD, np.uint64)])
             owner = np.concatenate([tokens.texts, np.arange(count)])
             row = table.find(hashes)
             known = row >= 0
             base = np.bincount(owner[known], logs[row[known]], count).astype(float)
-            order = np.argsort(owner[~known], kind="stable")
-            rare = hashes[~known][order].view(np.int64)
-            rare_bounds = np.concatenate([[0], np.cumsum(np.bincount(owner[~known], minlength=count))])
             yield pa.RecordBatch.from_arrays(
-                [*(batch[n] for n in names), pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), pa.array(tokens.counts + 1),
-                 pa.array(np.bincount(owner[known], minlength=count)), pa.array(base), pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()), pa.array(rare))],
-                names=[*names, "score", "n_tokens", "__found", "__base", "__rare"])
+                [*(batch[n] for n in names), pa.array(found), pa.array(tokens.counts + 1), pa.array(np.bincount(owner[known], minlength=count)), pa.array(base),
+                 lists(owner[~known], hashes[~known], count), rare], names=[*names, "score", "n_tokens", "__found", "__base", "__rare", "__runs"])
 
-    added = StructType.fromDDL("score double, n_tokens bigint, __found bigint, __base double, __rare array<bigint>")
+    added = StructType.fromDDL("score double, n_tokens bigint, __found bigint, __base double, __rare array<bigint>, __runs array<bigint>")
     scored = (rows.withColumn("__text", F.col(text_col).cast("string")).drop(*[text_col] if text_col != "__text" else [])
               .mapInArrow(score, StructType([*kept, *added])).withColumn("__row", F.monotonically_increasing_id()).checkpoint())
     rare = (scored.select("__row", F.explode("__rare").alias("key")).join(words, "key")
             .groupBy("__row").agg(F.count("*").alias("__joined"), F.sum(F.log10(F.col("n") + 0.1)).alias("__logs")))
-    joined, logs = F.coalesce("__joined", F.lit(0)), F.coalesce("__logs", F.lit(0.0))
+    asked = scored.select("__row", F.explode("__runs").alias("key"))
+    costs = asked.join(score_runs(asked, runs), "key").groupBy("__row").agg(F.sum("cost").alias("__cost"))
+    joined, logs, cost = F.coalesce("__joined", F.lit(0)), F.coalesce("__logs", F.lit(0.0)), F.coalesce("__cost", F.lit(0.0))
     n_known = F.col("__found") + joined
-    return (scored.join(rare, "__row", "left")
+    return (scored.join(rare, "__row", "left").join(costs, "__row", "left")
             .select(*names, "n_tokens", n_known.alias("n_known"), F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-                    (F.col("__base") + logs - (F.col("n_tokens") - n_known) - F.col("n_tokens") * F.lit(float(size))).alias("base_score"), "score"))
+                    (F.col("__base") + logs - (F.col("n_tokens") - n_known) - F.col("n_tokens") * F.lit(float(size))).alias("base_score"),
+                    (F.col("score") + cost).alias("score")))
 
 
 def run_language_model(spark, tables_dir: str) -> DataFrame:

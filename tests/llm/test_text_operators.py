@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import decontamination, language_id, near_duplicates, packing, partial_matching, secrets, toxicity
@@ -137,6 +138,30 @@ def test_language_model_is_a_distribution_and_base_scores_are_exact(spark):
     assert all(r.score < 0 for r in partial_matching.score_texts(docs, training.limit(0)).collect())
 
 
+def test_contexts_seen_once_count_in_a_large_corpus(spark):
+    common, rare = "ab " * 1_600_000, "quick zephyr jumbo"
+    training = _docs(spark, [(1, common), (2, rare)])
+    found = partial_matching.score_texts(_docs(spark, [(2, rare)]), training).first()
+    # Both texts begin differently; behind that, every context of the rare text has one successor.
+    assert found.score == pytest.approx(math.log10(1 / 4) + len(rare) * math.log10(1 / 2))
+
+
+@pytest.mark.parametrize("held", [0, 50, 1 << 20])
+def test_scores_are_those_of_the_whole_trie(spark, monkeypatch, held):
+    monkeypatch.setattr(partial_matching, "HELD_RUNS", held)
+    texts = [_text(i, 30) for i in range(30)] + [None, "", "Tamo1 new é"]
+    docs = _docs(spark, list(enumerate(texts)))
+    training = docs.where("doc_id < 20")
+    trie = partial_matching.fit_trie(training).indexed()
+    for row in partial_matching.score_texts(docs, training).collect():
+        histories, _ = partial_matching._histories(pa.array([texts[row.doc_id]], pa.string()))
+        assert row.score == pytest.approx(trie.score(histories).sum())
+    keys = spark.createDataFrame([(int(k),) for k in np.unique(histories)], "key bigint")
+    small = partial_matching.score_runs(keys, partial_matching.count_runs(training), limit=10).collect()
+    assert [r.cost for r in small] == pytest.approx(trie.score(np.array([r.key for r in small], np.uint64)))
+    assert len(small) == keys.count()
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark):
     question = "If the worker Anna buys 12 apples for 3 dollars and the seller keeps 12 more, how much does Anna pay in total?"
     changed = question.replace("Anna", "Boris").replace("12", "40").replace("3", "7")
