@@ -3,7 +3,9 @@
 Texts become templates: numbers, names and units are replaced by typed placeholders.
 Windows of template tokens are joined by hash to those of the benchmark.  What stood in
 the placeholders must then fit together: one value of the question always corresponds to
-one value in the document, or the match is a coincidence of similar sentences.
+one value in the document, or the match is a coincidence of similar sentences.  A document
+can hold a question several times with different values, so each occurrence is judged for
+itself: its windows lie at about the same distance from their places in the question.
 
 A bitmap of fixed size drops document windows that no question holds before the join, so
 only matches are shuffled.
@@ -89,12 +91,25 @@ def _emit(sizes: list[int], bitmap: np.ndarray | None, whole_only: bool):
     return emit
 
 
+def _occurrences():
+    """The groups of windows that a matching window belongs to.
+
+    These are all of the document, those at exactly its distance, and those at about its
+    distance, as values of several words move what follows.  The latter are stretches of
+    half a question in two staggered rows, so that no border cuts every group.
+    """
+    half = F.greatest(F.lit(2), F.floor((F.col("all") + WINDOW - 1) / 2))
+    groups = [F.lit(0), F.col("distance"), F.floor(F.col("distance") / half), F.floor((F.col("distance") + F.floor(half / 2)) / half)]
+    return F.array(*[F.struct(F.lit(i).alias("kind"), g.cast("bigint").alias("at")) for i, g in enumerate(groups)])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark question it holds.
 
-    Returns the two ids, ``coverage`` (share of the question's windows found, at least
-    LEAST_COVERAGE) and ``changed`` (whether a number, name or unit differs).  Questions
+    Returns the two ids, and of the best occurrence ``coverage`` (share of the question's
+    windows found, at least LEAST_COVERAGE) and ``changed`` (whether a number, name or unit
+    differs).  Questions
     under LEAST_TOKENS tokens are too short to recognise; those under WINDOW tokens must
     appear whole.  Null and empty texts match nothing; rows without an id are ignored.
     """
@@ -115,19 +130,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     found = (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
              .where("id is not null").mapInArrow(match, shape))
+    totals = questions.groupBy(F.col("id").alias(item_col)).agg(F.count("*").alias("all"))
     pairs = (found.alias("d").join(questions.alias("q"), "window")
              .select(F.col("d.id").alias(id_col), F.col("q.id").alias(item_col), F.col("q.place").alias("place"),
-                     F.col("q.slots").alias("asked"), F.col("d.slots").alias("given")).checkpoint())
-    keys = [id_col, item_col]
-    # One value of the question that stands for several in the document breaks the match.
+                     (F.col("d.place") - F.col("q.place")).alias("distance"), F.col("q.slots").alias("asked"), F.col("d.slots").alias("given"))
+             .join(totals, item_col).withColumn("occurrence", F.explode(_occurrences())).checkpoint())
+    keys = [id_col, item_col, "occurrence"]
+    # One value of the question that stands for several in the occurrence breaks the match.
     torn = (pairs.select(*keys, F.explode(F.arrays_zip("asked", "given")).alias("slot")).where("slot.asked <> 0")
             .groupBy(*keys, "slot.asked").agg(F.min("slot.given").alias("low"), F.max("slot.given").alias("high"))
             .groupBy(*keys).agg(F.avg((F.col("low") != F.col("high")).cast("double")).alias("torn"),
                                 F.max((F.col("asked") != F.col("low")) | (F.col("low") != F.col("high"))).alias("changed")))
-    totals = questions.groupBy(F.col("id").alias(item_col)).agg(F.count("*").alias("all"))
-    covered = pairs.groupBy(*keys).agg(F.count_distinct("place").alias("n")).join(totals, item_col).withColumn("coverage", F.col("n") / F.col("all"))
-    return (covered.where(F.col("coverage") >= LEAST_COVERAGE).join(torn, keys, "left")
-            .where(F.coalesce("torn", F.lit(0.0)) < 0.5).select(*keys, "coverage", F.coalesce("changed", F.lit(False)).alias("changed")))
+    covered = pairs.groupBy(*keys, "all").agg(F.count_distinct("place").alias("n")).withColumn("coverage", F.col("n") / F.col("all"))
+    return (covered.where(F.col("coverage") >= LEAST_COVERAGE).join(torn, keys, "left").where(F.coalesce("torn", F.lit(0.0)) < 0.5)
+            .groupBy(id_col, item_col).agg(F.max(F.struct("coverage", (~F.coalesce("changed", F.lit(False))).alias("same"))).alias("best"))
+            .select(id_col, item_col, "best.coverage", (~F.col("best.same")).alias("changed")))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -175,6 +175,15 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_question_is_found_beside_variants_of_itself(spark):
+    question = "If the worker Anna buys 12 apples for 3 dollars and the seller keeps 15 more, how much does Anna pay in total?"
+    variants = [question.replace("Anna", name).replace("12", a).replace("3 dollars", f"{b} euros").replace("15", c)
+                for name, a, b, c in (("Boris", "40", "7", "8"), ("Clara", "5", "9", "2"))]
+    benchmark = spark.createDataFrame([(1, question)], "item_id bigint, text string")
+    docs = _docs(spark, [(1, f"{variants[0]} {question} {variants[1]}"), (2, " ".join(variants))])
+    assert {r.doc_id: r.changed for r in decontamination.benchmark_matches(docs, benchmark).collect()} == {1: False, 2: True}
+
+
 def _key(seed: int) -> str:
     """A made-up key."""
     return "".join(random.Random(seed).choices("0123456789abcdef", k=40))
