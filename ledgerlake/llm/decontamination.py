@@ -1,7 +1,8 @@
 """Finds benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units are replaced by typed placeholders.
-Windows of template tokens are joined by hash to those of the benchmark.  What stood in
+Windows of template tokens are joined by hash to those of the benchmark; windows that are
+mostly placeholders say too little and are joined by their literal tokens.  What stood in
 the placeholders must then fit together: one value of the question always corresponds to
 one value in the document, or the match is a coincidence of similar sentences.  A document
 can hold a question several times with different values, so each occurrence is judged for
@@ -28,6 +29,7 @@ LEAST_TOKENS = 5
 MOST_SLOTS = 4
 LEAST_COVERAGE = 0.5
 BITMAP_BITS = 24
+EXACT = 1 << 32  # keeps hashes of literal windows apart from those of templates
 
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "mg", "g", "kg", "ounce", "ounces",
          "pound", "pounds", "ton", "tons", "ml", "l", "litre", "litres", "liter", "liters", "gallon", "gallons", "second", "seconds", "minute",
@@ -58,36 +60,41 @@ def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return kinds, np.where(number | unit | name, hashes, np.uint64(0)), tokens.bounds
 
 
-def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of exactly ``size`` tokens with enough literal words: text, position, hash, first token, and slot values of all tokens."""
-    kinds, slots, bounds = template_tokens(texts)
+def _windows(kinds: np.ndarray, literal: np.ndarray, bounds: np.ndarray, filled: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Windows of exactly ``size`` tokens: text, position, first token, whether enough words are literal, template hash and literal hash."""
     hashes, window_bounds = windows(kinds, bounds, size)
-    owner = np.repeat(np.arange(len(texts)), np.diff(window_bounds))
+    exact, _ = windows(literal, bounds, size)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(window_bounds))
     place = np.arange(len(hashes)) - window_bounds[owner]
     token = bounds[owner] + place
-    filled = np.concatenate([[0], np.cumsum(slots != 0)])
-    full = token + size <= bounds[owner + 1]
-    keep = (full & (filled[np.minimum(token + size, len(slots))] - filled[token] <= min(MOST_SLOTS, size // 2))).nonzero()[0]
-    return owner[keep], place[keep], mix(hashes[keep] + np.uint64(size)), token[keep], slots
+    keep = (token + size <= bounds[owner + 1]).nonzero()[0]
+    token = token[keep]
+    few = filled[token + size] - filled[token] <= min(MOST_SLOTS, size // 2)
+    return owner[keep], place[keep], token, few, mix(hashes[keep] + np.uint64(size)), mix(exact[keep] + np.uint64(size + EXACT))
 
 
 def _emit(sizes: list[int], bitmap: np.ndarray | None, whole_only: bool):
-    """Rows of matching windows; of a benchmark, each question only has windows of one size."""
+    """Rows of matching windows; of a benchmark, each question only has windows of one size, and each window one hash."""
     def emit(batches):
         for batch in byte_batches(batches):
+            kinds, slots, bounds = template_tokens(batch["text"])
+            literal = np.where(slots != 0, slots, kinds)
+            filled = np.concatenate([[0], np.cumsum(slots != 0)])
             for size in sizes:
-                owner, place, hashes, token, slots = _windows(batch["text"], size)
-                if whole_only:
-                    _, _, bounds = template_tokens(batch["text"])
-                    fits = np.minimum(np.diff(bounds), WINDOW)[owner] == size
-                else:
-                    spot = hashes & np.uint64((1 << BITMAP_BITS) - 1)
-                    fits = (bitmap[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                owner, place, hashes, token = (x[fits] for x in (owner, place, hashes, token))
-                values = slots[token[:, None] + np.arange(size)] if len(token) else np.zeros((0, size), np.uint64)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(token) + 1) * size, pa.int32()), pa.array(values.reshape(-1).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(owner)), pa.array(place), pa.array(hashes.view(np.int64)), lists],
-                                                 names=["id", "place", "window", "slots"])
+                owner, place, token, few, template, exact = _windows(kinds, literal, bounds, filled, size)
+                for is_exact, hashes in ((False, template), (True, exact)):
+                    if whole_only:
+                        fits = (few != is_exact) & (np.minimum(np.diff(bounds), WINDOW)[owner] == size)
+                    else:
+                        spot = hashes & np.uint64((1 << BITMAP_BITS) - 1)
+                        fits = (few | is_exact) & ((bitmap[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 > 0)
+                    # A document's capitals may hide its names, so literal matches give all tokens.
+                    given = literal if is_exact and not whole_only else slots
+                    at = token[fits]
+                    values = given[at[:, None] + np.arange(size)] if len(at) else np.zeros((0, size), np.uint64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(values.reshape(-1).view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(owner[fits])), pa.array(place[fits]), pa.array(hashes[fits].view(np.int64)), lists,
+                                                      pa.array(np.full(len(at), is_exact))], names=["id", "place", "window", "slots", "exact"])
     return emit
 
 
@@ -111,11 +118,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     windows found, at least LEAST_COVERAGE) and ``changed`` (whether a number, name or unit
     differs).  Questions
     under LEAST_TOKENS tokens are too short to recognise; those under WINDOW tokens must
-    appear whole.  Null and empty texts match nothing; rows without an id are ignored.
+    appear whole.  Where most tokens are numbers, names or units, only the same ones match.  Null and empty texts match nothing; rows without an id are ignored.
     """
     spark = docs.sparkSession
     scratch_dir(spark)
-    shape = "id bigint, place bigint, window bigint, slots array<bigint>"
+    shape = "id bigint, place bigint, window bigint, slots array<bigint>, exact boolean"
     questions = (benchmark.select(F.col(item_col).cast("bigint").alias("id"), F.col(item_text_col).cast("string").alias("text"))
                  .where("id is not null and text is not null").dropDuplicates(["id"])
                  .mapInArrow(_emit(list(range(LEAST_TOKENS, WINDOW + 1)), None, True), shape).checkpoint())
@@ -130,9 +137,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     found = (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
              .where("id is not null").mapInArrow(match, shape))
-    totals = questions.groupBy(F.col("id").alias(item_col)).agg(F.count("*").alias("all"))
+    totals = questions.groupBy(F.col("id").alias(item_col)).agg(F.count("*").alias("all"), F.count_if(~F.col("exact")).alias("templates"))
     pairs = (found.alias("d").join(questions.alias("q"), "window")
-             .select(F.col("d.id").alias(id_col), F.col("q.id").alias(item_col), F.col("q.place").alias("place"),
+             .select(F.col("d.id").alias(id_col), F.col("q.id").alias(item_col), F.col("q.place").alias("place"), "q.exact",
                      (F.col("d.place") - F.col("q.place")).alias("distance"), F.col("q.slots").alias("asked"), F.col("d.slots").alias("given"))
              .join(totals, item_col).withColumn("occurrence", F.explode(_occurrences())).checkpoint())
     keys = [id_col, item_col, "occurrence"]
@@ -141,7 +148,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
             .groupBy(*keys, "slot.asked").agg(F.min("slot.given").alias("low"), F.max("slot.given").alias("high"))
             .groupBy(*keys).agg(F.avg((F.col("low") != F.col("high")).cast("double")).alias("torn"),
                                 F.max((F.col("asked") != F.col("low")) | (F.col("low") != F.col("high"))).alias("changed")))
-    covered = pairs.groupBy(*keys, "all").agg(F.count_distinct("place").alias("n")).withColumn("coverage", F.col("n") / F.col("all"))
+    # With other values only the template windows can match, so they may also count alone.
+    covered = (pairs.select(*keys, "all", "templates", "place", "exact").distinct().groupBy(*keys, "all", "templates")
+               .agg(F.count("*").alias("n"), F.count_if(~F.col("exact")).alias("n_templates"))
+               .withColumn("coverage", F.greatest(F.col("n") / F.col("all"), F.try_divide("n_templates", "templates"))))
     return (covered.where(F.col("coverage") >= LEAST_COVERAGE).join(torn, keys, "left").where(F.coalesce("torn", F.lit(0.0)) < 0.5)
             .groupBy(id_col, item_col).agg(F.max(F.struct("coverage", (~F.coalesce("changed", F.lit(False))).alias("same"))).alias("best"))
             .select(id_col, item_col, "best.coverage", (~F.col("best.same")).alias("changed")))

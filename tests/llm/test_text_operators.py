@@ -184,6 +184,13 @@ def test_a_question_is_found_beside_variants_of_itself(spark):
     assert {r.doc_id: r.changed for r in decontamination.benchmark_matches(docs, benchmark).collect()} == {1: False, 2: True}
 
 
+def test_questions_of_numbers_are_found_as_exact_copies(spark):
+    series, short = "12 15 18 21 24 27 30 33 36 39 42", "7 km 12 m 9 cm"
+    benchmark = spark.createDataFrame([(1, series), (2, short)], "item_id bigint, text string")
+    docs = _docs(spark, [(1, f"{_text(1)} {series} {_text(2)}"), (2, f"so {short} then"), (3, "11 14 17 20 23 26 29 32 35 38 41"), (4, "8 km 13 m 5 cm")])
+    assert {(r.doc_id, r.item_id, r.changed) for r in decontamination.benchmark_matches(docs, benchmark).collect()} == {(1, 1, False), (2, 2, False)}
+
+
 def _key(seed: int) -> str:
     """A made-up key."""
     return "".join(random.Random(seed).choices("0123456789abcdef", k=40))
