@@ -5,8 +5,9 @@ its length, its changes between kinds of characters, how much of it consists of
 groups that ordinary words have, whether it is part of a path or address, and the words
 in front of it.  It learns from labelled findings.
 
-``seed_findings`` labels the clear cases of a corpus: a quoted value assigned to a
-credential's name is a secret, a candidate in running text is not.
+``seed_findings`` labels the clear cases of a corpus: a value assigned to a credential's
+name or behind "Bearer" is a secret; words, numbers and paths made of them are not.  All
+other candidates are left to the forest.
 """
 
 from __future__ import annotations
@@ -25,9 +26,15 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.llm.samples import bounded_sample
 from ledgerlake.llm.words import byte_batches
+from ledgerlake.session import scratch_dir
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-SEED = re.compile(r"""(?i)\b(?:token|secret|password|passwd|pwd|api_?key|access_?key|auth)\w*["']?\s*[:=]+\s*["']([A-Za-z0-9+/_=-]{16,})["']""")
+# The name in front of an unquoted value, as in NAME=value.
+ASSIGNED_NAME = re.compile(r"[A-Za-z0-9+/_-]+=+(?=[A-Za-z0-9+/_-]{16})")
+SEED = re.compile(r"""(?i)(?:(?:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|auth)\w{0,30}["']?\s{0,9}[:=]+\s{0,9}|\bbearer\s{1,9})"""
+                  r"""(["']?)([A-Za-z0-9+/_=-]{16,})(["']?)""")
+SEPARATORS = re.compile(r"[+/_=-]+")
+PLAIN_PART = re.compile(r"(?:[A-Z]?[a-z]{2,}+)+[0-9]*|[A-Z]+|[0-9]+|[a-z]")
 NEAR_WORDS = re.compile(r"(?i)token|secret|passw|pwd|key|auth|credential|bearer|private")
 LETTERS = re.compile(r"[a-z]{3,}")
 NEAR_CHARACTERS = 40
@@ -59,24 +66,38 @@ def describe(candidate: str, before: str, after: str, groups: frozenset[str]) ->
 
 
 def candidates(text: str) -> list[tuple[int, int, str, str]]:
-    """Start, end and surroundings of each candidate; one without a digit is a plain word."""
-    return [(m.start(), m.end(), text[max(0, m.start() - NEAR_CHARACTERS):m.start()], text[m.end():m.end() + NEAR_CHARACTERS])
-            for m in CANDIDATE.finditer(text) if any(c.isdigit() for c in m[0])]
+    """Start, end and surroundings of each candidate; the name in front of an unquoted value is not part of it."""
+    found = []
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        name = None if text[max(0, start - 1):start] in ("'", '"') else ASSIGNED_NAME.match(text, start, end)
+        start = name.end() if name else start
+        found.append((start, end, text[max(0, start - NEAR_CHARACTERS):start], text[end:end + NEAR_CHARACTERS]))
+    return found
+
+
+def _is_plain(candidate: str) -> bool:
+    """Whether it consists of words, numbers and separators only."""
+    return all(PLAIN_PART.fullmatch(part) for part in SEPARATORS.split(candidate) if part)
 
 
 def seed_findings(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Labelled findings (candidate, text around it, label 1 or 0) from the clear cases of a corpus.
 
-    Long plain words count as negative findings too, so that the forest sees both kinds in
-    every corpus.
+    An unquoted word behind a credential's name may be either, and so may a random-looking
+    value without such a name; neither is labelled.
     """
     def label(batches):
         for batch in byte_batches(batches):
             rows = []
             for text in batch["text"].to_pylist():
-                secret = {m.start(1) for m in SEED.finditer(text or "")}
-                for m in CANDIDATE.finditer(text or ""):
-                    rows.append((m[0], text[max(0, m.start() - NEAR_CHARACTERS):m.start()], text[m.end():m.end() + NEAR_CHARACTERS], float(m.start() in secret)))
+                named = {m.start(2): m[1] != "" and m[1] == m[3] for m in SEED.finditer(text or "")}
+                for start, end, before, after in candidates(text or ""):
+                    plain = _is_plain(text[start:end])
+                    if start in named and (named[start] or not plain):
+                        rows.append((text[start:end], before, after, 1.0))
+                    elif start not in named and plain:
+                        rows.append((text[start:end], before, after, 0.0))
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns[:3]), pa.array(columns[3], pa.float64())],
                                              names=["candidate", "before", "after", "label"])
@@ -130,7 +151,10 @@ def fit_secret_forest(findings: DataFrame, most_rows: int = TRAINING_ROWS) -> Se
     labels occur there is no forest, and nothing is reported.
     """
     spark = findings.sparkSession
-    rows = findings.dropna().where(F.col("label").isin(0.0, 1.0)).distinct().withColumn("key", F.concat_ws("\x1f", "candidate", "before", "after"))
+    scratch_dir(spark)
+    # Sampling reads the findings several times; searching the texts again each time costs most.
+    known = findings.dropna().where(F.col("label").isin(0.0, 1.0)).distinct().checkpoint()
+    rows = known.withColumn("key", F.concat_ws("\x1f", "candidate", "before", "after"))
     secret, plain = (bounded_sample(rows.where(F.col("label") == x), "key", most_rows) for x in (1.0, 0.0))
     known = secret.unionByName(plain).drop("key").orderBy("candidate", "before", "after").toArrow().to_pylist()
     if len({row["label"] for row in known}) < 2:

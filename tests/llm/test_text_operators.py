@@ -207,6 +207,20 @@ def test_secrets_are_masked_and_other_long_values_stay(spark):
     assert sum(len(r.secrets) for r in secrets.mask_secrets(new, nothing).collect()) == 0
 
 
+def test_unquoted_credentials_are_learned_and_masked(spark):
+    def key(seed, characters="abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"):
+        """A made-up key."""
+        return "".join(random.Random(seed).choices(characters, k=24))
+
+    mixed = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    forms = ["API_KEY={}", "Authorization: Bearer {}", "see docs/introduction/page{:05d}/overview", "an internationalisation number 12345678901{:05d}"]
+    rows = [(i, f"{_text(i, 9)} {forms[i % 4].format(key(i, mixed) if i % 4 < 2 else i)} {_text(-i, 5)}") for i in range(400)]
+    forest = secrets.fit_secret_forest(secrets.seed_findings(_docs(spark, rows)))
+    new = [f"run API_KEY={key(901, mixed)} now", f"Authorization: Bearer {key(902, mixed)}", f"API_KEY={key(903)}", "the internationalisation of docs/introduction/overview"]
+    found = secrets.mask_secrets(_docs(spark, list(enumerate(new))), forest).collect()
+    assert [r.text for r in found] == [f"run API_KEY={secrets.MASK} now", f"Authorization: Bearer {secrets.MASK}", f"API_KEY={secrets.MASK}", new[3]]
+
+
 def test_bucket_bounds_pad_least():
     from itertools import combinations
 
