@@ -2,8 +2,8 @@
 
 Every element subtree of a page gets a hash of its tags and text.  A subtree that
 recurs on many pages of a host belongs to the site's template, not to the page, and is
-deleted with everything below it.  Pages count once per headline, so copies of one
-article don't make the article a template.
+deleted with everything below it.  Pages count once per headline (without one, per longest
+text block), so copies of one article don't make the article a template.
 
 Templates cannot be seen on hosts with few pages, and menus can differ from page to
 page, so elements that declare themselves to be page furniture (by tag, role or class)
@@ -26,9 +26,8 @@ from ledgerlake.llm.words import byte_batches
 from ledgerlake.session import new_output_dir, scratch_dir
 
 LEAST_PAGES = 5
-LEAST_SHARE = 0.2
-# Template hashes that may be sent to every executor (8 bytes each); beyond that, hosts are joined by shuffle.
-BROADCAST_HASHES = 1_000_000
+# Template subtrees that may be sent to every executor; more are joined by shuffle.
+BROADCAST_SUBTREES = 200_000
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 FURNITURE_TAGS = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button", "select",
@@ -125,6 +124,11 @@ def page_blocks(html: str | None) -> tuple[str, list[tuple[str, bool]], list[tup
     return headline.get("h1") or headline.get("title") or "", blocks, subtrees
 
 
+def _identity(headline: str, blocks: list[tuple[str, bool]]) -> int:
+    """A hash that copies of one article share: of the headline, or else of the longest block, in the content if that is marked."""
+    return _stable_hash(headline or max(blocks, key=lambda b: (b[1], len(b[0])), default=("", False))[0])
+
+
 def _parse(names: list[str]):
     def lists(rows: list[list[tuple]], **types: pa.DataType) -> pa.Array:
         columns = list(zip(*(x for row in rows for x in row))) or [[] for _ in types]
@@ -135,7 +139,7 @@ def _parse(names: list[str]):
         for batch in byte_batches(batches):
             pages = [page_blocks(html) for html in batch["__html"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[n] for n in names), pa.array([_stable_hash(p[0]) for p in pages], pa.int64()), lists([p[1] for p in pages], text=pa.string(), content=pa.bool_()),
+                [*(batch[n] for n in names), pa.array([_identity(p[0], p[1]) for p in pages], pa.int64()), lists([p[1] for p in pages], text=pa.string(), content=pa.bool_()),
                  lists([p[2] for p in pages], hash=pa.int64(), first=pa.int32(), last=pa.int32())], names=[*names, "__headline", "__blocks", "__subtrees"])
     return parse
 
@@ -146,9 +150,8 @@ def extract_page_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     ``text`` joins the page's blocks by blank lines.  If the page marks its content as
     ``article`` or ``main``, only blocks in there count.
 
-    A subtree is template if it recurs under LEAST_PAGES different headlines of its host
-    and LEAST_SHARE of the host's pages; the share bounds the list of a host, since a page
-    only has so many elements.  Pages without a host (null or relative URL) share no
+    A subtree is template if it recurs under LEAST_PAGES different headlines of its host,
+    however many pages the host has.  Pages without a host (null or relative URL) share no
     template.  Null or empty pages have an empty text.  Existing columns named ``text`` or
     ``n_chars`` are replaced.
     """
@@ -161,25 +164,21 @@ def extract_page_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
               .mapInArrow(_parse([f.name for f in kept]), StructType([*kept, *added])))
     # Parsing costs most of the time, so its result is stored and read twice.
     stored = new_output_dir(spark, "page-blocks")
-    parsed.write.option("compression", "zstd").parquet(stored)
+    parsed.withColumn("__row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(stored)
     parsed = spark.read.parquet(stored)
 
     hosted = parsed.where("__host is not null")
     seen = hosted.select("__host", "__headline", F.explode(F.array_distinct("__subtrees.hash")).alias("subtree")).distinct()
-    recurring = seen.groupBy("__host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    sizes = hosted.groupBy("__host").agg(F.count("*").alias("pages"))
-    template = (recurring.join(sizes, "__host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
-                .groupBy("__host").agg(F.collect_list("subtree").alias("__template")))
     scratch_dir(spark)
-    template = template.checkpoint()
-    listed = template.agg(F.sum(F.size("__template") + 10)).first()[0] or 0
-    joined = parsed.join(F.broadcast(template) if listed <= BROADCAST_HASHES else template, "__host", "left")
-    recurs = F.when(F.col("__template").isNotNull(), 
-        F.filter("__subtrees", lambda s: F.array_contains("__template", s["hash"])))
+    template = seen.groupBy("__host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).select("__host", "subtree").checkpoint()
+    spans = (hosted.select("__row", "__host", F.explode("__subtrees").alias("s")).select("__row", "__host", F.col("s.hash").alias("subtree"), "s.first", "s.last")
+             .join(F.broadcast(template) if template.count() <= BROADCAST_SUBTREES else template, ["__host", "subtree"], "left_semi")
+             .groupBy("__row").agg(F.collect_list(F.struct("first", "last")).alias("__recurs")))
+    joined = parsed.join(spans, "__row", "left")
     own = F.filter("__blocks", lambda b, i: ~F.coalesce(F.exists("__recurs", lambda s: (s["first"] <= i) & (i <= s["last"])), F.lit(False)))
     inside = F.filter(own, lambda b: b["content"])
     text = F.array_join(F.when(F.size(inside) > 0, inside["text"]).otherwise(own["text"]), "\n\n")
-    return joined.withColumn("__recurs", recurs).select(*[f.name for f in kept if f.name != "__host"], text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+    return joined.select(*[f.name for f in kept if f.name != "__host"], text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def run_page_text(spark, tables_dir: str) -> DataFrame:

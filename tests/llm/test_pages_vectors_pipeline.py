@@ -30,6 +30,16 @@ def test_page_text_without_furniture_and_templates(spark):
     assert page_text.extract_page_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_templates_are_found_beside_copies_and_on_large_hosts(spark):
+    box = "<div><p>Join our club</p><p>It is free</p></div>"
+    rows = [(i, f"http://copies.example/{i}", f"<body>{box}<h1>Head {min(i, 6)}</h1><p>Body {min(i, 6)}</p>", 0) for i in range(60)]
+    rows += [(100 + i, f"http://bare.example/{i}", f"<body>{box}<p>A longer text without any headline {i}</p>", 0) for i in range(8)]
+    rows += [(200 + i, f"http://large.example/{i}", f"<body>{box if i < 8 else ''}<h1>Head {i}</h1><p>Body {i}</p>", 0) for i in range(100)]
+    texts = {r.page_id: r.text for r in page_text.extract_page_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert len(texts) == len(rows) and not any("club" in t for t in texts.values())
+    assert (texts[50], texts[103], texts[203]) == ("Head 6\n\nBody 6", "A longer text without any headline 3", "Head 3\n\nBody 3")
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     long = "é" + "x" * 200
     rows = [(3, "http://a", long, 0), (1, None, long, 0), (2, "u v\nw", "WARC/1.1\r\n\r\n" * 20, 0), (None, "n", long, 0), (5, "s", None, 0), (6, "s", "", 0)]
