@@ -33,7 +33,7 @@ from ledgerlake.llm.words import byte_batches
 
 VOCABULARY = "word_bpe_49k.json"
 # Words and token pairs that a process remembers, and the longest word among them.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_PAIRS = 400_000
 REMEMBERED_LENGTH = 48
 # Added to the code of a word's last symbol, which is another symbol than the same byte elsewhere.

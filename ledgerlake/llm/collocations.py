@@ -27,10 +27,12 @@ LEAST_COUNT = 10
 LISTED = 2000
 # A phrase goes if a longer one accounts for this share of its occurrences.
 COVERED_PERCENT = 50
-# Text that one summary stands for, phrases that a task sums up at once, and counters per
-# occurrence and wanted count: with twice as many as needed, counts lose half as much.
+# Text that one summary stands for, phrases that a task sums up at once, bytes of them that it
+# returns at once, and counters per occurrence and wanted count: with twice as many as
+# needed, counts lose half as much.
 PARTITION_BYTES = 64 << 20
-BLOCK_PHRASES = 1 << 22
+BLOCK_PHRASES = 3 << 20
+SENT_BYTES = 4 << 20
 SPARE = 2
 # Words of the filter (64 bits each), and how many surviving phrases share one if there is room.
 FILTER_WORDS = 1 << 22
@@ -123,27 +125,36 @@ def _count_blocks(partitions: int):
     def count(batches):
         held: list[np.ndarray] = []
 
-        def blocks():
-            keys = np.concatenate(held)
-            held.clear()
-            keys.sort()
-            first = np.append(True, keys[1:] != keys[:-1]).nonzero()[0]
-            counts, keys = np.diff(np.append(first, len(keys))), keys[first]
-            part = ((keys >> _U(32)) * _U(partitions) >> _U(32)).astype(np.int64)
-            bounds = np.searchsorted(part, np.arange(partitions + 1))
-            rows = []
-            for p in (np.diff(bounds) > 0).nonzero()[0].tolist():
-                k, n = keys[bounds[p]:bounds[p + 1]], counts[bounds[p]:bounds[p + 1]]
-                rows.append((p, k[n == 1].tobytes(), k[n > 1].tobytes(), n[n > 1].astype(np.uint32).tobytes()))
+        def batch_of(rows):
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
                                               names=["part", "once", "keys", "counts"])
 
-        for batch in byte_batches(batches):
+        def blocks():
+            found = np.concatenate(held)
+            held.clear()
+            found.sort()
+            # Partitions are equal ranges of hashes.
+            starts = np.array([-(-(p << 32) // partitions) << 32 for p in range(partitions)], np.uint64)
+            bounds = np.append(np.searchsorted(found, starts), len(found))
+            rows, size = [], 0
+            for p in (np.diff(bounds) > 0).nonzero()[0].tolist():
+                keys = found[bounds[p]:bounds[p + 1]]
+                first = np.append(True, keys[1:] != keys[:-1]).nonzero()[0]
+                n, keys = np.diff(np.append(first, len(keys))), keys[first]
+                rows.append((p, keys[n == 1].tobytes(), keys[n > 1].tobytes(), n[n > 1].astype(np.uint32).tobytes()))
+                size += keys.nbytes
+                if size >= SENT_BYTES:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+            if rows:
+                yield batch_of(rows)
+
+        for batch in byte_batches(batches, 2 << 20):
             held += [keys for keys, _ in Phrases(batch).sizes.values() if len(keys)]
             if sum(map(len, held)) >= BLOCK_PHRASES:
-                yield blocks()
+                yield from blocks()
         if held:
-            yield blocks()
+            yield from blocks()
     return count
 
 
@@ -204,7 +215,7 @@ def _count_survivors(shared):
     """Counts of the phrases that the filter lets through, per batch; all words of a language count under a null phrase."""
     def count(batches):
         known = shared.value
-        for batch in byte_batches(batches, 8 << 20):
+        for batch in byte_batches(batches):
             phrases = Phrases(batch)
             lang, text, n = [], [], []
             for size, (keys, first) in phrases.sizes.items():
