@@ -31,7 +31,7 @@ COVERED_PERCENT = 50
 # returns at once, and counters per occurrence and wanted count: with twice as many as
 # needed, counts lose half as much.
 PARTITION_BYTES = 64 << 20
-BLOCK_PHRASES = 3 << 20
+BLOCK_PHRASES = 2 << 20
 SENT_BYTES = 4 << 20
 SPARE = 2
 # Words of the filter (64 bits each), and how many surviving phrases share one if there is room.
