@@ -263,9 +263,9 @@ def buildable_kits(items: DataFrame, stock: DataFrame, lists: DataFrame) -> Data
             .select("kit_id", "location_id", "kit", "location", "least.kits", F.col("least.member_id").alias("limiting_member")))
 
 
-def shipped_lines(transactions: DataFrame, lines: DataFrame, items: DataFrame, lists: DataFrame,
-                  start: str = SHIP_START, end: str = SHIP_END) -> DataFrame:
-    """Shipped fulfilment lines of active, current items in ``(start, end)``; units positive."""
+def shipped_item_lines(transactions: DataFrame, lines: DataFrame, items: DataFrame, lists: DataFrame,
+                       start: str = SHIP_START, end: str = SHIP_END) -> DataFrame:
+    """``shipped_lines`` with the ``item_id`` of each line, as several items may share a name."""
     headers = (erp.current_headers(transactions, ["entity_id", "transaction_type", "status", "trandate"])
                .filter((F.col("transaction_type") == "Item Fulfillment") & (F.col("status") == "Shipped")
                        & F.col("entity_id").isNotNull()
@@ -279,10 +279,16 @@ def shipped_lines(transactions: DataFrame, lines: DataFrame, items: DataFrame, l
     return (erp.header_lines(headers, ship)
             .join(eligible, "item_id")
             .join(erp.locations(lists), "location_id", "left")
-            .select(*erp.LINE_KEYS, "item_name", F.to_date("trandate").alias("day"), "location",
+            .select(*erp.LINE_KEYS, "item_id", "item_name", F.to_date("trandate").alias("day"), "location",
                     (-F.col("item_count")).alias("units"), "type_name", "entity_id"))
 
 
+def shipped_lines(transactions: DataFrame, lines: DataFrame, items: DataFrame, lists: DataFrame,
+                  start: str = SHIP_START, end: str = SHIP_END) -> DataFrame:
+    """Shipped fulfilment lines of active, current items in ``(start, end)``; units positive."""
+    return shipped_item_lines(transactions, lines, items, lists, start, end).drop("item_id")
+
+
 def daily_item_sales(shipped: DataFrame) -> DataFrame:
     return shipped.groupBy("item_name", "day").agg(F.sum("units").alias("units"))
 
