@@ -126,11 +126,10 @@ def kit_detection(classes: DataFrame, bom: DataFrame) -> DataFrame:
         F.when(F.col("score") == F.col("kit_units"), "YES").otherwise("NO").alias("match"))
 
 
-def kit_matches_complete(quantities: DataFrame, bom: DataFrame) -> DataFrame:
-    """Orders holding every member of a kit in the required quantity, and how many whole kits.
+def kit_needs(bom: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Kits that an order can hold whole (kit_id, kit, n_members), and their ``need`` per member.
 
-    Kits with no members, an unknown member or a missing or non-positive
-    quantity never match.  Kits sharing a member are not allocated between.
+    Kits with no members, an unknown member or a missing or non-positive quantity are left out.
     """
     per_kit = bom.groupBy("kit_id", "kit").agg(
         F.count_distinct("member_id").alias("n_members"),
@@ -139,6 +138,15 @@ def kit_matches_complete(quantities: DataFrame, bom: DataFrame) -> DataFrame:
     valid = per_kit.filter((F.col("bad") == 0) & (F.col("n_members") > 0)).select("kit_id", "kit", "n_members")
     need = (bom.join(valid.select("kit_id"), "kit_id", "left_semi")
             .groupBy("kit_id", "member_id").agg(F.sum("num").alias("need")))
+    return valid, need
+
+
+def kit_matches_complete(quantities: DataFrame, bom: DataFrame) -> DataFrame:
+    """Orders holding every member of a kit in the required quantity, and how many whole kits.
+
+    Kits sharing a member are not allocated between.
+    """
+    valid, need = kit_needs(bom)
     have = quantities.select("so_number", F.col("item_id").alias("member_id"), "quantity")
     per_order = (have.join(broadcast_if_small(need), "member_id")
                  .groupBy("so_number", "kit_id")
