@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import decontamination, language_id, near_duplicates, packing, partial_matching, secrets, toxicity
-from ledgerlake.llm.components import connected_components, union_find
+from ledgerlake.operators.components import connected_components, union_find
 
 DOCS = "doc_id bigint, text string, score string, id int, component string"
 # Made-up words; no text below is real.
