@@ -6,7 +6,7 @@ st AS (SELECT avg(count) AS m, stddev_samp(count) AS s FROM tr),
 kept AS (SELECT tr.* FROM tr, st WHERE abs(tr.count - st.m) <= 3 * st.s)
 """
 
-TRIMMED_TRAINING_HOURS_SQL = _TRIMMED + "SELECT station_id, datetime, count FROM kept"
+TRIMMED_TRAINING_HOURS_SQL = _TRIMMED + "SELECT * FROM kept"
 
 RENTAL_CALENDAR_FEATURES_SQL = _TRIMMED + """
 , pool AS (SELECT * FROM kept UNION ALL SELECT * FROM rental_hours WHERE count IS NULL)

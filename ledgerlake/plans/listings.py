@@ -6,6 +6,7 @@
                           yields its records twice.
 - ``incomplete_records``  blocks dropped for a missing field, and which fields.
 - ``latest_listings``     one record per post, from its most recent page copy.
+- ``post_history``        periods in which a post stayed the same on its page.
 - ``index_pages``         stored pages numbered from the newest downwards.
 - ``nav_links``           ``li`` records inside ``nav`` of any stored page.
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.html import records_column
@@ -84,6 +85,28 @@ def latest_listings(pages: DataFrame) -> DataFrame:
     return latest.select("url", "r.title", "r.author", "r.date", "r.push", "r.fetched_at")
 
 
+def post_history(pages: DataFrame) -> DataFrame:
+    """Periods in which a page showed a post unchanged, from its stored copies.
+
+    A period starts with the copy (``valid_from``) that first shows the post with this title,
+    author, date and push count, and ends with the next copy of the page that doesn't
+    (``valid_to``, null if there is none).  A post that is gone for a while gets a new period.
+    If a copy lists a post several times, the record with the greatest push count stands.
+    """
+    shown = ["push", "title", "author", "date"]
+    page = Window.partitionBy("page_url").orderBy("fetched_at")
+    copies = (pages.select(F.col("url").alias("page_url"), "fetched_at").distinct()
+              .withColumn("copy", F.row_number().over(page)).withColumn("next_copy", F.lead("fetched_at").over(page)))
+    records = complete(post_blocks(pages)).groupBy("page_url", "fetched_at", "url").agg(F.max(F.struct(*shown)).alias("post"))
+    post = Window.partitionBy("page_url", "url").orderBy("copy")
+    goes_on = (F.lag("copy").over(post) == F.col("copy") - 1) & (F.lag("post").over(post) == F.col("post"))
+    periods = (records.join(copies, ["page_url", "fetched_at"]).withColumn("starts", F.when(goes_on, 0).otherwise(1))
+               .withColumn("period", F.sum("starts").over(post)))
+    return (periods.groupBy("page_url", "url", "post", "period")
+            .agg(F.min("fetched_at").alias("valid_from"), F.max_by("next_copy", "copy").alias("valid_to"))
+            .select("page_url", "url", "post.title", "post.author", "post.date", "post.push", "valid_from", "valid_to"))
+
+
 def index_pages(pages: DataFrame, url_template: str, n: int = INDEX_PAGES) -> DataFrame:
     """Stored pages k = newest, newest-1, ... down to max(1, newest-n+1) of a numbered board.
 
@@ -127,6 +150,11 @@ def run_forum_listings_latest(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest_listings(Tables(spark, tables_dir).forum_pages)
 
 
+def run_forum_post_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each post changed on its page over the stored copies."""
+    return post_history(Tables(spark, tables_dir).forum_pages)
+
+
 def run_forum_index_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored board index pages numbered from the newest downwards."""
     return index_pages(Tables(spark, tables_dir).forum_pages, BOARD_INDEX_URL, INDEX_PAGES)

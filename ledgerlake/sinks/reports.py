@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ledgerlake.sinks.csv import csv_writer
 
 DATE_COLUMN = "report_date"
+# Stands for quoted empty text while a file is read, as the reader makes null of both otherwise.
+EMPTY_TEXT = "\ue000"
 
 
 def write_reports(df: DataFrame, root: str, date_column: str = DATE_COLUMN) -> str:
@@ -37,22 +39,30 @@ def clear_reports(stored: DataFrame, days: DataFrame, root: str, date_column: st
 
 
 def write_report(df: DataFrame, root: str, day: str, date_column: str = DATE_COLUMN) -> str:
-    """Store ``df`` as the report of one business date (``YYYY-MM-DD``)."""
-    return write_reports(df.withColumn(date_column, F.lit(day).cast("date")), root, date_column)
+    """Store ``df`` as the report of one business date (``YYYY-MM-DD``); without rows it is an empty report."""
+    csv_writer(df, mode="overwrite").csv(f"{root}/{date_column}={day}")
+    return root
 
 
 def read_reports(spark: SparkSession, root: str, schema: StructType | str,
                  date_column: str = DATE_COLUMN) -> DataFrame:
-    """All stored reports under ``root`` with the report schema (without the date column)."""
+    """All stored reports under ``root``: the columns of ``schema`` and the date.
+
+    Text comes back as it was stored, line breaks included; empty text and null stay apart.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     full = StructType([*schema.fields]).add(date_column, "date")
-    return (spark.read.schema(full)
-            .option("header", "true")
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .csv(root))
+    stored = (spark.read.schema(full)
+              .option("header", "true")
+              .option("escape", '"')
+              .option("multiLine", "true")
+              .option("emptyValue", EMPTY_TEXT)
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false")
+              .csv(root))
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return stored.replace(EMPTY_TEXT, "", subset=texts) if texts else stored
 
 
 def read_report(spark: SparkSession, root: str, day: str, schema: StructType | str,

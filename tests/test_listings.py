@@ -181,3 +181,19 @@ def test_incomplete_and_latest_match_a_brute_force_scan(spark, sf_small):
     got_latest = {r.url: (r.title, r.author, r.date, r.push, r.fetched_at)
                   for r in listings.latest_listings(pages).collect()}
     assert got_latest == {url: v for url, (_, v) in latest.items()}
+
+
+def test_post_history_by_hand(spark):
+    """Copies of one page: unchanged, changed push count, post removed, post back, nothing listed."""
+    def page(*posts):
+        return "".join(f'<div class="r-ent"><span>{push}</span><div class="title"><a href="{url}">{title}</a></div>'
+                       '<div class="author">eve</div><div class="date">1/1</div></div>' for url, title, push in posts)
+
+    day = [dt.datetime(2020, 8, d) for d in range(1, 9)]
+    a, b = ("/a", "Tea", "3"), ("/b", "Cups", "1")
+    copies = [page(a, b), page(a, b), page(("/a", "Tea", "5"), ("/a", "Tea", "4"), b), page(b), page(), page(a), page(a)]
+    rows = [("p1", day[i], html) for i, html in enumerate(copies)] + [("p1", day[0], copies[0]), ("p2", day[7], page(a))]
+    got = [(r.page_url, r.url, r.push, r.valid_from.day, r.valid_to and r.valid_to.day)
+           for r in listings.post_history(spark.createDataFrame(rows, "url string, fetched_at timestamp_ntz, html string")).collect()]
+    assert sorted(got, key=str) == sorted([("p1", "/a", "3", 1, 3), ("p1", "/a", "5", 3, 4), ("p1", "/a", "3", 6, None),
+                                           ("p1", "/b", "1", 1, 5), ("p2", "/a", "3", 8, None)], key=str)

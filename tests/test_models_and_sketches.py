@@ -182,3 +182,18 @@ def test_forecast_depends_on_neither_partitions_nor_files(spark, sf_small, tmp_p
     files = demand.forecast_demand_files(spark, str(tmp_path / "training"), str(tmp_path / "forecast"), str(tmp_path / "out"), **settings)
     assert one == sorted(files.collect())
 
+
+
+def test_density_of_mostly_equal_values(spark):
+    """Equal quartiles leave the bandwidth to the deviation; a constant has no density."""
+    from ledgerlake.operators.stats import kernel_density
+
+    values = [5.0] * 90 + [float(x) for x in range(10)]
+    curve = kernel_density(spark.createDataFrame([(v,) for v in values], "v double"), "v", 50).orderBy("k").collect()
+    deviation = (sum((v - sum(values) / 100) ** 2 for v in values) / 99) ** 0.5
+    width = 1.059 * deviation * 100 ** -0.2
+    for row in curve:
+        kernels = sum(math.exp(-((row.x - v) / width) ** 2 / 2) for v in values)
+        assert math.isclose(row.density, kernels / (100 * width * math.sqrt(2 * math.pi)), rel_tol=1e-9)
+    constant = kernel_density(spark.createDataFrame([(3.0,)] * 4, "v double"), "v", 5).collect()
+    assert [(r.k, r.x, r.density) for r in constant] == [(k, 3.0, None) for k in range(5)]

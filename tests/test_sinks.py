@@ -27,6 +27,24 @@ def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
     assert read_report(spark, root, "2020-06-03", SCHEMA).count() == 0
 
 
+def test_empty_rerun_leaves_an_empty_report(spark, tmp_path):
+    root = str(tmp_path / "reports")
+    rows = spark.createDataFrame([("A", 1)], "account string, total int").selectExpr("account", "cast(total as decimal(38,2)) total")
+    for day in ("2020-06-01", "2020-06-02"):
+        write_report(rows, root, day)
+    write_report(rows.limit(0), root, "2020-06-02")
+    assert [(str(r.report_date), r.account) for r in read_reports(spark, root, SCHEMA).collect()] == [("2020-06-01", "A")]
+    assert "account,total\n" in [open(p).read() for p in glob.glob(f"{root}/report_date=2020-06-02/part-*")]
+
+
+def test_texts_come_back_as_stored(spark, tmp_path):
+    names = ["two\nlines", "", " blank ", 'quo"te, "x"', "a\r\nb", "back\\slash", None, "null", '""', "#1"]
+    rows = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "account string, total int")
+    write_report(rows.coalesce(1), str(tmp_path), "2020-06-01")
+    got = {r.total: r.account for r in read_report(spark, str(tmp_path), "2020-06-01", "account string, total int").collect()}
+    assert got == dict(enumerate(names))
+
+
 def test_multi_date_write_overwrites_only_its_dates(spark, tmp_path):
     root = str(tmp_path / "history")
     rows = spark.createDataFrame([("2020-01-01", "A", 1), ("2020-01-02", "A", 2)],
