@@ -15,6 +15,7 @@ selector finds (untrimmed), or an attribute of that element.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -88,14 +89,20 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {})
         self.stack = [self.root]
         self.record = record
+        self.open_tags = Counter()
+
+    def _pop(self) -> None:
+        self.open_tags[self.stack.pop().tag] -= 1
 
     def _close(self, el: Element) -> None:
         while self.stack and self.stack[-1] is not el:
-            self.stack.pop()
+            self._pop()
         if len(self.stack) > 1:
-            self.stack.pop()
+            self._pop()
 
     def _open(self, tag: str):
+        if not self.open_tags[tag]:
+            return None
         for el in reversed(self.stack):
             if el.tag == tag:
                 return el
@@ -125,11 +132,12 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(el)
         if tag not in VOID:
             self.stack.append(el)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+            self._pop()
 
     def handle_endtag(self, tag):
         el = self._open(tag)
