@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,9 +144,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in byte_batches(batches):
             found, _ = model.hits(batch["__text"])
-            data, offsets = utf8(batch["__text"])
-            letters = np.concatenate([[0], np.cumsum(LETTERS[data] != 32)])
-            blank = (letters[offsets[1:]] == letters[offsets[:-1]]) | (len(model.languages) == 0)
+            lettered = pc.fill_null(pc.match_substring_regex(batch["__text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            blank = ~lettered | (len(model.languages) == 0)
             top = found.max(axis=1, initial=0)
             best = np.where(top > 0, found.argmax(axis=1), model.usual) if len(model.languages) else np.zeros(len(found), int)
             score = np.where(blank, 0.0, top / np.maximum(found.sum(axis=1), 1e-9))

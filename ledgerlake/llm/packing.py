@@ -13,6 +13,7 @@ but for the last one of each bucket, without sorting a bucket in one place.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,24 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space that the split pattern would need too deep a stack for.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2000,}")
+
+
+def count_tokens(encoding, text: str | None) -> int:
+    """Number of tokens of a text, however much white space it holds in a row.
+
+    The pattern makes one piece of white space but for its last character, which goes with
+    what follows.  Long pieces are cut out here and encoded as they are.
+    """
+    count, start, text = 0, 0, text or ""
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        count += len(encoding.encode_ordinary(text[start:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+        start = end
+    return count + len(encoding.encode_ordinary(text[start:]))
+
+
 def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and number of tokens of every text; null texts have none.
 
@@ -45,7 +64,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, shared.value.splitlines())}
         encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in byte_batches(batches):
-            sizes = [len(encoding.encode_ordinary(text)) if text else 0 for text in batch["text"].to_pylist()]
+            sizes = [count_tokens(encoding, text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64())], names=["id", "n_tokens"])
 
     return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -95,20 +114,16 @@ def pack(lengths: DataFrame, id_col: str = "doc_id", buckets: int = BUCKETS, bat
     bound = F.coalesce(*[F.when(F.col("n_tokens") <= b, F.lit(b).cast("bigint")) for b in bounds])
     shards = 1 + sum(bins["n"].to_pylist()) // SHARD_ROWS
     placed = full.withColumns({"bucket_tokens": bound, "shard": F.pmod(F.xxhash64(id_col), F.lit(shards))})
-    # One row per bucket and shard; a batch starts anew with each bucket.
-    starts, first_batch, number = [], 0, 0
-    last = None
-    for row in placed.groupBy("bucket_tokens", "shard").count().orderBy("bucket_tokens", "shard").collect():
-        room = max(1, batch_tokens // row["bucket_tokens"])
-        if row["bucket_tokens"] != last:
-            first_batch += -(-number // max(1, batch_tokens // last)) if last else 0
-            last, number = row["bucket_tokens"], 0
-        starts.append((row["bucket_tokens"], row["shard"], number, first_batch, room))
-        number += row["count"]
-    offsets = spark.createDataFrame(starts, "bucket_tokens bigint, shard bigint, offset bigint, first_batch bigint, room bigint")
+    # A shard's texts are numbered behind those of the bucket's earlier shards; a batch starts anew with each bucket.
+    counts = placed.groupBy("bucket_tokens", "shard").count()
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("bucket_tokens", "shard", F.coalesce(F.sum("count").over(before.partitionBy("bucket_tokens").orderBy("shard")), F.lit(0)).alias("offset"))
+    room = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket_tokens")))
+    sizes = counts.groupBy("bucket_tokens").agg(F.sum("count").alias("texts")).withColumn("room", room)
+    firsts = sizes.select("bucket_tokens", "room", F.coalesce(F.sum(F.ceil(F.col("texts") / F.col("room"))).over(before.orderBy("bucket_tokens")), F.lit(0)).alias("first_batch"))
     order = Window.partitionBy("bucket_tokens", "shard").orderBy(id_col)
     number = F.col("offset") + F.row_number().over(order) - 1
-    packed = (placed.join(offsets, ["bucket_tokens", "shard"]).withColumn("number", number)
+    packed = (placed.join(offsets, ["bucket_tokens", "shard"]).join(F.broadcast(firsts), "bucket_tokens").withColumn("number", number)
               .withColumns({"batch_id": F.col("first_batch") + F.floor(F.col("number") / F.col("room")), "place": (F.col("number") % F.col("room")).cast("int")}))
     rest = lengths.where("n_tokens = 0").withColumns({c: F.lit(None).cast("bigint") for c in ("bucket_tokens", "batch_id")}).withColumn("place", F.lit(None).cast("int"))
     return packed.select(shape).unionByName(rest)

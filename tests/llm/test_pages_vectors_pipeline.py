@@ -5,8 +5,12 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import random
+import time
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -24,12 +28,52 @@ def test_page_text_without_furniture_and_templates(spark):
              (21, None, None, 0), (22, "bad", "", 0), (23, "http://a.example/x", "<![if x]>a<b>b</b> c", 0), (23, "http://a.example/x", "<script>1</script>", 0)]
     found = page_text.extract_page_text(spark.createDataFrame(rows, PAGES)).collect()
     texts = {r.page_id: r.text for r in found if r.page_id != 23}
-    assert texts[3] == "Head 3\n\nBody of & 3\n\nQuoted line" or texts[3] == "Head 3\n\nBody of & 3"
+    assert texts[3] == "Head 3\n\nBody of & 3"  # the quoted line is on every page, outside any article
     assert (texts[20], texts[21], texts[22]) == ("T\n\none two\n\nthree", "", "")
     assert sorted(r.text for r in found if r.page_id == 23) == ["", "ab c"] and all(r.n_chars == len(r.text) for r in found)
     assert page_text.extract_page_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<main class='has-sidebar'><p>a<p>b</main><div>x</div>", "a\n\nb"),
+    ("<div class='layout-with-sidebar'><article><p>a</article></div>", "a"),
+    ("<article class='post ad-free'><p>a<table class='related-work'><tr><td>b</table></article>", "a\n\nb"),
+    ("<form id='page-form'><div class='widget'><article class='sponsored'><p>a</article></div></form>", "a"),
+    ("<nav><h1>Site</h1></nav><h1>Head <i>line</i></h1><p>x<article><h2>b</h2>c</article><h1>later</h1>", "Head line\n\nb\n\nc"),
+    ("<h1>Site</h1><article><h1>Own</h1><p>c</article>", "Own\n\nc"),
+    ("<div class='site-header'>x</div><div id='sidebarLeft'>x</div><div class='post-body'>A longer text</div><div class='comment-list'>" + "x " * 50 + "</div>", "A longer text"),
+    ("<div class='widget'><p>All of the text of this page</div><div class='ad-300'>x</div>", "All of the text of this page"),
+    ("<article><p>a<script>" + "var x;" * 99 + "</script><aside>x</aside></article>", "a")])
+def test_page_furniture_never_takes_the_article_along(spark, html, text):
+    found = page_text.extract_page_text(spark.createDataFrame([(1, "http://a.example/", html, 0)], PAGES)).first()
+    assert (found.text, found.n_chars) == (text, len(text))
+
+
+def test_templates_equal_counting_subtrees_and_may_go_in_turns(spark, monkeypatch):
+    """Boxes of two paragraphs on a varying number of pages; only those on five or more pages of a host go."""
+    draw = random.Random(6)
+    pages, uses = [], Counter()
+    for i in range(120):
+        host, boxes = draw.randrange(4), sorted({int(draw.triangular(0, 40, 0)) for _ in range(4)})
+        uses.update((host, b) for b in boxes)
+        pages.append((i, host, boxes))
+    rows = [(i, f"http://h{host}.example/{i}", f"<h1>Head {i}</h1>" + "".join(f"<div><p>box {b}</p><p>more of {b}</p></div>" for b in boxes), 0) for i, host, boxes in pages]
+    want = {i: "\n\n".join([f"Head {i}"] + [f"box {b}\n\nmore of {b}" for b in boxes if uses[host, b] < 5]) for i, host, boxes in pages}
+    assert any(n >= 5 for n in uses.values()) and any(n == 4 for n in uses.values())
+    for most in (page_text.BROADCAST_SUBTREES, 3):
+        monkeypatch.setattr(page_text, "BROADCAST_SUBTREES", most)
+        assert {r.page_id: r.text for r in page_text.extract_page_text(spark.createDataFrame(rows, PAGES)).collect()} == want
+
+
+def test_many_open_elements_take_time_in_proportion():
+    times = []
+    for size in (5_000, 40_000):
+        start = time.process_time()
+        page_text.page_blocks("<div><b>x" * size)
+        times.append(time.process_time() - start)
+    assert times[1] < 30 * times[0]
+
+
 def test_templates_are_found_beside_copies_and_on_large_hosts(spark):
     box = "<div><p>Join our club</p><p>It is free</p></div>"
     rows = [(i, f"http://copies.example/{i}", f"<body>{box}<h1>Head {min(i, 6)}</h1><p>Body {min(i, 6)}</p>", 0) for i in range(60)]

@@ -245,3 +245,27 @@ def test_batches_are_full_and_hold_every_text_once(spark):
         batches = sorted(i for i in bucket if bucket[i] == b)
         assert all(sizes[i] == max(1, 1000 // b) for i in batches[:-1])
     assert packing.pack(spark.createDataFrame([], "doc_id bigint, n_tokens bigint")).count() == 0
+
+
+def test_long_white_space_counts_like_the_encoder(spark):
+    """Pieces that the encoder's pattern can still handle whole give the same count; longer ones are counted at all."""
+    import tiktoken
+
+    with open(packing.default_vocabulary(), "rb") as file:
+        ranks = {packing.base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read().splitlines())}
+    encoding = tiktoken.Encoding("test", pat_str=packing.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(8)
+    for after in ("", "a", ".", "7", "\x1cb", "é"):
+        for space in (" " * 5000, "\n" * 4000 + " ", " \t" * 3000, "".join(draw.choices(" \n\t\r　\xa0", k=9000)), " " * 3000 + "b" + "\n" * 3000):
+            text = f"one two{space}{after}"
+            assert packing.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    counted = {r.doc_id: r.n_tokens for r in packing.token_counts(_docs(spark, [(1, " " * 10_000_000), (2, " " * 10_000_000 + "a"), (3, None)]), packing.default_vocabulary()).collect()}
+    assert counted == {1: 10_000_000, 2: 10_000_000, 3: 0}
+
+
+def test_signs_are_no_letters(spark):
+    docs = [(i, text, ["xx", "yy"][i % 2]) for i, text in enumerate(["tamo rilu veska", "éo ñandú für"] * 30)]
+    filters = language_id.fit_language_filters(spark.createDataFrame(docs, "doc_id bigint, text string, lang string"))
+    found = language_id.identify_languages(_docs(spark, [(1, "12 € – 34"), (2, "…“”👍"), (3, "é"), (4, "中")]), filters).collect()
+    assert [(r.lang_pred == "und", r.score == 0) for r in sorted(found, key=lambda r: r.doc_id)][:2] == [(True, True)] * 2
+    assert all(r.lang_pred != "und" for r in found if r.doc_id > 2)
