@@ -125,6 +125,42 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def _recall(found, ids, points, queries):
+    """Every query has all 20 neighbours; returns the share of the true ones."""
+    hits = 0
+    for query in queries:
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        mine = {r.vec_id for r in found if r.query_id == ids[query]}
+        assert len(mine) == 20
+        hits += len(mine & {ids[i] for i in np.lexsort((ids, -scores))[:20]})
+    return hits / 20 / len(queries)
+
+
+def test_neighbours_are_complete_in_uneven_groups(spark):
+    draw = np.random.default_rng(5)
+    points = np.concatenate([draw.normal(size=(1990, 8)) * 0.05 + [3, *[0] * 7], draw.normal(size=(10, 8)) * 0.05 - [0, 3, *[0] * 6]])
+    order = draw.permutation(len(points))
+    points = points[order]
+    queries = sorted({*range(0, 2000, 40), *(order >= 1990).nonzero()[0].tolist()})
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, F.col("vec_id").isin(queries)).collect()
+    assert _recall(found, np.arange(2000), points, queries) >= 0.9
+
+
+def test_one_huge_vector_changes_nothing_for_others(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    points = draw.normal(size=(600, 8))
+    points[77] = 0
+    points[77, 0] = 1e200
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    for most in (neighbours.BLOCK_ROWS, 50):  # the second: several blocks and turns
+        monkeypatch.setattr(neighbours, "BLOCK_ROWS", most)
+        found = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0).collect()
+        assert _recall(found, np.arange(600), points, range(0, 600, 20)) >= 0.9
+        assert {r.rank for r in found if r.vec_id == 77} == {1}
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
     folder = os.path.join(data_root(), "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({"secrets": F.lit(1), "score": F.lit("s"), "id": F.lit(2)})
