@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, StringStartsWith
 from pyspark.sql.types import StructType
 
-from ledgerlake.session import new_output_dir
+from ledgerlake.session import computed_once, new_output_dir
 
 SCHEMA = ("record_type string, record_id string, target_uri string, date string, refers_to string, payload_digest string, "
           "payload_bytes bigint, payload binary")
@@ -32,6 +32,8 @@ PARTITION_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
 # Shorter payloads are stored every time: a reference would take as much space.
 LEAST_SHARED_BYTES = 100
+# Up to this many repeated payloads (about 100 bytes each) are sent to every executor; beyond it pages are joined by a shuffle.
+BROADCAST_PAYLOADS = 500_000
 RECORD_END = "\r\n\r\n"
 
 
@@ -173,13 +175,17 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
 
     A null page is an empty payload.  Payloads under LEAST_SHARED_BYTES are always stored.
     A page without an id is stored and never referred to.  A null URL leaves its header out.
+    Repeated payloads are found from digests and ids, so pages themselves are read twice
+    instead of being shuffled.
     """
     payload = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "bytes": F.octet_length("payload")})
-    shared = (rows.where((F.col("bytes") >= LEAST_SHARED_BYTES) & F.col("id").isNotNull())
-              .groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").drop("last"))
-    rows = rows.join(shared, "digest", "left")
+    shared = computed_once(rows.where((F.col("bytes") >= LEAST_SHARED_BYTES) & F.col("id").isNotNull())
+                           .groupBy(F.unhex("digest").alias("key")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                           .where("first <> last").drop("last"))
+    few = shared.count() <= BROADCAST_PAYLOADS
+    rows = rows.join(F.broadcast(shared) if few else shared, F.unhex("digest") == F.col("key"), "left")
     revisit = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "bytes", F.lit("\r\n\r\n"))
     content = F.concat(http, F.when(revisit, "").otherwise(F.col("payload")))

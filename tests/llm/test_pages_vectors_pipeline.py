@@ -84,7 +84,9 @@ def test_templates_are_found_beside_copies_and_on_large_hosts(spark):
     assert (texts[50], texts[103], texts[203]) == ("Head 6\n\nBody 6", "A longer text without any headline 3", "Head 3\n\nBody 3")
 
 
-def test_archives_return_what_was_written(spark, tmp_path):
+@pytest.mark.parametrize("most_broadcast", [warc.BROADCAST_PAYLOADS, 0])
+def test_archives_return_what_was_written(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(warc, "BROADCAST_PAYLOADS", most_broadcast)
     long = "é" + "x" * 200
     rows = [(3, "http://a", long, 0), (1, None, long, 0), (2, "u v\nw", "WARC/1.1\r\n\r\n" * 20, 0), (None, "n", long, 0), (5, "s", None, 0), (6, "s", "", 0)]
     path = new_output_dir(spark, "warc-test")
