@@ -9,8 +9,8 @@ views, reference checks and column profiles.
                               and quarantined lines stored apart.
 - ``distinct_counts_approx``  approximate distinct values per column.
 
-Current-state tables are ``ChangeTable``s: batches are stored as they come and merged on
-read, so neither their order nor a repeat matters.
+Batches are stored as they come and merged on read, so neither their order nor a repeat
+matters.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.rows import latest_per_key
 from ledgerlake.plans import erp
 from ledgerlake.session import new_output_dir
-from ledgerlake.sinks.snapshots import ChangeTable
-from ledgerlake.sources.tables import SCHEMAS, Tables
+from ledgerlake.sinks.batches import has_batch, read_batches, store_batch
+from ledgerlake.sources.tables import Tables, schema_of
 
 TRANSACTION_KEY = ["transaction_id"]
 SHIPPING_ACCOUNT_ID = 123
@@ -49,21 +49,24 @@ def merge_lines(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(erp.LINE_KEYS)
 
 
-def transaction_table(spark: SparkSession, root: str) -> ChangeTable:
-    """Current-state table of transaction headers."""
-    return ChangeTable(spark, root, SCHEMAS["erp_transactions"], merge_transactions)
+def stored_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored version of the headers kept under ``root``."""
+    return read_batches(spark, root, schema_of("erp_transactions")).drop("batch")
 
 
-def line_table(spark: SparkSession, root: str) -> ChangeTable:
-    """Current table of transaction lines."""
-    return ChangeTable(spark, root, SCHEMAS["erp_lines"], merge_lines)
+def stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All stored lines kept under ``root``, repeats included."""
+    return read_batches(spark, root, schema_of("erp_lines")).drop("batch")
 
 
-def upsert(target: ChangeTable, batches: Iterable[tuple[str, DataFrame]]) -> ChangeTable:
-    """Apply named batches; those already stored are skipped."""
+def upsert(spark: SparkSession, root: str, batches: Iterable[tuple[str, DataFrame]]) -> list[str]:
+    """Store named batches under ``root``, skipping those stored already; returns the names of the new ones."""
+    new = []
     for name, batch in batches:
-        target.apply(name, batch)
-    return target
+        if not has_batch(spark, root, name):
+            store_batch(batch, root, name)
+            new.append(name)
+    return new
 
 
 def extract_name(extract: DataFrame) -> tuple[Column, Column]:
@@ -162,16 +165,18 @@ def run_transactions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_erp_transactions_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Replay the stored header extract as quarterly batches into a current-state table."""
-    target = transaction_table(spark, target_dir or new_output_dir(spark, "erp_transactions_current"))
-    return upsert(target, period_batches(Tables(spark, tables_dir).erp_transactions)).read()
+    root = target_dir or new_output_dir(spark, "erp_transactions_current")
+    upsert(spark, root, period_batches(Tables(spark, tables_dir).erp_transactions))
+    return merge_transactions(stored_transactions(spark, root))
 
 
 def run_erp_lines_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge the line extract into a current table keyed by transaction and line."""
-    target = line_table(spark, target_dir or new_output_dir(spark, "erp_lines_current"))
+    root = target_dir or new_output_dir(spark, "erp_lines_current")
     extract = Tables(spark, tables_dir).erp_lines
     content = extract.agg(*extract_name(extract)).first()
-    return upsert(target, [(f"extract-{content['rows']}-{content['sum']}", extract)]).read()
+    upsert(spark, root, [(f"extract-{content['rows']}-{content['sum']}", extract)])
+    return merge_lines(stored_lines(spark, root))
 
 
 def run_erp_lines_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparisons import assert_same_rows
-from ledgerlake.plans import discounts, discounts_sql, inventory_sql, maintenance, maintenance_sql
+from ledgerlake.plans import discounts, discounts_sql, inventory, inventory_sql, maintenance, maintenance_sql
+from ledgerlake.sinks.batches import read_batches, store_batch
 from ledgerlake.sinks.reports import read_report
-from ledgerlake.sinks.snapshots import COMPACT_AFTER, ChangeTable, ResultTable
-from ledgerlake.sources.tables import SCHEMAS, read_table
+from ledgerlake.sources.tables import SCHEMAS, read_table, schema_of
 from ledgerlake.streaming import erp as streams
 
 
@@ -22,15 +22,14 @@ def _sorted(df):
 def test_upsert_same_for_any_split_and_restart(spark, sf_small, tmp_path):
     extract = read_table(spark, sf_small, "erp_transactions")
     quarterly = maintenance.period_batches(extract, period="quarter")
-    a = maintenance.transaction_table(spark, str(tmp_path / "a"))
-    maintenance.upsert(a, quarterly[:3])
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    assert maintenance.upsert(spark, a, quarterly[:3]) == [name for name, _ in quarterly[:3]]
     # a stop after three batches; the restart sees all batches and applies only the rest
-    restarted = maintenance.transaction_table(spark, str(tmp_path / "a"))
-    assert restarted.batches() == [name for name, _ in quarterly[:3]]
-    maintenance.upsert(restarted, quarterly)
-    b = maintenance.upsert(maintenance.transaction_table(spark, str(tmp_path / "b")), maintenance.period_batches(extract, period="year"))
-    assert _sorted(restarted.read()) == _sorted(b.read())
-    assert_same_rows(b.read(), sf_small, maintenance_sql.ERP_TRANSACTIONS_UPSERT_SQL)
+    assert maintenance.upsert(spark, a, quarterly) == [name for name, _ in quarterly[3:]]
+    maintenance.upsert(spark, b, maintenance.period_batches(extract, period="year"))
+    by_quarter, by_year = [maintenance.merge_transactions(maintenance.stored_transactions(spark, root)) for root in (a, b)]
+    assert _sorted(by_quarter) == _sorted(by_year)
+    assert_same_rows(by_year, sf_small, maintenance_sql.ERP_TRANSACTIONS_UPSERT_SQL)
 
 
 def test_later_extracts_extend_periods_already_applied(spark, sf_small, tmp_path):
@@ -50,18 +49,18 @@ def test_older_version_never_replaces_newer(spark, tmp_path):
         .withColumn("last_modified", F.lit("2020-05-02 00:00:00").cast("timestamp_ntz"))
     old = new.withColumn("status", F.lit("Open")).withColumn(
         "last_modified", F.lit("2020-05-01 00:00:00").cast("timestamp_ntz"))
-    table = maintenance.upsert(maintenance.transaction_table(spark, str(tmp_path / "t")), [("new", new), ("old", old)])
-    assert [r.status for r in table.read().collect()] == ["Paid In Full"]
+    maintenance.upsert(spark, str(tmp_path / "t"), [("new", new), ("old", old)])
+    state = maintenance.merge_transactions(maintenance.stored_transactions(spark, str(tmp_path / "t")))
+    assert [r.status for r in state.collect()] == ["Paid In Full"]
 
 
-def test_small_batches_store_only_their_rows_until_merged(spark, tmp_path):
-    table = ChangeTable(spark, str(tmp_path / "t"), "id bigint", lambda rows: rows.distinct())
-    for i in range(COMPACT_AFTER + 2):
-        assert table.apply(f"b{i}", spark.createDataFrame([(i // 2,)], "id bigint"))
-    assert not table.apply("b0", spark.createDataFrame([(99,)], "id bigint"))
-    assert [r.id for r in table.read().orderBy("id").collect()] == list(range(COMPACT_AFTER // 2 + 1))
-    stored = [p.name for p in (tmp_path / "t").iterdir()]
-    assert sum(n.startswith("base=") for n in stored) == 1
+def test_a_batch_stored_again_replaces_only_itself(spark, tmp_path):
+    root, rows = str(tmp_path / "t"), spark.range(6)
+    assert read_batches(spark, root, rows.schema).count() == 0
+    store_batch(rows.where("id < 4"), root, "a-1")  # stopped and repeated with all of its rows
+    store_batch(rows.where("id = 5"), root, "b-1")
+    store_batch(rows.where("id < 5"), root, "a-1")
+    assert _sorted(read_batches(spark, root, rows.schema)) == [(i, "a-1") for i in range(5)] + [(5, "b-1")]
 
 
 def _split_by_quarter(spark, sf_dir, name, column, folder):
@@ -81,7 +80,8 @@ def test_streams_over_many_micro_batches(spark, sf_small, tmp_path):
     for static in ("erp_entities", "erp_items", "erp_item_prices", "erp_lists"):
         read_table(spark, sf_small, static).write.parquet(os.path.join(folder, f"{static}.parquet"))
     history = streams.run_discount_history_stream(spark, folder, str(tmp_path / "history"), files_per_trigger=1)
-    assert len(ResultTable(spark, str(tmp_path / "history" / "history"), streams.HISTORY_SCHEMA, ["report_date"]).updates()) > 5
+    stored = read_batches(spark, str(tmp_path / "history" / "erp_transactions"), schema_of("erp_transactions"))
+    assert stored.select("batch").distinct().count() > 5
     assert_same_rows(history, sf_small, discounts_sql.DISCOUNT_HISTORY_SQL)
     shipped = streams.run_last_fulfilment_stream(spark, folder, str(tmp_path / "shipped"), files_per_trigger=1)
     assert_same_rows(shipped, sf_small, inventory_sql.LAST_FULFILMENT_SQL)
@@ -113,18 +113,15 @@ def test_stream_resumes_when_more_files_land(spark, sf_small, tmp_path):
 
 
 def test_stream_stopped_before_its_result_is_finished_on_restart(spark, sf_small, tmp_path, monkeypatch):
-    replace = ResultTable.replace
-
     def stop(*args):
         raise RuntimeError("stopped")
 
-    for run, sql in ((streams.run_discount_history_stream, discounts_sql.DISCOUNT_HISTORY_SQL),
-                     (streams.run_last_fulfilment_stream, inventory_sql.LAST_FULFILMENT_SQL)):
+    for run, sql, module, step in ((streams.run_discount_history_stream, discounts_sql.DISCOUNT_HISTORY_SQL, streams, "write_reports"),
+                                   (streams.run_last_fulfilment_stream, inventory_sql.LAST_FULFILMENT_SQL, inventory, "last_fulfilment")):
         root = str(tmp_path / run.__name__)
-        monkeypatch.setattr(ResultTable, "replace", stop)
-        with pytest.raises(Exception, match="stopped"):
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+            patched.setattr(module, step, stop)
             run(spark, sf_small, root)
-        monkeypatch.setattr(ResultTable, "replace", replace)
         assert_same_rows(run(spark, sf_small, root), sf_small, sql)
 
 
