@@ -57,6 +57,16 @@ def _bit_planes(registers: np.ndarray) -> np.ndarray:
                      for p in range(PLANES)], axis=1).reshape(len(registers), 2 * PLANES)
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.reshape(-1).view(np.int64)), rows.shape[1]).cast(pa.list_(pa.int64()))
+
+
+def _prints(sets: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Two sums over each set, which equal sets share."""
+    sums = [np.concatenate([[0], np.cumsum(mix(sets + np.uint64(k)), dtype=np.uint64)]).astype(np.uint64) for k in (1, 2)]
+    return _lists(np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1))
+
+
 def _sign(batches):
     for batch in byte_batches(batches, 1 << 20):
         sets, bounds = shingle_sets(batch["text"])
@@ -66,11 +76,8 @@ def _sign(batches):
         for r in range(BAND_REGISTERS):
             keys = mix(keys + registers[:, r::BAND_REGISTERS])
         keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
-        sums = [np.concatenate([[0], np.cumsum(mix(sets + np.uint64(k)), dtype=np.uint64)]).astype(np.uint64) for k in (1, 2)]
-        prints = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1)
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(pa.list_(pa.int64()))
-                 for x in (prints, keys, _bit_planes(registers))]
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes), *lists], names=["id", "size", "print", "bands", "planes"])
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes), _prints(sets, bounds), _lists(keys), _lists(_bit_planes(registers))],
+                                         names=["id", "size", "print", "bands", "planes"])
 
 
 def _could_reach(a: str, b: str, threshold: float) -> Column:
@@ -86,8 +93,8 @@ def _could_reach(a: str, b: str, threshold: float) -> Column:
 def _set_column(batches):
     for batch in byte_batches(batches):
         sets, bounds = shingle_sets(batch["text"])
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.view(np.int64)))],
-                                         names=["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["id"], _prints(sets, bounds), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.view(np.int64)))],
+                                         names=["id", "print", "shingles"])
 
 
 def _verifier(percent: int):
@@ -110,7 +117,8 @@ def _sets_of(texts: DataFrame, members: DataFrame) -> DataFrame:
     """
     members = members.checkpoint()
     chosen = F.broadcast(members) if members.count() <= BROADCAST_IDS else members
-    return texts.join(chosen, "id", "left_semi").mapInArrow(_set_column, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
+    return texts.join(chosen, "id", "left_semi").mapInArrow(_set_column, "id bigint, print array<bigint>, shingles array<bigint>").groupBy("id").agg(
+        F.max_by("shingles", F.struct(F.size("shingles"), "print")).alias("shingles"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -168,14 +176,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` (least id reachable over links, itself included) and ``kept``
     (whether it is that document).  ``percent`` is the least similarity of a link.
     Null, empty and blank texts have an empty set and no links.  Texts under five
-    words are one shingle.  Rows that repeat an id count as one document; a null id
-    gets a null component and is kept.  Other columns of ``docs`` are not read.
+    words are one shingle.  Rows that repeat an id count as one document, whose text is the
+    one with the largest set (of equally large ones, that with the largest sums of hashes); a
+    null id gets a null component and is kept.  Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     scratch_dir(spark)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = texts.mapInArrow(_sign, "id bigint, size bigint, print array<bigint>, bands array<bigint>, planes array<bigint>").checkpoint()
     linkable = signed.where("size > 0 and id is not null")
+    text = F.struct("size", "print")
+    repeated = (linkable.groupBy("id").agg(F.max(text).alias("largest"), F.min(text).alias("least")).where("largest <> least")
+                .select("id", "largest").checkpoint())
+    if not repeated.isEmpty():
+        linkable = linkable.join(repeated, "id", "left").where(F.col("largest").isNull() | (F.col("largest") == text)).drop("largest")
 
     equal = (linkable.groupBy(F.col("print")[0].alias("p0"), F.col("print")[1].alias("p1"), "size")
              .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").drop("last").checkpoint())

@@ -194,8 +194,8 @@ def mask_secrets(docs: DataFrame, forest: SecretForest, text_col: str = "text")
                     if chance >= CUTOFF:
                         spans[i].append({"start": a, "end": b, "score": float(chance)})
             for i, found in enumerate(spans):
-                for span in reversed(found):
-                    texts[i] = texts[i][:span["start"]] + MASK + texts[i][span["end"]:]
+                if found:
+                    texts[i] = MASK.join(texts[i][a:b] for a, b in zip([0, *(s["end"] for s in found)], [*(s["start"] for s in found), None]))
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == text_col else batch[n] for n in names] + [pa.array(spans, item)],
                                              names=[*names, "secrets"])
 

@@ -1,7 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Documents carry labels, tokens don't, so token labels are derived first.  Tokens are
-compared by their stem (the first six bytes), which joins inflected and compound forms.
+compared by their stem (the first six characters), which joins inflected and compound forms.
+Scripts written without spaces, such as Chinese, Japanese or Thai, give a token for every
+two neighbouring characters.
 A stem is suspicious when it sits in toxic documents far more often than chance
 allows, given how many stems are tested.  A document only counts for a stem if it was the first to
 show it behind some other word, so neither a much-copied text nor one that repeats
@@ -25,11 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.llm.samples import bounded_sample, in_fold
-from ledgerlake.llm.words import LOWER, Words, byte_batches, mix, split_words
+from ledgerlake.llm.words import LOWER, Words, byte_batches, mix, utf8
 from ledgerlake.session import scratch_dir
 
 TRAINING_ROWS = 20_000
-STEM_BYTES = 6
+STEM_LETTERS = 6
 # Stems that may end up on the list by chance, as a power of e.
 CHANCE_STEMS = -3.0
 # How much more often than usual a suspicious stem's documents are toxic.
@@ -41,20 +43,63 @@ CUTOFF = 0.3
 # Token bytes: letters, digits and everything beyond ASCII; the rest separates tokens.
 GAPS = np.ones(256, bool)
 GAPS[48:58] = GAPS[65:91] = GAPS[97:123] = GAPS[128:] = False
+STEM_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _tokens(texts: pa.Array) -> Words:
+# First and last character of each script (or part of one) that is written without spaces.
+UNSPACED = ["\u0e00\u0eff", "\u1000\u109f", "\u1780\u17ff", "\u3040\u9fff", "\U00020000\U0002ffff"]
+
+
+@dataclass
+class Tokens(Words):
+    """Words with the byte position behind each."""
+
+    ends: np.ndarray
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Positions of the characters that belong to a script without spaces; they have three or four bytes."""
+    at = (data >= 0xE0).nonzero()[0]
+    code = (data[at].astype(np.int64) << 16) + (data[at + 1].astype(np.int64) << 8) + data[at + 2]
+    found = np.zeros(len(at), bool)
+    for first, last in UNSPACED:
+        low, high = (int.from_bytes(c.encode()[:3], "big") for c in (first, last))
+        found |= (code >= low) & (code <= high)
+    return at[found]
+
+
+def _tokens(texts: pa.Array) -> Tokens:
     """The tokens of each text, with the hash of their stem."""
-    tokens = split_words(texts, GAPS)
-    ends = tokens.offsets[tokens.texts + 1]
-    stems = np.zeros(len(tokens.starts), np.uint64)
-    inside = np.ones(len(stems), bool)
-    for k in range(STEM_BYTES):
-        at = tokens.starts + k
-        letters = tokens.data[np.minimum(at, len(tokens.data) - 1)] if len(stems) else np.zeros(0, np.uint8)
-        inside &= (at < ends) & ~GAPS[letters]
-        stems = (stems << np.uint64(8)) | np.where(inside, LOWER[letters], 0).astype(np.uint64)
-    return replace(tokens, hashes=mix(stems))
+    data, offsets = utf8(texts)
+    inside = ~GAPS[data]
+    single = _unspaced(data)
+    widths = 3 + (data[single] >= 0xF0)
+    for k in range(4):
+        inside[(single + k)[widths > k]] = False
+    # A text's first byte begins a word, whatever the text before it ends with.
+    edges = np.zeros(len(data) + 1, bool)
+    edges[offsets] = True
+    before, after = np.concatenate([[False], inside]), np.concatenate([inside, [False]])
+    starts = (after & (~before | edges)).nonzero()[0]
+    ends = (before & (~after | edges)).nonzero()[0]
+    if len(single):
+        close = single + widths
+        paired = np.concatenate([(close[:-1] == single[1:]) & ~edges[single[1:]], [False]])
+        starts, ends = np.concatenate([starts, single]), np.concatenate([ends, np.where(paired, np.roll(close, -1), close)])
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], ends[order]
+
+    size = np.minimum(ends - starts, STEM_LETTERS)
+    letters = (data & 0xC0) != 0x80
+    if not letters.all():
+        places = np.concatenate([letters.nonzero()[0], np.full(STEM_LETTERS, len(data))])
+        size = np.minimum(ends, places[np.cumsum(letters)[starts] - 1 + STEM_LETTERS]) - starts
+    stems = np.zeros(len(starts), np.uint64)
+    live = np.arange(len(starts))
+    for k in range(size.max(initial=0)):
+        live = live[size[live] > k]
+        stems[live] = stems[live] * STEM_BASE + LOWER[data[starts[live] + k]] + np.uint64(1)
+    return Tokens(mix(stems), starts, np.searchsorted(starts, offsets), data, offsets, ends)
 
 
 def _contexts(batches):
@@ -143,16 +188,8 @@ class ToxicityField:
         ahead = at - np.where(same, np.concatenate([[0], at[:-1] + 1]) if len(at) else at, tokens.bounds[owner])
         behind = np.where(np.concatenate([same[1:], [False]]), np.concatenate([ahead[1:], [0]]), tokens.bounds[owner + 1] - at - 1) if len(at) else at
         chance = self.marginals(numbers[at], ahead, owner, behind)
-        begin = tokens.starts[at]
-        end = begin.copy()
-        open_ends = np.arange(len(end))
-        while len(open_ends):
-            inside = end[open_ends] < tokens.offsets[owner[open_ends] + 1]
-            inside[inside] = ~GAPS[tokens.data[end[open_ends][inside]]]
-            open_ends = open_ends[inside]
-            end[open_ends] += 1
         shift = tokens.offsets[owner]
-        return owner, begin - shift, end - shift, chance, numbers[at]
+        return owner, tokens.starts[at] - shift, tokens.ends[at] - shift, chance, numbers[at]
 
 
 def _chains(lexicon: np.ndarray):

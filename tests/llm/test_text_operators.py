@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -61,6 +62,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.n_shingles == len(_shingles(dict(rows)[i])) and r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_repeated_ids_count_with_their_largest_text(spark):
+    long, short, other = _text(1, 80), _text(2, 40), _text(3, 60)
+    rows = [(1, short), (2, long), (2, short), (2, None), (3, long + " end"), (4, other), (4, other), (5, other)]
+    for order in (rows, rows[::-1]):
+        found = near_duplicates.near_duplicates(_docs(spark, order).repartition(3)).collect()
+        assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted(
+            (i, len(_shingles(t)), {1: 1, 2: 2, 3: 2, 4: 4, 5: 4}[i]) for i, t in rows)
+
+
 def test_links_within_one_family_match_brute_force(spark):
     """All documents share one bucket and start alone: variants of one text, some with common edits, and unlike texts."""
     base = _text(3, 120).split()
@@ -102,6 +112,72 @@ def test_toxicity_finds_spans_and_held_out_documents(spark):
     assert {r.predicted for r in toxicity.score_toxicity(new, untrained).collect()} == {0}
 
 
+def test_tokens_match_a_character_loop():
+    unspaced = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0x20000, 0x2FFFF)]
+
+    def kind(c):
+        return "dense" if any(a <= ord(c) <= b for a, b in unspaced) else "word" if c.isascii() and c.isalnum() or not c.isascii() else "gap"
+
+    def tokens(text):
+        at = 0
+        while at < len(text):
+            end = at + 1
+            if kind(text[at]) == "dense":
+                yield text[at:at + 2] if kind(text[at + 1:at + 2] or " ") == "dense" else text[at]
+            elif kind(text[at]) == "word":
+                while kind(text[end:end + 1] or " ") == "word":
+                    end += 1
+                yield text[at:end]
+            at = end
+
+    draw = random.Random(4)
+    texts = ["", None, "中", "a中", "中a", "é", "привет мир"] + ["".join(draw.choices("ab Zé я,中文ไท\U00020001\U0001f600", k=draw.randrange(30))) for _ in range(300)]
+    found = toxicity._tokens(pa.array(texts, pa.string()))
+    words = [found.data[a:b].tobytes().decode() for a, b in zip(found.starts, found.ends)]
+    assert [words[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])] == [list(tokens(t or "")) for t in texts]
+    stems = {}
+    for word, stem in zip(words, found.hashes):
+        key = "".join(c.lower() if c.isascii() else c for c in word[:6])
+        assert stems.setdefault(key, stem) == stem
+    assert len(set(stems.values())) == len(stems)
+
+
+def test_marginals_match_all_labellings():
+    emit, move = np.array([-1.5, 2.0, 0.4]), np.array([[0.3, -1.1], [-0.4, 0.9]])
+    lexicon = toxicity._tokens(pa.array(["zork blarg"])).hashes  # stand for insults
+    numbers = dict(zip(lexicon.tolist(), (1, 2)))
+    order = np.argsort(lexicon)
+    field = toxicity.ToxicityField(lexicon[order], emit[[0, *(order + 1)]], move, np.zeros(3))
+    texts = ["zork", "so zork", "zork you zork blarg", "a b c blarg d e zork f", "nothing here"]
+    owner, begin, _, chance, _ = field.tag(pa.array(texts))
+    expected = []
+    for text in texts:
+        words = [numbers.get(h, 0) for h in toxicity._tokens(pa.array([text])).hashes.tolist()]
+        total, toxic = 0.0, np.zeros(len(words))
+        for labels in itertools.product((0, 1), repeat=len(words) + 1):  # the first stands before the text
+            weight = 1e-9 if labels[0] else 1.0
+            for before, label, word in zip(labels, labels[1:], words):
+                weight *= math.exp(move[before, label] + label * emit[word])
+            total, toxic = total + weight, toxic + weight * np.array(labels[1:])
+        expected += [x / total for x, word in zip(toxic, words) if word]
+    assert chance == pytest.approx(expected) and len(expected) == 7
+
+
+def test_toxicity_in_other_scripts(spark):
+    # "坏蛋" and "дурачина" stand for insults; the other words only fill the texts and share their beginnings.
+    han, cyrillic = "今天我们去公园散步然后回家吃饭看书", ["дом", "дура́к", "дурно", "поле", "река", "город", "ветер"]
+    rows = []
+    for i in range(400):
+        draw = random.Random(i)
+        clean = "".join(draw.choices(han, k=30)) if i % 2 else " ".join(draw.choices(cyrillic, k=20))
+        insult = ("坏蛋" if i % 2 else " дурачина ") if i % 8 < 2 else ""
+        rows.append((i, clean + insult + (clean[::-1] if i % 2 else " ".join(draw.choices(cyrillic, k=5))), int(i % 8 < 2)))
+    field = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    new = ["我们今天坏蛋去公园", "我们今天去公园", "река дурачина поле", "река дурно поле"]
+    found = toxicity.score_toxicity(_docs(spark, list(enumerate(new))), field).collect()
+    assert [r.predicted for r in found] == [1, 0, 1, 0]
+
+
 def test_languages_of_held_out_texts(spark):
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["strå", "ven", "gel", "und"], "cc": ["que", "ción", "llo", "ez"]}
 
@@ -207,6 +283,14 @@ def test_secrets_are_masked_and_other_long_values_stay(spark):
     assert sum(len(r.secrets) for r in secrets.mask_secrets(new, nothing).collect()) == 0
 
 
+def test_a_long_text_with_many_secrets(spark):
+    rows = [(i, f'token = "{_key(i)}" for order 1234567890{i:08d}') for i in range(100)]
+    forest = secrets.fit_secret_forest(secrets.seed_findings(_docs(spark, rows)))
+    parts = [(f'{_text(i, 8)} token = "', _key(i + 1000), '" ') for i in range(20_000)]
+    found = secrets.mask_secrets(_docs(spark, [(1, "".join(map("".join, parts)))]), forest).first()
+    assert found.text == "".join(before + secrets.MASK + after for before, _, after in parts) and len(found.secrets) == len(parts)
+
+
 def test_unquoted_credentials_are_learned_and_masked(spark):
     def key(seed, characters="abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"):
         """A made-up key."""
