@@ -83,3 +83,17 @@ def test_no_unit_is_used_twice(spark, folder):
             if entry.kit_id == row.kit_id:
                 used[row.so_number, entry.member_id] = used.get((row.so_number, entry.member_id), 0) + row.kits * entry.need
     assert used and all(units <= have[key] for key, units in used.items())
+
+
+def test_matches_found_by_rarest_member_equal_scoring_every_pair(spark):
+    draw = random.Random(8)
+    amounts = [1.0, 1.0, 1.0, 1.0, 0.5, 2.0, 0.0, -1.0, None]
+    bills = [("No", [(draw.randint(1, 9), draw.choice(amounts)) for _ in range(draw.randint(1, 4))]) for _ in range(60)]
+    bills += [("No", [(1, 1.0), (i, 1.0)]) for i in range(2, 10)] + [("No", [(3, None)]), ("No", [(1, 1.0), (12, 1.0)])]
+    bom = kits.kit_bom(items_table(spark, bills))
+    # Item 1 is on every order.
+    lines = [(f"S{o}", i, "candidate") for o in range(80) for i in {1, *draw.choices(range(1, 10), k=draw.randint(0, 5))}]
+    classes = spark.createDataFrame(lines, "so_number string, item_id bigint, class string")
+    scored = kits.kit_detection(classes, bom).where("match = 'YES'").select("so_number", "kit_id", "kit").collect()
+    found = kits.detected_matches(classes, bom).collect()
+    assert len(found) > 100 and sorted(found) == sorted(scored)
