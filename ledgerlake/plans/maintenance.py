@@ -90,14 +90,16 @@ def validate_lines(lines: DataFrame, transactions: DataFrame, items: DataFrame,
                    lists: DataFrame) -> DataFrame:
     """Distinct lines with ``reason`` = the first failed check, or NULL when all pass."""
     headers = transactions.select("transaction_id").distinct().withColumn("__h", F.lit(True))
-    known_items = items.select("item_id").distinct().withColumn("__i", F.lit(True))
+    # Few items are unknown, so their join gathers no popular item's lines in one task.
+    unknown_items = (lines.select("item_id").distinct().join(items.select("item_id"), "item_id", "left_anti")
+                     .withColumn("__unknown", F.lit(True)))
     places = erp.locations(lists).select("location_id").withColumn("__l", F.lit(True))
     # Repeats go after the header join, whose partitioning serves both.
     checked = (lines.join(headers, "transaction_id", "left").dropDuplicates(erp.LINE_KEYS)
-               .join(known_items, "item_id", "left")
+               .join(unknown_items, "item_id", "left")
                .join(places, "location_id", "left"))
     reason = (F.when(F.col("__h").isNull(), "no_header")
-              .when(F.col("__i").isNull(), "unknown_item")
+              .when(F.col("item_id").isNull() | F.col("__unknown").isNotNull(), "unknown_item")
               .when(F.col("location_id").isNotNull() & F.col("__l").isNull(), "unknown_location")
               .when(F.col("item_count").isNull(), "null_count"))
     return checked.select(*lines.columns, reason.alias("reason"))
