@@ -197,3 +197,12 @@ def test_post_history_by_hand(spark):
            for r in listings.post_history(spark.createDataFrame(rows, "url string, fetched_at timestamp_ntz, html string")).collect()]
     assert sorted(got, key=str) == sorted([("p1", "/a", "3", 1, 3), ("p1", "/a", "5", 3, 4), ("p1", "/a", "3", 6, None),
                                            ("p1", "/b", "1", 1, 5), ("p2", "/a", "3", 8, None)], key=str)
+
+
+def test_records_of_more_pages_than_are_held_at_once(spark):
+    from ledgerlake.functions import html
+
+    count = 2 * html.PAGES_AT_ONCE + 1
+    pages = spark.range(0, count, 1, 1).selectExpr("id", "concat('<p>', id, '</p>') AS html")
+    found = pages.select("id", html.records_column("html", "p", {"text": ("b", None)}).alias("r")).selectExpr("id", "size(r) AS n").collect()
+    assert [tuple(r) for r in found] == [(i, 1) for i in range(count)]
