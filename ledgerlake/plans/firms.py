@@ -54,35 +54,41 @@ def firm_groups(records: DataFrame) -> DataFrame:
     return grouped.join(ids, "firm", "left").select("tax_id", "name", "address", "firm_id", F.coalesce("tax_ids", F.lit(0)).cast("bigint").alias("tax_ids"))
 
 
+def neighbouring_characters(name: str) -> Column:
+    """The distinct pairs of neighbouring characters in a name of two or more."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) - 1), lambda i: F.substring(name, i, F.lit(2))))
+
+
 def similar_names(left: DataFrame, right: DataFrame, percent: int = LEAST_SIMILARITY_PERCENT) -> DataFrame:
     """All pairs of names (``left``, ``right``, ``similarity``) that share enough pairs of neighbouring characters.
 
     Both tables have one column of distinct names.  Similarity is the number of shared
-    character pairs by the number of all.  Two names that reach ``percent`` must share one of
+    character pairs by the number of all.  Two names that reach ``percent`` must share some of
     their rarest pairs, so only names that do are compared, and endings that most names have
-    lead to no comparison.
+    lead to no comparison.  Names are compared where they meet, and only similar ones go on.
     """
-    count = F.length("name")
-    pairs = F.array_distinct(F.transform(F.sequence(F.lit(1), count - 1), lambda i: F.substring("name", i, F.lit(2))))
     names = (left.toDF("name").withColumn("side", F.lit(0)).union(right.toDF("name").withColumn("side", F.lit(1)))
-             .where(count > 1).withColumn("pairs", pairs))
+             .where(F.length("name") > 1).withColumn("pairs", neighbouring_characters("name")))
     spread = names.select("name", "side", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
     uses = spread.groupBy("pair").agg(F.count("*").alias("uses"))
-    # A name may miss size - needed of its pairs, so one more of them must be shared.
+    # Above one half, names of several pairs must share two, and a name of one pair only resembles others of one.
+    shared = 2 if percent > 50 else 1
+    # A name may miss size - needed of its pairs, so ``shared`` more of them hold as many common ones.
     needed = F.ceil(F.col("size") * percent / 100)
-    rare = (spread.join(uses, "pair").groupBy("name", "side", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "pair"))).alias("ordered"))
-            .select("name", "side", "size", F.explode(F.slice("ordered", F.lit(1), (F.col("size") - needed + 1).cast("int"))).alias("key"))
-            .select("name", "side", "size", "key.pair"))
-    a = rare.where("side = 0").select("pair", F.col("name").alias("left"), F.col("size").alias("left_size"))
-    b = rare.where("side = 1").select("pair", F.col("name").alias("right"), F.col("size").alias("right_size"))
+    rare = F.transform(F.slice("ordered", F.lit(1), (F.col("size") - needed + shared).cast("int")), lambda p: p["pair"])
+    keys = F.col("rare")
+    if shared == 2:
+        couples = F.flatten(F.transform("rare", lambda p, n: F.transform(F.slice("rare", n + 2, F.size("rare")), lambda q: F.concat(p, q))))
+        keys = F.when(F.size("rare") > 1, couples).otherwise(keys)
+    keyed = (spread.join(uses, "pair").groupBy("name", "side", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "pair"))).alias("ordered"))
+             .select("name", "side", "size", rare.alias("rare")).select("name", "side", "size", F.explode(keys).alias("key")))
+    a = keyed.where("side = 0").select("key", F.col("name").alias("left"), F.col("size").alias("left_size"))
+    b = keyed.where("side = 1").select("key", F.col("name").alias("right"), F.col("size").alias("right_size"))
     close = 100 * F.least("left_size", "right_size") >= percent * F.greatest("left_size", "right_size")
-    tried = a.join(b, "pair").where(close).select("left", "right").distinct()
-    sets = names.select("name", "pairs", "side")
-    common = F.size(F.array_intersect("left_pairs", "right_pairs"))
-    every = F.size("left_pairs") + F.size("right_pairs") - common
-    return (tried.join(sets.where("side = 0").select(F.col("name").alias("left"), F.col("pairs").alias("left_pairs")), "left")
-            .join(sets.where("side = 1").select(F.col("name").alias("right"), F.col("pairs").alias("right_pairs")), "right")
-            .where(100 * common >= percent * every).select("left", "right", (common / every).alias("similarity")))
+    common = F.size(F.array_intersect(neighbouring_characters("left"), neighbouring_characters("right")))
+    every = F.col("left_size") + F.col("right_size") - F.col("common")
+    return (a.join(b, "key").where(close).withColumn("common", common).where(100 * F.col("common") >= percent * every)
+            .select("left", "right", (F.col("common") / every).alias("similarity")).distinct())
 
 
 def name_matches(penalties: DataFrame, tax: DataFrame) -> DataFrame:

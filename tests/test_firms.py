@@ -65,3 +65,16 @@ def test_similar_names_equal_comparing_all(spark):
             if pairs[a] and pairs[b] and 4 * len(pairs[a] & pairs[b]) >= 3 * len(pairs[a] | pairs[b])}
     got = [tuple(r) for r in firms.similar_names(*[spark.createDataFrame([(n,) for n in side], "name string") for side in sides]).collect()]
     assert len(want) > 100 and len(got) == len(set(got)) and set(got) == want
+
+
+def test_unlike_names_are_not_passed_on(spark):
+    """Names that only share a pair of characters are compared where they meet, not shuffled for it."""
+    left, right = ([(f"{c}{i}金屬{i}{c}",) for i in range(10, 60)] for c in "甲乙")
+    frames = [spark.createDataFrame(side, "name string") for side in (left, right)]
+    found = firms.similar_names(*frames, percent=40)
+    pairs = {n: {n[i:i + 2] for i in range(len(n) - 1)} for n, in left + right}
+    want = {(a, b) for a, in left for b, in right if 5 * len(pairs[a] & pairs[b]) >= 2 * len(pairs[a] | pairs[b])}
+    assert len(want) >= 50 and {(r.left, r.right) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("array_intersect") < plan.index("Join")
+    assert not any("Join" in line for line in plan[:plan.index("array_intersect")].splitlines())
