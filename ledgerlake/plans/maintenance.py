@@ -29,6 +29,8 @@ from ledgerlake.sources.tables import Tables, schema_of
 TRANSACTION_KEY = ["transaction_id"]
 SHIPPING_ACCOUNT_ID = 123
 AS_OF_MOMENT = "2020-07-01 00:00:00"
+# Lines for each partition when orders are reconciled.
+TASK_LINES = 250_000
 # Reasons a line fails validation, in the order they are checked.
 LINE_CHECKS = ("no_header", "unknown_item", "unknown_location", "null_count")
 
@@ -115,14 +117,20 @@ def order_reconciliation(transactions: DataFrame, lines: DataFrame) -> DataFrame
     headers = erp.current_headers(transactions, ["tranid", "transaction_type", "status", "created_from"])
     out = lines.filter(F.col("item_count") < 0).select(*erp.LINE_KEYS, "item_id", "account_id", (-F.col("item_count")).alias("units"))
     kind, status = F.col("transaction_type"), F.col("status")
-    side = (F.when(kind == "Sales Order", "ordered")
-            .when((kind == "Item Fulfillment") & (status == "Shipped") & (F.col("account_id") == SHIPPING_ACCOUNT_ID), "shipped")
-            .when((kind == "Invoice") & status.isin("Open", "Paid In Full"), "invoiced"))
+    # Lines carry the number of their side, not the header's texts: Spark then removes repeats by hash, without sorting.
+    sides = {"ordered": kind == "Sales Order",
+             "shipped": (kind == "Item Fulfillment") & (status == "Shipped"),
+             "invoiced": (kind == "Invoice") & status.isin("Open", "Paid In Full")}
+    numbers = {name: number for number, name in enumerate(sides)}
+    side = F.coalesce(*[F.when(condition, numbers[name]) for name, condition in sides.items()])
     order = F.when(kind == "Sales Order", F.col("transaction_id")).otherwise(F.col("created_from"))
-    units = erp.header_lines(headers, out).select(order.alias("order_id"), "item_id", side.alias("side"), "units").filter(
-        F.col("side").isNotNull() & F.col("order_id").isNotNull())
+    sources = headers.select("transaction_id", order.alias("order_id"), side.alias("side")).dropna()
+    # More lines make more partitions, so that a task's memory stays the same.
+    parts = max(8, -(-lines.count() // TASK_LINES))
+    units = erp.header_lines(sources, out.repartition(parts, "transaction_id")).filter(
+        (F.col("side") != numbers["shipped"]) | (F.col("account_id") == SHIPPING_ACCOUNT_ID)).repartition(parts, "order_id")
     sums = units.groupBy("order_id", "item_id").agg(
-        *[F.coalesce(F.sum(F.when(F.col("side") == s, F.col("units"))), F.lit(0.0)).alias(s) for s in ("ordered", "shipped", "invoiced")])
+        *[F.coalesce(F.sum(F.when(F.col("side") == number, F.col("units"))), F.lit(0.0)).alias(name) for name, number in numbers.items()])
     orders = headers.filter(kind == "Sales Order").select(
         F.col("transaction_id").alias("order_id"), F.col("tranid").alias("so_number"), status.alias("order_status"))
     return (sums.join(orders, "order_id", "left")

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake.functions.ids import canonical_tax_id, temporary_registration
-from ledgerlake.plans import discounts, inventory, kits, registry
+from ledgerlake.plans import discounts, inventory, kits, maintenance, registry
 from ledgerlake.sources.tables import SCHEMAS
 
 D = Decimal
@@ -244,3 +244,13 @@ def test_shipment_from_any_location_keeps_an_item_moving(spark):
                                     "item_id bigint, item_name string, status string, inventory double, cost double")
     last = spark.createDataFrame([(1, "2020-06-25")], "item_id bigint, last_date string").selectExpr("item_id", "cast(last_date as date) last_date")
     assert [r.item_id for r in inventory.slow_moving_stock(summary, last, "2020-07-01").collect()] == [2]
+
+
+def test_reconciliation_of_more_lines_has_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "TASK_LINES", 2)
+    headers = spark.sql("""SELECT id AS transaction_id, concat('S', id) AS tranid, 'Sales Order' AS transaction_type, 'Open' AS status,
+                        CAST(NULL AS bigint) AS created_from, timestamp_ntz'2020-01-01' AS last_modified FROM range(30)""")
+    lines = spark.sql("SELECT id AS transaction_id, 1 AS transaction_line_id, 7L AS item_id, 123L AS account_id, -2.0D AS item_count FROM range(30)")
+    found = maintenance.order_reconciliation(headers, lines.union(lines))
+    assert found.rdd.getNumPartitions() == 30
+    assert {tuple(r) for r in found.collect()} == {(i, 7, f"S{i}", "Open", 2.0, 0.0, 0.0) for i in range(30)}
