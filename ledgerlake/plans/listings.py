@@ -42,11 +42,19 @@ NAV_FIELDS = {"text": ("a", None), "href": ("a", "href")}
 BOARD_INDEX_URL = "https://bbs.example.net/bbs/GroupBuy/index{}.html"
 INDEX_PAGES = 5000
 EXPORT_ENCODING = "Big5"
+# Pages for each task that parses them.
+TASK_PAGES = 2_000
 
 
 def post_blocks(pages: DataFrame, url_col: str = "url") -> DataFrame:
-    """(page_url, fetched_at, position, title, author, date, push, url) per post block."""
-    blocks = pages.select(F.col(url_col).alias("page_url"), "fetched_at",
+    """(page_url, fetched_at, position, title, author, date, push, url) per post block.
+
+    Pages compress well, so one part of a file can hold very many.  They are dealt out first:
+    all cores then parse, and a task's memory doesn't grow with the table.
+    """
+    parts = max(8, -(-pages.count() // TASK_PAGES))
+    dealt = pages.select(url_col, "fetched_at", "html").repartition(parts, url_col, "fetched_at")
+    blocks = dealt.select(F.col(url_col).alias("page_url"), "fetched_at",
                           F.explode(records_column("html", POST_RECORD, POST_FIELDS, flat_records=True))
                           .alias("r"))
     return blocks.select("page_url", "fetched_at", F.col("r.position").alias("position"),

@@ -206,3 +206,12 @@ def test_records_of_more_pages_than_are_held_at_once(spark):
     pages = spark.range(0, count, 1, 1).selectExpr("id", "concat('<p>', id, '</p>') AS html")
     found = pages.select("id", html.records_column("html", "p", {"text": ("b", None)}).alias("r")).selectExpr("id", "size(r) AS n").collect()
     assert [tuple(r) for r in found] == [(i, 1) for i in range(count)]
+
+
+def test_more_pages_are_parsed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(listings, "TASK_PAGES", 2)
+    post = '<div class="r-ent"><div class="title"><a href="/a">Tea</a></div></div>'
+    pages = spark.range(0, 40, 1, 1).selectExpr("concat('p', id) AS url", "timestamp_ntz'2020-08-01' AS fetched_at", f"'{post}' AS html")
+    blocks = listings.post_blocks(pages)
+    assert blocks.rdd.getNumPartitions() == 20
+    assert sorted(r.page_url for r in blocks.collect()) == sorted(f"p{i}" for i in range(40))
