@@ -124,6 +124,19 @@ def _kit_tables(spark):
     return items, frame(spark, "erp_transactions", headers), frame(spark, "erp_lines", lines)
 
 
+def test_only_the_current_header_decides_whether_an_order_counts(spark):
+    items, _, lines = _kit_tables(spark)
+    day, later = dt.datetime(2020, 9, 1), dt.datetime(2020, 9, 2)
+    after = dt.datetime(2021, 1, 1)
+    headers = frame(spark, "erp_transactions", [
+        (1, "S1", 9, "Sales Order", "Pending Fulfillment", day, None, day), (1, "S1", 9, "Sales Order", "Billed", after, None, later),
+        (2, "S2", 9, "Sales Order", "Pending Fulfillment", after, None, day), (2, "S2", 9, "Sales Order", "Billed", day, None, later),
+        (3, "S3", 9, "Sales Order", "Billed", None, None, later), (3, "S3", 9, "Sales Order", "Billed", day, None, day),
+        (4, "S4", 9, "Sales Order", "Billed", day, None, later), (4, "S4", 9, "Sales Order", "Billed", day, None, later)])
+    found = [r.so_number for r in kits.order_lines(headers, lines, items).collect()]
+    assert set(found) == {"S2", "S4"} and len(found) == lines.filter("transaction_id in (2, 4)").count()
+
+
 def test_kit_cases(spark):
     items, headers, lines = _kit_tables(spark)
     bom = kits.kit_bom(items)

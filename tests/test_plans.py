@@ -45,6 +45,14 @@ def test_windows_are_partitioned(spark, sf_small):
     assert windows and all("so_number" in line.split("],")[1] for line in windows)
 
 
+def test_lines_of_other_transactions_are_dropped_before_any_shuffle(spark, sf_small):
+    t = Tables(spark, sf_small)
+    plan = physical_plan(kits.order_lines(t.erp_transactions, t.erp_lines, t.erp_items)).splitlines()
+    scan = next(n for n, line in enumerate(plan) if "FileScan" in line and "item_count" in line)
+    above = [line for line in plan[:scan] if "LeftSemi" in line or "Exchange hashpartitioning" in line]
+    assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     t = Tables(spark, sf_small)
     plan = physical_plan(discounts.discount_report(discounts.classified_lines_from(t)))
