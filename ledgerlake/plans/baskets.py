@@ -109,7 +109,7 @@ def kit_breakdown(quantities: DataFrame, bom: DataFrame) -> DataFrame:
     in one row per order, where the choice is made.  Orders without a whole kit give no row.
     """
     choose = F.pandas_udf(_chosen_kits, "array<struct<kit_id: bigint, kits: bigint>>")
-    quantities = quantities.groupBy("so_number", "item_id").agg(F.sum("quantity").alias("quantity"))
+    quantities = computed_once(quantities.groupBy("so_number", "item_id").agg(F.sum("quantity").alias("quantity")))
     valid, need = kits.kit_needs(bom)
     held = kits.kit_matches_complete(quantities, bom).select("so_number", "kit_id")
     entries = (held.join(need, "kit_id").join(quantities.withColumnRenamed("item_id", "member_id"), ["so_number", "member_id"])

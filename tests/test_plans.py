@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparisons import assert_same_rows
-from ledgerlake.plans import discounts, discounts_sql, inventory, kits, listings, profiling, registry
+from ledgerlake.plans import baskets, discounts, discounts_sql, inventory, kits, listings, profiling, registry
 from ledgerlake.sources.tables import Tables
 from test_reference_sql import CASES
 
@@ -53,6 +53,13 @@ def test_lines_of_other_transactions_are_dropped_before_any_shuffle(spark, sf_sm
     assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
 
 
+def test_breakdown_does_not_read_order_lines_again(spark, sf_small):
+    t = Tables(spark, sf_small)
+    ordered = kits.order_quantities(kits.order_lines(t.erp_transactions, t.erp_lines, t.erp_items))
+    assert "item_count" in physical_plan(ordered)
+    assert "item_count" not in physical_plan(baskets.kit_breakdown(ordered, kits.kit_bom(t.erp_items)))
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     t = Tables(spark, sf_small)
     plan = physical_plan(discounts.discount_report(discounts.classified_lines_from(t)))
