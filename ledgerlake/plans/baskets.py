@@ -18,6 +18,8 @@ from ledgerlake.session import computed_once
 from ledgerlake.sources.tables import Tables
 
 LEAST_ORDERS = 10
+# Baskets for each partition of the search for common sets, which keeps their items in memory as trees.
+TASK_BASKETS = 10_000
 
 
 def order_baskets(transactions: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -40,10 +42,12 @@ def kit_candidates(baskets: DataFrame, items: DataFrame, least: int = LEAST_ORDE
     total = baskets.count()
     if not total:
         return baskets.sparkSession.createDataFrame([], "items array<bigint>, orders bigint, lift double")
+    # More baskets make more partitions, both where trees arise and where they meet, so that a task's memory stays the same.
+    parts = max(8, -(-total // TASK_BASKETS))
     # Half an order less, as the share is rounded up to whole orders again.
-    growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / total),
-                      numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    found = computed_once(growth.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("orders")))
+    growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / total), numPartitions=parts)
+    frequent = growth.fit(baskets.repartition(parts, "so_number")).freqItemsets
+    found = computed_once(frequent.select(F.sort_array("items").alias("items"), F.col("freq").alias("orders")))
     single = found.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("orders") / total).alias("share"))
     sets = found.filter((F.size("items") > 1) & (F.col("orders") >= least))
 

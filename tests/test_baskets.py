@@ -45,6 +45,22 @@ def test_no_orders(spark):
     assert baskets.kit_candidates(none, items_table(spark, [])).count() == 0
 
 
+def test_more_orders_make_more_partitions(spark, monkeypatch):
+    searched = []
+
+    class Watched(baskets.FPGrowth):
+        def fit(self, rows):
+            searched.append((self.getNumPartitions(), rows.rdd.getNumPartitions()))
+            return super().fit(rows)
+
+    monkeypatch.setattr(baskets, "FPGrowth", Watched)
+    monkeypatch.setattr(baskets, "TASK_BASKETS", 2)
+    orders = spark.range(60).selectExpr("string(id) AS so_number", "array(1L, 2L + id % 2) AS items")
+    found = baskets.kit_candidates(orders, items_table(spark, [])).collect()
+    assert searched == [(30, 30)]
+    assert {(*row["items"], row.orders) for row in found} == {(1, 2, 30), (1, 3, 30)}
+
+
 def every_choice(have, needs):
     """The best by trying all numbers of all kits."""
     ids = sorted(needs)
